@@ -1,58 +1,97 @@
 """Per-batch figures that can be corrected when lines turn up after their batch was written."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.aggregates import mean_of
-from forgepulse.operators.series import BATCH_KEYS, star_figures
+from forgepulse.functions.aggregates import exact_sum, mean_of
+from forgepulse.operators.scans import order_by_day, running
+from forgepulse.operators.series import BATCH_KEYS
 from forgepulse.sinks.keyed_table import KeyedTable
-from forgepulse.workspace import broadcast_if_small
+from forgepulse.workspace import broadcast_if_small, materialize
 
 FIGURE_SCHEMA = """
     batch_time timestamp, language string, repo_count bigint, star_sum decimal(38,0),
-    star_average double, late_lines bigint
+    star_average double, late_lines bigint,
+    first_id bigint, last_on_time_id bigint, last_late_id bigint
 """
 
 
 class BatchFigures:
-    """The stored counts and mean stars per batch and language."""
+    """The stored counts and mean stars per batch and language.
+
+    The table remembers the last on-time and the last late line that it holds. An update takes in
+    only the lines after those, so it can be repeated, or resumed after failing halfway.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, FIGURE_SCHEMA, BATCH_KEYS)
 
-    def add(self, sums: DataFrame, version: int, is_late: bool = False) -> bool:
-        """Merge in the sums of further lines. A version that was applied before changes nothing."""
-        late_lines = F.col("repo_count") if is_late else F.lit(0)
-        return self.table.merge(sums.withColumn("late_lines", late_lines), version, _combine)
+    def update(self, records: DataFrame) -> None:
+        """Store the figures of the new lines that came on time, then merge in the late ones."""
+        sums = materialize(self._pending_sums(records))
+        for part in (sums.where(~F.col("is_late")), sums.where(F.col("is_late"))):
+            self.table.merge(part, self.table.next_version(), _combine)
 
     def read(self) -> DataFrame:
         """The figures, with the ``change`` that late lines made to each row."""
-        late = F.col("late_lines")
-        change = F.when(late == 0, "kept").when(late == F.col("repo_count"), "inserted")
-        return self.table.read().drop("star_sum").withColumn("change", change.otherwise("updated"))
+        late, count = F.col("late_lines"), F.col("repo_count")
+        change = F.when(late == 0, "kept").when(late == count, "inserted").otherwise("updated")
+        figures = self.table.read().withColumn("change", change)
+        return figures.select(*BATCH_KEYS, count, "star_average", late, "change")
+
+    def _pending_sums(self, records: DataFrame) -> DataFrame:
+        stored, is_late, line_id = self.table.read(), F.col("is_late"), F.col("line_id")
+        last_ids = stored.select(F.max("last_on_time_id"), F.max("last_late_id")).first()
+        new_if_on_time, new_if_late = map(_comes_after, last_ids)
+        return (
+            flag_late_lines(records.where(new_if_on_time | new_if_late), stored)
+            .where(F.when(is_late, new_if_late).otherwise(new_if_on_time))
+            .groupBy(*BATCH_KEYS, is_late)
+            .agg(
+                F.count("*").alias("repo_count"),
+                exact_sum("stars").alias("star_sum"),
+                F.count_if(is_late).alias("late_lines"),
+                F.min(line_id).alias("first_id"),
+                F.when(~is_late, F.max(line_id)).alias("last_on_time_id"),
+                F.when(is_late, F.max(line_id)).alias("last_late_id"),
+            )
+            .withColumn("star_average", mean_of("star_sum", "repo_count"))
+        )
 
 
-def flag_late_lines(records: DataFrame) -> DataFrame:
+def flag_late_lines(records: DataFrame, known_batches: DataFrame) -> DataFrame:
     """Add ``is_late``: whether a line of a later batch was stored before this one.
 
-    A batch is closed by the lowest id in any later batch. Working that out on one row per batch
-    spares sorting the lines themselves.
+    A batch is closed by the lowest id in any later batch, here or as ``first_id`` among the
+    ``known_batches``. Working that out on one row per batch spares sorting the lines themselves.
     """
-    later = Window.orderBy(F.desc("batch_time")).rowsBetween(Window.unboundedPreceding, -1)
-    batches = records.groupBy("batch_time").agg(F.min("line_id").alias("first_id"))
-    closings = batches.select("batch_time", F.min("first_id").over(later).alias("closed_by"))
+    batches = (
+        records.select("batch_time", F.col("line_id").alias("first_id"))
+        .union(known_batches.select("batch_time", "first_id"))
+        .groupBy("batch_time")
+        .agg(F.min("first_id").alias("first_id"))
+    )
+    closings = running(
+        materialize(batches),
+        order_by_day("batch_time", newest_first=True),
+        F.min,
+        {"closed_by": F.col("first_id")},
+        include_own=False,
+    )
     is_late = F.coalesce(F.col("line_id") > F.col("closed_by"), F.lit(False))
     flagged = records.join(broadcast_if_small(closings), "batch_time")
-    return flagged.withColumn("is_late", is_late).drop("closed_by")
+    return flagged.select(*records.columns, is_late.alias("is_late"))
 
 
-def sums_by_lateness(records: DataFrame) -> DataFrame:
-    """Counts and star sums per batch, language and ``is_late``."""
-    return star_figures(flag_late_lines(records), *BATCH_KEYS, "is_late")
+def _comes_after(line_id: int | None) -> Column:
+    return F.lit(True) if line_id is None else F.col("line_id") > line_id
 
 
 def _combine(figures: DataFrame) -> DataFrame:
     """Add up the figures of each batch and language. Means come from sums, never from means."""
-    sums = (F.sum(name).alias(name) for name in ("repo_count", "star_sum", "late_lines"))
-    totals = figures.groupBy(*BATCH_KEYS).agg(*sums)
+    totals = figures.groupBy(*BATCH_KEYS).agg(
+        *(F.sum(name).alias(name) for name in ("repo_count", "star_sum", "late_lines")),
+        F.min("first_id").alias("first_id"),
+        *(F.max(name).alias(name) for name in ("last_on_time_id", "last_late_id")),
+    )
     return totals.withColumn("star_average", mean_of("star_sum", "repo_count"))

@@ -23,13 +23,14 @@ SAMPLES_PER_BLOCK = 20
 class BlockedOrder:
     """An ascending order by ``columns``, with a ``block`` that never falls along it."""
 
-    columns: Sequence[str]
+    columns: Sequence[Column | str]
     block: Column
 
 
-def order_by_day(time: str) -> BlockedOrder:
+def order_by_day(time: str, newest_first: bool = False) -> BlockedOrder:
     """Order by a time, in blocks of one day: enough for series with one row per batch."""
-    return BlockedOrder([time], utc_date(time))
+    sign = -1 if newest_first else 1
+    return BlockedOrder([sign * F.unix_micros(time)], sign * F.unix_date(utc_date(time)))
 
 
 def balanced_order(rows: DataFrame, *columns: str, hot: str | None = None) -> BlockedOrder:

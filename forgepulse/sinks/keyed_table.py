@@ -57,6 +57,10 @@ class KeyedTable:
         commits = self._live_commits()
         return commits[0].last if commits else None
 
+    def next_version(self) -> int:
+        """A version for writers that have no numbering of their own."""
+        return (self.newest_version() or 0) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
         rows = self._newest_rows(self._live_commits(before))

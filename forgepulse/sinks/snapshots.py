@@ -27,7 +27,7 @@ class SnapshotStore:
         snapshots = materialize(snapshots)
         if snapshots.isEmpty():
             return False
-        return self.table.upsert(snapshots, (self.table.newest_version() or 0) + 1)
+        return self.table.upsert(snapshots, self.table.next_version())
 
     def read_all(self) -> DataFrame:
         """Every snapshot."""

@@ -1,15 +1,23 @@
-"""Compare a DataFrame with the answer of a DuckDB statement, in any row order."""
+"""Compare results with expected rows or with the answer of a DuckDB statement, in any order."""
 
+from collections.abc import Callable, Iterable
+from importlib import import_module, util
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 from forgepulse.sources.tables import SCHEMAS
 
 
+def statement_of(job: Callable[..., DataFrame]) -> str | None:
+    """The SQL that states a job's result, if it has an exact one."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if util.find_spec(module) else None
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Answer a statement over the tables that a data folder has."""
     with duckdb.connect() as connection:
@@ -21,39 +29,43 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _values(column: pa.ChunkedArray) -> list:
-    if pa.types.is_timestamp(column.type):
-        return column.to_numpy().astype("datetime64[us]").tolist()
-    return column.to_pylist()
-
-
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+def _normalized(result: DataFrame | pa.Table) -> pa.Table:
+    """Sorted rows with times as plain UTC. Doubles, which are inexact, are the last sort keys."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    for place, field in enumerate(table.schema):
+        if pa.types.is_timestamp(field.type):
+            table = table.set_column(place, field.name, table[place].cast(pa.timestamp("us")))
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples in a fixed order, with times as plain UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*map(_values, table.columns)), key=_sort_key)
+    """All rows as sorted tuples."""
+    return list(zip(*(column.to_pylist() for column in _normalized(result).columns)))
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
-    """The result has exactly these rows; doubles may differ in their last digits."""
-    actual, expected = rows_of(result), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        if got != wanted:
-            close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
-            assert list(got) == close, f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+def _assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.num_rows == expected.num_rows, f"{len(actual)} rows instead of {len(expected)}"
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            for place, (left, right) in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
+                assert left == right, f"{actual.slice(place, 1).to_pylist()}: {name} != {right!r}"
 
 
-def _kinds(table: pa.Table) -> list[tuple[str, int]]:
-    return [(field.name, field.type.id) for field in table.schema]
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result has exactly these rows."""
+    actual = _normalized(result)
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    _assert_same_rows(actual, _normalized(pa.Table.from_pylist(records, actual.schema)))
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert _kinds(actual) == _kinds(expected), f"got {actual.schema}, expected {expected.schema}"
-    assert_rows(actual, rows_of(expected))
+    actual, expected = _normalized(result), _normalized(run_sql(statement, data_dir))
+    got, wanted = ([(f.name, f.type.id) for f in table.schema] for table in (actual, expected))
+    assert got == wanted, f"got {actual.schema}, expected {expected.schema}"
+    _assert_same_rows(actual, expected)

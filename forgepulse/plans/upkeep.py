@@ -1,13 +1,12 @@
 """Jobs that bring a stored table up to date without building it anew."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forgepulse.maintenance.batch_figures import BatchFigures, sums_by_lateness
+from forgepulse.maintenance.batch_figures import BatchFigures
 from forgepulse.maintenance.catalog import RepoCatalog, load_ends
 from forgepulse.plans.inputs import received_records
 from forgepulse.sources.tables import read_table
-from forgepulse.workspace import fresh_folder, materialize
+from forgepulse.workspace import fresh_folder
 
 
 def upsert_repo_catalog(
@@ -29,7 +28,5 @@ def merge_late_lines(
 ) -> DataFrame:
     """Store the per-batch figures of the lines that came on time, then merge in the late ones."""
     figures = BatchFigures(spark, output_dir or fresh_folder(spark, "figures"))
-    sums = materialize(sums_by_lateness(received_records(spark, data_dir)))
-    figures.add(sums.where(~F.col("is_late")), version=1)
-    figures.add(sums.where(F.col("is_late")), version=2, is_late=True)
+    figures.update(received_records(spark, data_dir))
     return figures.read()

@@ -25,7 +25,7 @@ from forgepulse.plans import (
     upkeep,
     vocabulary,
 )
-from forgepulse.session import build_session
+from forgepulse.session import build_session, local_settings
 
 JOB_MODULES = (
     collector,
@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--save", metavar="DIR", help="write the result to a new folder")
+        command.add_argument("--local", metavar="CORES", type=int, help="run on this machine")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -81,10 +82,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result as Parquet or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, destination = options.pop("job"), options.pop("save")
+    job, destination, cores = (options.pop(name) for name in ("job", "save", "local"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forgepulse").setLevel(logging.INFO)
-    result = job(build_session(f"forgepulse {job.__name__}"), **options)
+    spark = build_session(f"forgepulse {job.__name__}", local_settings(cores) if cores else None)
+    result = job(spark, **options)
     if destination:
         result.write.parquet(destination)
     else:

@@ -26,6 +26,12 @@ def mean_to_one_decimal(total: Column, count: Column) -> Column:
     return F.when(total < 0, -magnitude).otherwise(magnitude).cast("string")
 
 
+def bit_set(number: Column | str) -> Column:
+    """The set of a group's numbers from 0 to 63, as the bits of one bigint."""
+    one = F.lit(1).cast("bigint")
+    return F.bit_or(F.call_function("shiftleft", one, F.floor(number).cast("int")))
+
+
 def moving_median(value: str, frame: WindowSpec) -> Column:
     """The median over a frame of a few rows, which Spark's own ``median`` does not accept."""
     values = F.sort_array(F.collect_list(value).over(frame))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -29,14 +30,16 @@ def labelled_descriptions(observations: DataFrame, languages: Sequence[str]) ->
         .when(F.length("full_name") % 5 == 0, "test")
         .otherwise("train")
     )
+    latest_language = F.max(F.when(language.isNotNull(), sighting("language")))
     return (
         observations.groupBy("full_name")
         .agg(
             F.max(sighting("description")).getField("description").alias("description"),
-            F.max(F.when(language.isNotNull(), sighting("language")))["language"].alias("language"),
+            latest_language.getField("language").alias("language"),
         )
-        .where(has_letter("description") & (language.isNull() | language.isin(list(languages))))
-        .select("full_name", language, split.alias("split"), lowercase_words("description").alias("words"))
+        .where(has_letter("description") & (language.isNull() | language.isin(*languages)))
+        .withColumns({"split": split, "words": lowercase_words("description")})
+        .drop("description")
     )
 
 
@@ -45,14 +48,15 @@ def predict_missing_language(
 ) -> DataFrame:
     """Add ``predicted_language`` to every repository, learning from the training split alone."""
     repos = materialize(labelled_descriptions(observations, languages))
-    is_training = F.col("split") == "train"
-    known = sorted(row[0] for row in repos.where(is_training).select("language").distinct().collect())
+    training = repos.where(F.col("split") == "train")
+    known = sorted(row.language for row in training.select("language").distinct().collect())
     if len(known) < 2:
         return repos.drop("words").withColumn("predicted_language", F.lit((known or languages)[0]))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    examples = hashing.transform(repos)
-    label = F.array_position(F.lit(known), F.col("language")) - 1
-    model = NaiveBayes(smoothing=SMOOTHING).fit(examples.where(is_training).withColumn("label", label))
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
+    examples = training.withColumn("label", F.array_position(F.lit(known), F.col("language")) - 1)
+    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(examples)
     predicted = F.get(F.lit(known), F.col("prediction").cast("int")).alias("predicted_language")
-    return model.transform(examples).select("full_name", "language", "split", predicted)
+    return model.transform(repos).select("full_name", "language", "split", predicted)

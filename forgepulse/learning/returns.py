@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.clock import DAY, utc_date
+from forgepulse.functions.aggregates import bit_set
+from forgepulse.functions.clock import DAY, HOUR, utc_date
 from forgepulse.workspace import materialize
 
 
@@ -37,9 +38,8 @@ def _daily_activity(observations: DataFrame) -> DataFrame:
     """One row per repository and day, with figures that repeated rows do not change."""
     time = F.unix_seconds("observed_at")
     day = F.unix_date(utc_date("observed_at")).cast("bigint").alias("day")
-    hour_bit = F.call_function("shiftleft", F.lit(1), (F.pmod(time, DAY) / 3600).cast("int"))
     return observations.groupBy("full_name", day).agg(
-        F.bit_count(F.bit_or(hour_bit)).alias("hours"),
+        F.bit_count(bit_set(F.pmod(time, DAY) / HOUR)).alias("hours"),
         F.max(time).alias("last_seen"),
         F.greatest(F.max("stars"), F.lit(0)).alias("stars"),
     )

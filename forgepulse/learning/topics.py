@@ -17,6 +17,7 @@ TOPIC_SCHEMA = """
 # The model is a matrix of topics by words, so its vocabulary is that of the commonest words.
 VOCABULARY_SIZE = 50_000
 MIN_TEXTS = 3
+TEXTS_PER_ITERATION = 6000
 
 
 def description_topics(
@@ -44,7 +45,9 @@ def description_topics(
     vocabulary = vectorizer.vocabulary
     if not vocabulary:
         return empty_table(repos.sparkSession, TOPIC_SCHEMA)
-    lda = LDA(k=k, maxIter=iterations, subsamplingRate=0.5, learningOffset=1.0, seed=seed)
+    # Small corpora are gone through several times, large ones about once.
+    rate = min(1.0, max(1 / iterations, TEXTS_PER_ITERATION / corpus.count()))
+    lda = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
     model = lda.fit(vectorizer.transform(corpus))
     main_words = [
         " ".join(vocabulary[index] for index in topic.termIndices)

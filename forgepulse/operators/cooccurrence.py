@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.text import lowercase_words
 from forgepulse.operators.graphs import connected_components
-from forgepulse.workspace import materialize
+from forgepulse.workspace import broadcast_if_small, materialize
 
 
 def word_groups(repos: DataFrame, min_repos: int = 3, min_share: float = 0.25) -> DataFrame:
-    """Every linked word with its group's first word and size. ``repos`` has each repository once."""
+    """Every linked word with its group's first word and size, from one row per repository."""
     uses = _word_uses(repos)
-    words = materialize(_word_profiles(uses, min_repos, min_share))
+    words = broadcast_if_small(_word_profiles(uses, min_repos, min_share))
     links = _links(materialize(uses.join(words, "word")), min_repos, min_share)
     members = connected_components(links).toDF("word", "group_word")
     sizes = members.groupBy("group_word").agg(F.count("*").alias("group_size"))
     return (
         members.join(words, "word")
-        .join(sizes, "group_word")
+        .join(broadcast_if_small(sizes), "group_word")
         .select("word", "group_word", "group_size", "repo_count")
     )
 
@@ -74,9 +74,8 @@ def _candidates(uses: DataFrame, min_share: float) -> DataFrame:
     band_bits = max(1, math.ceil(math.log2(1 / min_share)))
     band = F.floor(F.length(F.bin("repo_count")) / band_bits)
     near = uses.where(F.col("length") <= F.col("reach"))
-    probes = near.select(
-        "text_id", "weight", profile.alias("a"), F.explode(F.sequence(band - 1, band + 1)).alias("band")
-    )
+    bands = F.explode(F.sequence(band - 1, band + 1))
+    probes = near.select("text_id", "weight", profile.alias("a"), bands.alias("band"))
     partners = near.select("text_id", profile.alias("b"), band.alias("band"))
     counts = F.col("a.repo_count"), F.col("b.repo_count")
     return (

@@ -18,7 +18,7 @@ from forgepulse.config import (
     WORD_RESULTS,
     display_label,
 )
-from forgepulse.functions.clock import batch_end, seconds_between
+from forgepulse.functions.clock import DAY, HOUR, batch_end, seconds_between
 from forgepulse.functions.text import look_up
 from forgepulse.operators.ranking import first_per_key, top_k
 from forgepulse.operators.scans import balanced_order, running
@@ -27,12 +27,26 @@ from forgepulse.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+LOOKBACKS = (HOUR, DAY)
+
 
 def current_posts(posts: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     """The newest valid post of each result; for activity, of each of its last ``points`` minutes.
 
-    ``position`` counts a result's posts from its oldest.
+    ``position`` counts a result's posts from its oldest. The end of the log normally holds them
+    all, so older posts are parsed only if it does not.
     """
+    posted = F.col("posted_at")
+    newest = posts.select(F.unix_seconds(F.max(posted))).first()[0] or 0
+    for lookback in LOOKBACKS:
+        recent = posts.where(posted >= F.timestamp_seconds(F.lit(newest - lookback)))
+        current = materialize(_newest_posts(recent, points))
+        if current.count() == len(RESULTS) - 1 + points:
+            return current
+    return materialize(_newest_posts(posts, points))
+
+
+def _newest_posts(posts: DataFrame, points: int) -> DataFrame:
     is_activity = F.col("result_name") == ACTIVITY.name
     newest_first = [F.desc("posted_at"), F.desc("post_id")]
     minute = F.when(is_activity, batch_end("posted_at", BATCH_SECONDS))
@@ -60,7 +74,7 @@ def dashboard_panels(
     A language without data has a total of 0, a gap in the activity chart and no star bar. Until
     all six results have been posted there are no rows, and the log says which one is awaited.
     """
-    current = materialize(current_posts(posts, points))
+    current = current_posts(posts, points)
     panels = _figure_panels(current, languages).unionByName(_word_panels(current, languages, k))
     panels = panels.withColumn("position", F.col("position").cast("bigint"))
     if awaited := awaited_result(current):

@@ -3,7 +3,7 @@
 There are only a few feeds, so nothing here sorts a whole feed in one task; see ``scans``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.config import POLLS_PER_EPOCH
@@ -18,9 +18,14 @@ from forgepulse.workspace import materialize
 FEED = ["query_language"]
 
 
+def _item_count() -> Column:
+    """The number of a parsed page's items, which is null if the request failed."""
+    return F.array_size("items").alias("item_count")
+
+
 def _page_sizes(pages: DataFrame) -> DataFrame:
-    """Each page once with its ``item_count``, which is null if the request failed."""
-    return materialize(distinct_pages(pages, F.array_size("items").alias("item_count")))
+    """Each page once, with its ``item_count``."""
+    return materialize(distinct_pages(pages, _item_count()))
 
 
 def _with_source(sizes: DataFrame, by_poll: BlockedOrder) -> DataFrame:
@@ -51,7 +56,7 @@ def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> D
     join in afterwards.
     """
     parsed = materialize(distinct_pages(pages, "items"))
-    sizes = materialize(parsed.select(*PAGE_COLUMNS, F.array_size("items").alias("item_count")))
+    sizes = materialize(parsed.select(*PAGE_COLUMNS, _item_count()))
     by_poll = balanced_order(pages, "poll_id")
     polls = running(sizes.select("poll_id").distinct(), by_poll, F.sum, {"poll_no": F.lit(1)})
     epoch = F.floor((F.col("poll_no") - 1) / polls_per_epoch).alias("epoch")
@@ -73,8 +78,8 @@ def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> D
 
 def feed_health(pages: DataFrame) -> DataFrame:
     """Good, refused and unreadable pages per hour and feed, with what the good ones held."""
-    size, is_readable = F.col("size"), F.col("is_readable")
-    checked = distinct_pages(pages, is_readable, "is_incomplete", F.array_size("items").alias("size"))
+    size, is_readable = F.col("item_count"), F.col("is_readable")
+    checked = distinct_pages(pages, is_readable, "is_incomplete", _item_count())
     return checked.groupBy(hour_start("observed_at").alias("hour_start"), *FEED).agg(
         F.count("*").alias("page_count"),
         F.count(size).alias("good_pages"),

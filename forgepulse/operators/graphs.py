@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.workspace import materialize
+from forgepulse.workspace import broadcast_if_small, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 # Two 8-byte columns per node keep a broadcast of this many nodes below 100 MB.
@@ -48,7 +48,7 @@ def page_rank(
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, root`` for both ends of all two-column ``links``; the root is a component's least node.
+    """Every ``node`` of the two-column ``links``, with its component's least node as ``root``.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) flatten every component
     into a star. Long chains take a polylogarithmic number of steps, and the edges never grow.
@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
     return members.union(members.select("root", "root").distinct())
 
@@ -69,14 +69,14 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to its least neighbour."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    moved = edges.join(broadcast_if_small(_least_neighbours(edges, "low")), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the least of them."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_least_neighbours(edges, "high"), "high")
+    moved = edges.join(broadcast_if_small(_least_neighbours(edges, "high")), "high")
     return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -44,7 +44,7 @@ def keyword_rank(
     )
     # One row for each of the given languages.
     priors = F.broadcast(words.groupBy("language").agg((1 / F.count("*")).alias("prior")))
-    targets = words.select("language", F.col("word").alias("neighbour"), F.col("node").alias("target"))
+    targets = words.select("language", "word", "node").toDF("language", "neighbour", "target")
     edges = (
         links.join(words, ["language", "word"])
         .join(targets, ["language", "neighbour"])

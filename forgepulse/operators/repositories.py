@@ -167,7 +167,11 @@ def push_frequency_distribution(
         pushes.select("full_name", "pushed_at")
         .distinct()
         .groupBy("full_name", floor_time("pushed_at", buckets[0]).alias("slot"))
-        .agg(F.count("*").alias("n"), F.min("pushed_at").alias("start"), F.max("pushed_at").alias("end"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("pushed_at").alias("start"),
+            F.max("pushed_at").alias("end"),
+        )
     )
     previous_end = F.lag("end").over(Window.partitionBy("full_name").orderBy("slot"))
     gap = F.col("gap")

@@ -42,14 +42,15 @@ def balanced_order(rows: DataFrame, *columns: str, hot: str | None = None) -> Bl
     """
     types = dict(rows.dtypes)
     parts = [F.unix_micros(c) if types[c] == "timestamp" else F.col(c) for c in columns]
-    key = F.array(*(part.cast("bigint") for part in parts))
+    parts = [part.cast("bigint") for part in parts]
+    key, key_type = (parts[0], "bigint") if len(parts) == 1 else (F.array(*parts), "array<bigint>")
     group = F.xxhash64(hot) if hot else F.lit(0)
     blocks = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
     sample = rows.sample(fraction, seed=0).select(key, group).collect()
 
     cuts = sorted(row[0] for row in sample)[:: max(1, len(sample) // blocks)]
-    block = _cuts_up_to(key, cuts)
+    block = _cuts_up_to(key, key_type, cuts)
     if hot:
         frequency = Counter(row[1] for row in sample)
         frequent = [value for value, n in frequency.items() if n >= SAMPLES_PER_BLOCK // 2]
@@ -57,9 +58,9 @@ def balanced_order(rows: DataFrame, *columns: str, hot: str | None = None) -> Bl
     return BlockedOrder(columns, block)
 
 
-def _cuts_up_to(key: Column, cuts: Sequence[Sequence[int]]) -> Column:
+def _cuts_up_to(key: Column, key_type: str, cuts: list) -> Column:
     """How many of the sorted ``cuts`` are at most ``key``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    table = F.from_json(F.lit(json.dumps(cuts)), f"array<{key_type}>")
     steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
 
     def advance(passed: Column, step: Column) -> Column:

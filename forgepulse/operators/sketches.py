@@ -12,6 +12,7 @@ from forgepulse.operators.records import drop_null_language
 HLL_LOG_REGISTERS = 14
 # A rank error of about 0.04 percent, with 99 percent confidence.
 KLL_SIZE = 8192
+SKETCHES_PER_MERGE = 512
 
 
 def hourly_repo_sketches(observations: DataFrame) -> DataFrame:
@@ -34,10 +35,18 @@ def approx_star_quantiles(
 ) -> DataFrame:
     """Estimated star percentiles per day and language.
 
-    A KLL sketch keeps integers as they are, so each estimate is a value that really occurs.
+    A KLL sketch keeps integers as they are, so each estimate is a value that really occurs. The
+    sketches of the reading tasks are merged in two steps, lest one task get all of a busy day's.
     """
-    days = records.groupBy(utc_date("received_at").alias("received_date"), "language").agg(
-        F.count("*").alias("repo_count"), F.kll_sketch_agg_bigint("stars", KLL_SIZE).alias("sketch")
+    keys = ["received_date", "language"]
+    shard = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    days = (
+        records.withColumns({"received_date": utc_date("received_at"), "shard": shard})
+        .groupBy(*keys, "shard")
+        .agg(F.kll_sketch_agg_bigint("stars", KLL_SIZE).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("repo_count", F.kll_sketch_get_n_bigint("sketch"))
     )
     estimates = {
         f"p{p}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)) for p in percentiles

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse.config import PAGE_SIZE
 from forgepulse.functions.clock import utc_date
 from forgepulse.maintenance.archive import DailyArchive
 from forgepulse.operators import feeds, records
+from forgepulse.plans.inputs import collected_records
 from forgepulse.sinks import files
 from forgepulse.sources import lines, pages
 from forgepulse.sources.tables import read_table
@@ -57,8 +57,8 @@ def collect_pages_to_lines(
 def write_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send the records of stored observations to a folder of text, and read the lines back."""
     output_dir = output_dir or fresh_folder(spark, "lines")
-    encoded = lines.encode_lines(records.collect_records(read_table(spark, data_dir, "observations")))
-    files.write_lines(encoded.withColumn("poll_date", utc_date("observed_at")), output_dir, "poll_date")
+    dated = collected_records(spark, data_dir).withColumn("poll_date", utc_date("observed_at"))
+    files.write_lines(lines.encode_lines(dated), output_dir, "poll_date")
     return lines.read_lines(spark, output_dir).select("value")
 
 

@@ -27,7 +27,7 @@ def dashboard_state_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the sender lost its totals in a restart, and join its runs into lifetime totals."""
+    """Find where a restart cost the sender its totals, and join its runs into lifetime totals."""
     return dashboard.totals_across_restarts(read_table(spark, data_dir, "result_posts"))
 
 

@@ -193,10 +193,9 @@ def stream_activity_sessions(
     output_dir: str | None = None,
     state_dir: str | None = None,
     interval: str | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Group each repository's sightings into sessions that five quiet minutes end."""
-    job = ActivitySessions(spark, output_dir, state_dir, max_lateness=max_lateness)
+    job = ActivitySessions(spark, output_dir, state_dir)
     return job.run(stream_table(spark, data_dir, "observations"), interval)
 
 

@@ -54,13 +54,14 @@ def repo_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_repos(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per hour and language, and estimate different repositories from those."""
+    """Store a sketch per hour and language, and estimate different repositories from those."""
     path = output_dir or fresh_folder(spark, "sketches")
     hourly = sketches.hourly_repo_sketches(read_table(spark, data_dir, "observations"))
-    replace_partitions(hourly.withColumn("sketch_date", utc_date("hour_start")), path, "sketch_date")
+    dated = hourly.withColumn("sketch_date", utc_date("hour_start"))
+    replace_partitions(dated, path, "sketch_date")
     return sketches.estimate_distinct_repos(read_written(spark, path, hourly.schema))
 
 
 def approx_star_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated daily median and upper percentiles of stars, which are steadier than the mean."""
+    """The estimated daily median and upper percentiles of stars, steadier than the mean."""
     return sketches.approx_star_quantiles(received_records(spark, data_dir))

@@ -82,7 +82,8 @@ REPO_RETENTION_COHORTS = f"""
 WITH {SIGHTINGS},
 members AS (
     SELECT full_name, observed_at::DATE AS seen_on,
-           first(observed_at::DATE) OVER repo AS cohort_date, first(s.language) OVER repo AS language
+           first(observed_at::DATE) OVER repo AS cohort_date,
+           first(s.language) OVER repo AS language
     FROM sightings s WHERE s.language IS NOT NULL
     WINDOW repo AS (PARTITION BY full_name ORDER BY observed_at, seq)
 ),

@@ -13,6 +13,7 @@ STARTUP_SETTINGS = {
 # Used where the cluster has made no choice. RocksDB keeps state that never expires off the heap.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +22,20 @@ SQL_DEFAULTS = {
 }
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for one machine, where small inputs must be cut finer to keep all cores busy."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(
     app_name: str = "forgepulse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,8 +63,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        rows = self._newest_rows(self._live_commits(before))
-        return rows.where(~F.col("_removed")).select(*self.columns)
+        return self._visible_rows(self._live_commits(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in the key columns that it has.
@@ -72,10 +71,13 @@ class KeyedTable:
         Files are sorted by key, so the range of the leading key lets Parquet skip the rest.
         """
         keys = [key for key in self.keys if key in wanted.columns]
-        low, high = (wanted.select(bound(keys[0])).scalar() for bound in (F.min, F.max))
-        stored = self.read(before).where(F.col(keys[0]).between(low, high)).alias("stored")
+        commits = self._live_commits(before)
+        stored = self._visible_rows(commits)
+        if not commits:
+            return stored
+        stored = stored.where(_within_range_of(wanted, keys[0])).alias("stored")
         same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys]
-        return stored.join(wanted.select(*keys).alias("wanted"), same, "left_semi")
+        return stored.join(wanted.select(*keys).distinct().alias("wanted"), same, "left_semi")
 
     def signed_changes(self, rows: DataFrame, version: int) -> DataFrame:
         """``rows`` with ``sign`` 1 and the rows that they replace with -1, to correct sums by."""
@@ -132,6 +134,9 @@ class KeyedTable:
                 before = commit.first
         return live
 
+    def _visible_rows(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._newest_rows(commits).where(~F.col("_removed")).select(*self.columns)
+
     def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return empty_table(self.spark, self._stored_schema)
@@ -155,3 +160,14 @@ class KeyedTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/commit={first}_{last}_{uuid.uuid4().hex[:12]}"
         writer.partitionBy(*self.partition_by).parquet(folder)
+
+
+def _within_range_of(rows: DataFrame, column: str) -> Column:
+    """A filter to the range of a column in ``rows``, with literal bounds for the file scan."""
+    # Python's local times cannot name every instant, so times travel as numbers.
+    is_time = dict(rows.dtypes)[column] == "timestamp"
+    value = F.unix_micros(column) if is_time else F.col(column)
+    bounds = map(F.lit, rows.select(F.min(value), F.max(value)).first())
+    if is_time:
+        bounds = (F.timestamp_micros(bound.cast("bigint")) for bound in bounds)
+    return F.col(column).between(*bounds)

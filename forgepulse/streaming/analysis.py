@@ -1,6 +1,8 @@
 """The analysis job: six results kept current from the line feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.config import (
@@ -27,6 +29,7 @@ PER_BATCH = [ACTIVITY.name, STARS.name]
 WORD_LISTS = {language: result.name for language, result in WORD_RESULTS.items()}
 
 
+@dataclass
 class LineAnalysis(StreamJob):
     """Totals, activity, mean stars and three word lists, each published under its name.
 
@@ -35,10 +38,7 @@ class LineAnalysis(StreamJob):
     so keeping them current never reads the vocabulary.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
+    def declare_outputs(self) -> None:
         self.results = self.output_table("results", ENTRY_SCHEMA, ENTRY_KEYS, ["result_name"])
         self.heads = self.output_table(
             "heads", f"{ENTRY_SCHEMA}, position bigint", ["result_name", "position"]
@@ -53,7 +53,7 @@ class LineAnalysis(StreamJob):
         entries = (
             line_records(stream)
             .withColumn("word_list", word_list)
-            .select("word_list", "batch_time", "stars", F.posexplode(labels).alias("index", "label"))
+            .select("*", F.posexplode(labels).alias("index", "label"))
             .withColumn("result_name", F.coalesce(F.get(F.lit(PER_LANGUAGE), "index"), "word_list"))
             .withColumn("batch_time", F.when(name.isin(PER_BATCH), F.col("batch_time")))
         )
@@ -68,15 +68,10 @@ class LineAnalysis(StreamJob):
     def publish(self, changes: DataFrame, version: int) -> None:
         self.results.upsert(changes, version)
         previous = self.heads.read(before=version)
+        known = previous.drop("position").unionByName(changes)
         # Word counts only grow, so a word that is neither listed nor changed cannot move up.
-        words = (
-            previous.drop("position")
-            .unionByName(changes)
-            .where(_is_word_list())
-            .groupBy(*ENTRY_KEYS)
-            .agg(F.max("value").alias("value"))
-        )
-        candidates = self._current().where(~_is_word_list()).unionByName(words)
+        words = known.where(_is_word_list()).groupBy(*ENTRY_KEYS).agg(F.max("value").alias("value"))
+        candidates = self._current(known).where(~_is_word_list()).unionByName(words)
         heads = top_k(candidates, ["result_name"], _display_order(), CONSOLE_ROWS, "position")
         heads = heads.where(~_is_word_list() | (F.col("position") <= LIST_LENGTH))
         self.heads.upsert(heads, version, replacing=previous)
@@ -84,15 +79,14 @@ class LineAnalysis(StreamJob):
 
     def result(self) -> DataFrame:
         """All six results in full. Stars have no order, and so no position."""
-        entries = self._current().drop("batch_time")
+        entries = self._current(self.heads.read()).drop("batch_time")
         placed = number_rows(entries, _display_order(), "position", ["result_name"])
         has_order = F.col("result_name") != STARS.name
         return placed.withColumn("position", F.when(has_order, F.col("position")))
 
-    def _current(self) -> DataFrame:
-        """The running entries, and the per-batch entries of the newest batch."""
-        activity = self.results.read().where(F.col("result_name") == ACTIVITY.name)
-        newest = activity.select(F.max("batch_time")).scalar()
+    def _current(self, recent: DataFrame) -> DataFrame:
+        """The running entries, and the per-batch entries of the newest batch in ``recent``."""
+        newest = recent.select(F.max("batch_time")).scalar()
         batch = F.col("batch_time")
         return self.results.read().where(batch.isNull() | (batch == newest))
 

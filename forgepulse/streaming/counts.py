@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import BATCH_SECONDS, TRACKED_LANGUAGES
@@ -18,14 +19,13 @@ logger = logging.getLogger(__name__)
 COUNT_SCHEMA = "batch_time timestamp, language string, repo_count bigint"
 
 
+@dataclass
 class RunningTotals(StreamJob):
     """Keeps the number of valid lines per language since the start."""
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.totals = self.output_table("totals", "language string, repo_count bigint", ["language"])
+    def declare_outputs(self) -> None:
+        schema = "language string, repo_count bigint"
+        self.totals = self.output_table("totals", schema, ["language"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return running_counts(valid_lines(stream))
@@ -37,6 +37,7 @@ class RunningTotals(StreamJob):
         return self.totals.read()
 
 
+@dataclass
 class TotalsHistory(StreamJob):
     """Publishes each language's count in, and total after, every batch.
 
@@ -44,10 +45,7 @@ class TotalsHistory(StreamJob):
     the oldest batch that a micro-batch touched.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
+    def declare_outputs(self) -> None:
         schema = "batch_time timestamp, language string, batch_count bigint, repo_count bigint"
         self.counts = self.output_table("counts", COUNT_SCHEMA, BATCH_KEYS)
         self.history = self.output_table("history", schema, BATCH_KEYS)
@@ -57,14 +55,21 @@ class TotalsHistory(StreamJob):
 
     def publish(self, changes: DataFrame, version: int) -> None:
         self.counts.upsert(changes, version)
-        oldest_change = changes.select(F.min("batch_time")).scalar()
-        history = count_history(self.counts.read())
-        self.history.upsert(history.where(F.col("batch_time") >= oldest_change), version)
+        oldest = changes.select(F.min(F.unix_seconds("batch_time"))).first()[0]
+        # All earlier batches are folded into one, which serves as the opening balance.
+        opening = F.timestamp_seconds(F.lit(oldest - BATCH_SECONDS))
+        counts = (
+            self.counts.read()
+            .groupBy(F.greatest("batch_time", opening).alias("batch_time"), "language")
+            .agg(F.sum("repo_count").alias("repo_count"))
+        )
+        self.history.upsert(count_history(counts).where(F.col("batch_time") > opening), version)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
 
+@dataclass
 class ClosingCounts(StreamJob):
     """Counts lines per batch in bounded memory: a batch is appended once, when it closes.
 
@@ -72,23 +77,18 @@ class ClosingCounts(StreamJob):
     dropped, and so is any line that still arrives for it.
     """
 
+    grace_seconds: int = 120
+
     output_mode = "append"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        grace_seconds: int = 120,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.grace_seconds = grace_seconds
+    def declare_outputs(self) -> None:
         self.counts = self.output_table("counts", COUNT_SCHEMA, BATCH_KEYS)
         self.ticks_path = self.output_path("ticks")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Ticks are times without a language. They move the watermark and are not counted."""
-        ticks = self.spark.readStream.schema("received_at timestamp").parquet(f"{self.ticks_path}/*")
+        tick_files = f"{self.ticks_path}/*.parquet"
+        ticks = self.spark.readStream.schema("received_at timestamp").parquet(tick_files)
         counts = (
             valid_lines(stream)
             .select("received_at", "language")
@@ -107,8 +107,9 @@ class ClosingCounts(StreamJob):
 
     def close_batches(self, lines: DataFrame) -> None:
         """Make the next trigger close every batch of ``lines``, for a feed that has ended."""
-        tick = add_seconds(F.max("received_at"), BATCH_SECONDS + self.grace_seconds)
-        lines.select(tick.alias("received_at")).dropna().write.mode("append").parquet(self.ticks_path)
+        closing_time = add_seconds(F.max("received_at"), BATCH_SECONDS + self.grace_seconds)
+        tick = lines.select(closing_time.alias("received_at")).dropna()
+        tick.write.mode("append").parquet(self.ticks_path)
 
     def report_dropped(self, lines: DataFrame) -> int:
         """Log and return how many of the consumed ``lines`` came after their batch had closed.
@@ -122,6 +123,7 @@ class ClosingCounts(StreamJob):
         return dropped
 
 
+@dataclass
 class SilenceAlerts(StreamJob):
     """Reports each time that a tracked language delivers nothing for more than ``seconds``.
 
@@ -129,19 +131,11 @@ class SilenceAlerts(StreamJob):
     that is kept, however many lines arrive. Alerts that late lines disprove are withdrawn.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        languages: Sequence[str] = TRACKED_LANGUAGES,
-        seconds: int = BATCH_SECONDS,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.languages = list(languages)
-        self.seconds = seconds
-        self.max_lateness = max_lateness
+    languages: Sequence[str] = TRACKED_LANGUAGES
+    seconds: int = BATCH_SECONDS
+    max_lateness: str | None = None
+
+    def declare_outputs(self) -> None:
         self.slots = self.output_table(
             "slots",
             "slot timestamp, language string, first_at timestamp, last_at timestamp",
@@ -156,7 +150,7 @@ class SilenceAlerts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Other languages go under null: they only show how far the feed's time has come."""
         lines = limit_lateness(valid_lines(stream), "received_at", self.max_lateness)
-        tracked = F.when(F.col("language").isin(self.languages), F.col("language"))
+        tracked = F.when(F.col("language").isin(*self.languages), F.col("language"))
         return (
             lines.groupBy(batch_window("received_at", self.seconds), tracked.alias("language"))
             .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
@@ -180,7 +174,7 @@ class SilenceAlerts(StreamJob):
         return (
             self.slots.read()
             .where(F.col("language").isNotNull())
-            .select("language", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
+            .withColumns({"silent_from": F.col("last_at"), "resumed_at": resumed_at})
             .withColumn("silent_seconds", length)
             .where(F.col("silent_seconds") > self.seconds)
         )

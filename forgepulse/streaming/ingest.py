@@ -1,6 +1,8 @@
 """Streams that land raw input as typed tables: text lines, observations and posted results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.records import clean_records, drop_null_language, observation_order
@@ -11,15 +13,13 @@ from forgepulse.sources.tables import read_written
 from forgepulse.streaming.job import StreamJob, batch_window, limit_lateness
 
 
+@dataclass
 class LineIngest(StreamJob):
     """Appends valid lines to a typed table and malformed ones, unchanged, to a quarantine."""
 
     output_mode = "append"
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
+    def declare_outputs(self) -> None:
         self.table_path = self.output_path("lines")
         self.quarantine_path = self.output_path("quarantine")
 
@@ -53,21 +53,16 @@ class LineIngest(StreamJob):
         return figures.fillna(0)
 
 
+@dataclass
 class RecordCollector(StreamJob):
     """Keeps the table of records: each repository's first sighting per batch, cleaned.
 
     A record is published at once, and replaced if an earlier sighting turns up late.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.max_lateness = max_lateness
+    max_lateness: str | None = None
+
+    def declare_outputs(self) -> None:
         schema = """
             batch_time timestamp, full_name string, seq bigint, observed_at timestamp,
             language string, stars bigint, description string
@@ -90,13 +85,11 @@ class RecordCollector(StreamJob):
         return self.records.read()
 
 
+@dataclass
 class PostReceiver(StreamJob):
     """Keeps the newest valid post of each result. Invalid and overtaken posts replace nothing."""
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
+    def declare_outputs(self) -> None:
         schema = """
             result_name string, post_id bigint, posted_at timestamp, payload string,
             entry_count bigint

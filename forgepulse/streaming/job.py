@@ -8,6 +8,7 @@ that is run again after a failure changes nothing.
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,21 +77,28 @@ def checkpointed_run(
     return writer.foreachBatch(deliver).trigger(**trigger).start()
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream that keeps the tables in ``output_dir`` current.
 
     Without folders, the job works in a fresh one in the cluster's shared folder.
     """
 
+    spark: SparkSession
+    output_dir: str | None = None
+    state_dir: str | None = None
+
     output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        self.spark = spark
-        self.output_dir = output_dir or fresh_folder(spark, type(self).__name__)
-        self.state_dir = state_dir or f"{self.output_dir}/state"
+    def __post_init__(self) -> None:
+        self.output_dir = self.output_dir or fresh_folder(self.spark, type(self).__name__)
+        self.state_dir = self.state_dir or f"{self.output_dir}/state"
         self._outputs: list[str] = []
+        self.declare_outputs()
+
+    @abstractmethod
+    def declare_outputs(self) -> None:
+        """Name what the job writes, with ``output_table`` or ``output_path``."""
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -105,14 +113,14 @@ class StreamJob(ABC):
         """What has been published so far, read from the output folder."""
 
     def output_path(self, name: str) -> str:
-        """Declare an output of this job."""
+        """The folder of one output."""
         self._outputs.append(f"{self.output_dir}/{name}")
         return self._outputs[-1]
 
     def output_table(
         self, name: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> KeyedTable:
-        """Declare an output of this job that is updated by key."""
+        """An output that is updated by key."""
         return KeyedTable(self.spark, self.output_path(name), schema, keys, partition_by)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

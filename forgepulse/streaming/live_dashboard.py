@@ -1,8 +1,9 @@
 """The whole system in one stream: from search responses to the dashboard's figures."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.config import TRACKED_LANGUAGES
@@ -29,6 +30,7 @@ FIGURE_SCHEMA = """
 """
 
 
+@dataclass
 class LiveDashboard(StreamJob):
     """Totals, mean stars and top words since the start, and the newest batch's pushes.
 
@@ -36,17 +38,10 @@ class LiveDashboard(StreamJob):
     again, so that the figures are exact without the records ever being counted anew.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        languages: Sequence[str] = TRACKED_LANGUAGES,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.languages = list(languages)
-        self.max_lateness = max_lateness
+    languages: Sequence[str] = TRACKED_LANGUAGES
+    max_lateness: str | None = None
+
+    def declare_outputs(self) -> None:
         self.records = self.output_table("records", RECORD_SCHEMA, ["batch_time", "full_name"])
         self.tallies = self.output_table("tallies", TALLY_SCHEMA, ["language", "word"])
         self.figures = self.output_table("figures", FIGURE_SCHEMA, ["language"])
@@ -82,10 +77,12 @@ class LiveDashboard(StreamJob):
     def result(self) -> DataFrame:
         """One row for each language, also before its first record."""
         languages = language_list(self.spark, self.languages).select("language")
-        return _zero_fill(languages.join(self.figures.read().drop("batch_time"), "language", "left"))
+        figures = self.figures.read().drop("batch_time")
+        return _zero_fill(languages.join(figures, "language", "left"))
 
     def _figures(self, changes: DataFrame, version: int) -> DataFrame:
-        batches = self.figures.read(version).select("batch_time").union(changes.select("batch_time"))
+        previous = self.figures.read(before=version)
+        batches = previous.select("batch_time").union(changes.select("batch_time"))
         newest_end = batches.select(F.max(F.unix_seconds("batch_time"))).first()[0]
         newest = F.timestamp_seconds(F.lit(newest_end))
         pushes = (

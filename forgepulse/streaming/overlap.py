@@ -1,16 +1,19 @@
 """Repositories that two feeds deliver at about the same time.
 
 A join of the stream with itself would pair every sighting of a busy repository with all of its
-neighbours. Instead, each feed is reduced to the stretch that it covers of each slot of time, and
-every sighting is checked against one such stretch per other feed.
+neighbours. Instead, each feed's sightings in a slot of time are reduced to one span, and a
+sighting is checked against the other feeds' spans in its own slot and the two beside it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import BATCH_SECONDS
 from forgepulse.functions.clock import add_seconds, floor_time
 from forgepulse.streaming.job import StreamJob
+from forgepulse.workspace import broadcast_if_small
 
 SIGHTING_SCHEMA = """
     slot timestamp, full_name string, seq bigint, query_language string, observed_at timestamp
@@ -22,6 +25,7 @@ MATCH_SCHEMA = """
 MATCH_KEYS = ["full_name", "query_language", "other_feed"]
 
 
+@dataclass
 class CrossFeedOverlap(StreamJob):
     """Counts each feed's sightings that have one in another feed within ``seconds``.
 
@@ -29,18 +33,12 @@ class CrossFeedOverlap(StreamJob):
     matched by reading only the slots around it.
     """
 
+    seconds: int = BATCH_SECONDS
+
     output_mode = "append"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        seconds: int = BATCH_SECONDS,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.seconds = seconds
-        self.sightings = self.output_table("sightings", SIGHTING_SCHEMA, ["slot", "full_name", "seq"])
+    def declare_outputs(self) -> None:
+        self.sightings = self.output_table("sightings", SIGHTING_SCHEMA, ["slot", "seq"])
         self.matches = self.output_table("matches", MATCH_SCHEMA, MATCH_KEYS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -48,42 +46,55 @@ class CrossFeedOverlap(StreamJob):
         return slotted.select(*self.sightings.columns)
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        """Add the matches that the new sightings make, their own and those of older neighbours.
-
-        A new sighting can match rows one slot away, which may have had a match two slots away.
-        """
+        """Add the matches that the new sightings make: their own and those of older neighbours."""
         self.sightings.upsert(changes.distinct(), version)
-        touched = changes.select("slot", "full_name").distinct()
-        around = _with_steps(touched, 2).select(_step_slot(self.seconds), "full_name")
-        after = feed_matches(self.sightings.lookup(around), self.seconds)
-        before = feed_matches(self.sightings.lookup(around, before=version), self.seconds)
-        gains = after.unionByName(before.withColumn("matched_rows", -F.col("matched_rows")))
-        gains = _add_matches(gains).where(F.col("matched_rows") > 0)
+        # A new sighting can match a row one slot away, which may have had a match two slots away.
+        since = add_seconds(F.min("slot"), -2 * self.seconds).alias("since")
+        until = add_seconds(F.max("slot"), 2 * self.seconds).alias("until")
+        reach = broadcast_if_small(changes.groupBy("full_name").agg(since, until))
+        after = self._matches_within(self.sightings.read(), reach)
+        before = self._matches_within(self.sightings.read(before=version), reach)
+        signed = after.unionByName(before.withColumn("matched_rows", -F.col("matched_rows")))
+        gains = _add_matches(signed).where(F.col("matched_rows") > 0)
         self.matches.merge(gains, version, _add_matches)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _matches_within(self, sightings: DataFrame, reach: DataFrame) -> DataFrame:
+        slot = F.col("slot")
+        recent = sightings.where(slot >= reach.select(F.min("since")).scalar())
+        near = recent.join(reach, "full_name").where(slot.between(F.col("since"), F.col("until")))
+        return feed_matches(near.select(*sightings.columns), self.seconds)
+
 
 def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
-    """Matches among distinct sightings, whose ``slot`` is their time rounded down to ``seconds``."""
-    step, time = F.col("step"), F.col("observed_at")
-    spans = sightings.groupBy("full_name", "slot", "query_language").agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
+    """Matches among distinct sightings whose ``slot`` is their time rounded down to ``seconds``."""
+    keys, time = ["full_name", "slot", "query_language"], F.col("observed_at")
+    span = F.struct(
+        F.col("query_language").alias("feed"),
+        add_seconds(F.min(time), -seconds).alias("start"),
+        add_seconds(F.max(time), seconds).alias("end"),
     )
-    # Sightings up to a slot's end cover its beginning, and those in the next slot cover its end.
-    coverage = (
-        _with_steps(spans, 1)
-        .groupBy("full_name", _step_slot(seconds), F.col("query_language").alias("other_feed"))
-        .agg(
-            F.max(F.when(step >= 0, add_seconds("last", seconds))).alias("covered_until"),
-            F.min(F.when(step < 0, add_seconds("first", -seconds))).alias("covered_from"),
-        )
+    beside = (
+        Window.partitionBy("full_name")
+        .orderBy(F.unix_seconds("slot"))
+        .rangeBetween(-seconds, seconds)
+    )
+    neighbours = (
+        sightings.groupBy(*keys)
+        .agg(span.alias("span"))
+        .withColumn("spans", F.collect_list("span").over(beside))
+        .withColumn("spans", F.filter("spans", lambda span: span.feed != F.col("query_language")))
+        .where(F.size("spans") > 0)
     )
+
+    def covers(other: Column) -> Column:
+        return time.between(other.start, other.end)
+
     return (
-        sightings.join(coverage, ["full_name", "slot"])
-        .where(F.col("query_language") != F.col("other_feed"))
-        .where((time <= F.col("covered_until")) | (time >= F.col("covered_from")))
+        sightings.join(neighbours, keys)
+        .withColumn("other_feed", F.explode(F.array_distinct(F.filter("spans", covers).feed)))
         .groupBy(*MATCH_KEYS)
         .agg(
             F.count("*").alias("matched_rows"),
@@ -93,14 +104,6 @@ def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def _with_steps(rows: DataFrame, reach: int) -> DataFrame:
-    return rows.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-
-
-def _step_slot(seconds: int) -> Column:
-    return add_seconds("slot", F.col("step") * seconds).alias("slot")
-
-
 def _add_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*MATCH_KEYS).agg(
         F.sum("matched_rows").alias("matched_rows"),

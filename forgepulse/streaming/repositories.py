@@ -1,13 +1,13 @@
 """Streams that follow repositories: recent pushes, current figures and star milestones."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.config import BATCH_SECONDS
-from forgepulse.functions.aggregates import mean_of
-from forgepulse.functions.clock import seconds_between
+from forgepulse.functions.aggregates import bit_set, mean_of
+from forgepulse.functions.clock import HOUR, MINUTE, add_seconds, seconds_between
 from forgepulse.operators.records import drop_null_language
 from forgepulse.operators.repositories import sighting
 from forgepulse.streaming.job import StreamJob, limit_lateness
@@ -15,54 +15,70 @@ from forgepulse.streaming.job import StreamJob, limit_lateness
 STAR_MILESTONES = (10, 100, 1_000, 10_000, 100_000)
 
 
+@dataclass
 class RecentPushes(StreamJob):
-    """Counts the different repositories that were both seen and pushed in each sliding window."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        seconds: int = 300,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.seconds = seconds
-        self.max_lateness = max_lateness
-        schema = "window_end timestamp, language string, pushed_count bigint"
-        self.counts = self.output_table("pushed_counts", schema, ["window_end", "language"])
+    """Counts the different repositories that were both seen and pushed in each sliding window.
+
+    A window of ``minutes`` ends on every minute. The state holds one bit per window, in one mask
+    per repository and hour. Masks merge before the shuffle, where deduplicating the rows would
+    send all sightings of a busy repository to one task.
+    """
+
+    minutes: int = 5
+    max_lateness: str | None = None
+
+    def declare_outputs(self) -> None:
+        self.masks = self.output_table(
+            "masks",
+            "hour_start timestamp, full_name string, language string, mask bigint",
+            ["hour_start", "full_name", "language"],
+        )
+        self.counts = self.output_table(
+            "pushed_counts",
+            "window_end timestamp, language string, pushed_count bigint",
+            ["window_end", "language"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        """Bit n stands for the window whose last minute is minute n of the hour."""
         pushed = F.col("pushed_at")
-        window = F.window("observed_at", f"{self.seconds} seconds", f"{BATCH_SECONDS} seconds")
+        window = F.window("observed_at", f"{self.minutes} minutes", "1 minute")
+        last_minute = F.pmod(F.unix_seconds("window.end") - MINUTE, HOUR) / MINUTE
         return (
             limit_lateness(drop_null_language(stream), "observed_at", self.max_lateness)
-            .where(F.abs(seconds_between(pushed, "observed_at")) < self.seconds)
+            .where(F.abs(seconds_between(pushed, "observed_at")) < self.minutes * MINUTE)
             .select(window, "language", "full_name", pushed)
             .where((pushed >= F.col("window.start")) & (pushed < F.col("window.end")))
-            .dropDuplicates(["window", "language", "full_name"])
-            .groupBy("window", "language")
-            .agg(F.count("*").alias("pushed_count"))
-            .withColumn("window_end", F.col("window.end"))
+            .withColumn("last_minute", last_minute)
+            .groupBy(F.window("window", "1 hour").alias("hour"), "full_name", "language")
+            .agg(bit_set("last_minute").alias("mask"))
+            .select(F.col("hour.start").alias("hour_start"), "full_name", "language", "mask")
         )
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        self.counts.upsert(changes, version)
+        window_end = add_seconds("hour_start", (F.col("minute") + 1) * MINUTE).alias("window_end")
+        gains = (
+            self.masks.signed_changes(changes, version)
+            .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(HOUR // MINUTE - 1))))
+            .where(F.bit_get("mask", "minute") == 1)
+            .groupBy(window_end, "language")
+            .agg(F.sum("sign").alias("pushed_count"))
+        )
+        self.masks.upsert(changes, version)
+        self.counts.add(gains.where(F.col("pushed_count") > 0), version)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
+@dataclass
 class CurrentRepoStats(StreamJob):
     """Keeps totals and mean stars per language, with each repository once, as last seen.
 
     When a repository changes, its stored version is subtracted and its new one added.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, state_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
+    def declare_outputs(self) -> None:
         self.repos = self.output_table(
             "repos", "full_name string, language string, stars bigint", ["full_name"]
         )
@@ -90,6 +106,7 @@ class CurrentRepoStats(StreamJob):
         return figures.withColumn("star_average", mean_of("star_sum", "repo_count"))
 
 
+@dataclass
 class StarMilestones(StreamJob):
     """Raises one alert when a repository first reaches a milestone that it started below.
 
@@ -97,25 +114,18 @@ class StarMilestones(StreamJob):
     row can move an alert, or change the starting point and so raise or withdraw one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        milestones: Sequence[int] = STAR_MILESTONES,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.milestones = milestones
-        self.crossings = self.output_table(
-            "milestones",
-            "full_name string, milestone bigint, reached_at timestamp, stars bigint, is_alert boolean",
-            ["full_name", "milestone"],
-        )
+    milestones: Sequence[int] = STAR_MILESTONES
+
+    def declare_outputs(self) -> None:
+        schema = """
+            full_name string, milestone bigint, reached_at timestamp, stars bigint, is_alert boolean
+        """
+        self.crossings = self.output_table("milestones", schema, ["full_name", "milestone"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        row = sighting("stars")
+        row, stars = sighting("stars"), F.col("stars")
         reached = [
-            F.struct(F.lit(m).alias("milestone"), F.min(F.when(F.col("stars") >= m, row)).alias("at"))
+            F.struct(F.lit(m).alias("milestone"), F.min(F.when(stars >= m, row)).alias("at"))
             for m in self.milestones
         ]
         return (

@@ -1,67 +1,81 @@
 """Sessions of activity per repository, which late rows may still extend or join.
 
 Spark's session windows cannot publish a session before it is final, and would gather a busy
-repository's whole session in one state entry. Here the state is spread over slots as long as the
+repository's whole session in one state entry. Here sightings are summed up in slots as long as the
 gap. A slot always lies inside one session, so sessions can be put together from slots alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.clock import add_seconds, seconds_between
-from forgepulse.streaming.job import StreamJob, batch_window, limit_lateness
+from forgepulse.functions.clock import add_seconds, batch_end, seconds_between
+from forgepulse.streaming.job import StreamJob
+from forgepulse.workspace import broadcast_if_small, cached
 
 SLOT_SCHEMA = """
     slot_end timestamp, full_name string, pushed_at timestamp,
     first_seen timestamp, last_seen timestamp, sightings bigint, max_stars bigint
 """
+SLOT_KEYS = ["slot_end", "full_name", "pushed_at"]
 SESSION_SCHEMA = """
     full_name string, first_seen timestamp, last_seen timestamp,
     sightings bigint, push_count bigint, max_stars bigint
 """
 
 
+@dataclass
 class ActivitySessions(StreamJob):
-    """Publishes sessions, open ones too. A gap of more than ``gap_seconds`` starts a new one."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        gap_seconds: int = 300,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.gap_seconds = gap_seconds
-        self.max_lateness = max_lateness
-        self.slots = self.output_table("slots", SLOT_SCHEMA, ["slot_end", "full_name", "pushed_at"])
+    """Publishes sessions, open ones too. A gap of more than ``gap_seconds`` starts a new one.
+
+    Copies are recognised by a table of the ids seen so far. Ids rise as rows are stored, so a
+    micro-batch usually reads only the end of that table.
+    """
+
+    gap_seconds: int = 300
+
+    output_mode = "append"
+
+    def declare_outputs(self) -> None:
+        self.seen = self.output_table("seen", "seq bigint", ["seq"])
+        self.slots = self.output_table("slots", SLOT_SCHEMA, SLOT_KEYS)
         self.sessions = self.output_table("sessions", SESSION_SCHEMA, ["full_name", "first_seen"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            limit_lateness(stream, "observed_at", self.max_lateness)
-            .dropDuplicates(["seq", "observed_at"])
-            .groupBy("full_name", batch_window("observed_at", self.gap_seconds), "pushed_at")
-            .agg(
-                F.min("observed_at").alias("first_seen"),
-                F.max("observed_at").alias("last_seen"),
-                F.count("*").alias("sightings"),
-                F.max("stars").alias("max_stars"),
-            )
-            .withColumn("slot_end", F.col("window.end"))
-            .drop("window")
-        )
+        return stream.select("seq", "full_name", "observed_at", "pushed_at", "stars")
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        """Rebuild the sessions that the changed slots can reach; older ones are left as they are."""
-        self.slots.upsert(changes, version)
+        copies = self.seen.lookup(changes, before=version)
+        with cached(changes.distinct().join(copies, "seq", "left_anti")) as new_rows:
+            figures = self._as_slots(new_rows)
+            self.seen.upsert(new_rows, version)
+            self.slots.merge(_combine_slots(figures), version, _combine_slots)
+            self._rebuild_sessions(_earliest(figures), version)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def _as_slots(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            batch_end("observed_at", self.gap_seconds).alias("slot_end"),
+            "full_name",
+            "pushed_at",
+            F.col("observed_at").alias("first_seen"),
+            F.col("observed_at").alias("last_seen"),
+            F.lit(1).alias("sightings"),
+            F.col("stars").alias("max_stars"),
+        )
+
+    def _rebuild_sessions(self, touched: DataFrame, version: int) -> None:
+        """Replace the sessions that the new rows can reach; older ones are left as they are."""
         reopened = (
-            self.sessions.lookup(changes.select("full_name"), before=version)
-            .join(_earliest(changes), "full_name")
+            self.sessions.read(before=version)
+            .join(touched, "full_name")
             .where(F.col("last_seen") >= add_seconds("since", -self.gap_seconds))
         )
-        starts = _earliest(changes.unionByName(reopened, allowMissingColumns=True))
+        times = reopened.select("full_name", "first_seen").union(touched)
+        starts = broadcast_if_small(_earliest(times))
         slots = (
             self.slots.read()
             .where(F.col("slot_end") > starts.select(F.min("since")).scalar())
@@ -70,14 +84,20 @@ class ActivitySessions(StreamJob):
         )
         self.sessions.upsert(sessions_from_slots(slots, self.gap_seconds), version, reopened)
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
-
 
 def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("full_name").agg(F.min("first_seen").alias("since"))
 
 
+def _combine_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*SLOT_KEYS).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+        F.max("max_stars").alias("max_stars"),
+    )
+
+
 def sessions_from_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
     """Sessions from figures per repository, slot and push.
 

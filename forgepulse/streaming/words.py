@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.config import LIST_LENGTH, TRACKED_LANGUAGES
@@ -12,18 +13,13 @@ from forgepulse.sources.lines import valid_lines
 from forgepulse.streaming.job import StreamJob, limit_lateness
 
 
+@dataclass
 class RunningWordCounts(StreamJob):
     """Keeps every word's count since the start; a micro-batch writes only the words it used."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        languages: Sequence[str] = TRACKED_LANGUAGES,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.languages = languages
+    languages: Sequence[str] = TRACKED_LANGUAGES
+
+    def declare_outputs(self) -> None:
         schema = """
             language string, word string, word_count bigint,
             first_seen timestamp, last_seen timestamp
@@ -45,6 +41,7 @@ class RunningWordCounts(StreamJob):
         return self.counts.read()
 
 
+@dataclass
 class SlidingTopWords(StreamJob):
     """Keeps a top list per language and sliding window.
 
@@ -52,28 +49,17 @@ class SlidingTopWords(StreamJob):
     shorter, so writing them by rank replaces the earlier list in full.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        languages: Sequence[str] = TRACKED_LANGUAGES,
-        length: str = "10 minutes",
-        slide: str = "5 minutes",
-        k: int = LIST_LENGTH,
-        max_lateness: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.languages = languages
-        self.length = length
-        self.slide = slide
-        self.k = k
-        self.max_lateness = max_lateness
-        self.lists = self.output_table(
-            "top_words",
-            "window_end timestamp, language string, word_rank bigint, word string, word_count bigint",
-            ["window_end", "language", "word_rank"],
-        )
+    languages: Sequence[str] = TRACKED_LANGUAGES
+    length: str = "10 minutes"
+    slide: str = "5 minutes"
+    k: int = LIST_LENGTH
+    max_lateness: str | None = None
+
+    def declare_outputs(self) -> None:
+        schema = """
+            window_end timestamp, language string, word_rank bigint, word string, word_count bigint
+        """
+        self.lists = self.output_table("top_words", schema, ["window_end", "language", "word_rank"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = limit_lateness(valid_lines(stream), "received_at", self.max_lateness)
@@ -90,6 +76,7 @@ class SlidingTopWords(StreamJob):
         return self.lists.read()
 
 
+@dataclass
 class FrequentWords(StreamJob):
     """Finds the words above ``min_share`` of a language's text with one fixed-size sketch each.
 
@@ -97,19 +84,11 @@ class FrequentWords(StreamJob):
     estimates are off by at most about ``2.6 / counters`` of the language's words.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str | None = None,
-        state_dir: str | None = None,
-        languages: Sequence[str] = TRACKED_LANGUAGES,
-        min_share: float = 0.004,
-        counters: int = 6000,
-    ) -> None:
-        super().__init__(spark, output_dir, state_dir)
-        self.languages = languages
-        self.min_share = min_share
-        self.counters = counters
+    languages: Sequence[str] = TRACKED_LANGUAGES
+    min_share: float = 0.004
+    counters: int = 6000
+
+    def declare_outputs(self) -> None:
         self.summaries = self.output_table(
             "frequent_words",
             "language string, total_words bigint, words array<struct<item string, count bigint>>",

@@ -48,7 +48,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark flat rows for broadcast once they are measured; larger ones get a shuffled join."""
+    """Prepare flat rows for a join with a side that has hot keys.
+
+    They are measured, and broadcast if they are small. Otherwise the join is shuffled, and
+    adaptive execution splits the hot keys, which it cannot do if this side ends in an aggregate.
+    """
     stored = materialize(rows)
     texts = [name for name, kind in stored.dtypes if kind == "string"]
     row_bytes = 16 * len(stored.columns) + F.octet_length(F.concat_ws("", *texts))

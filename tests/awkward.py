@@ -138,7 +138,8 @@ def _wire_lines(random: Random) -> list[tuple]:
     rows = []
     for now in _times(random, 110):
         for _ in range(random.choice([1, 2, 3, 4, 25])):
-            value = f"{random.choice(LANGUAGES)},{random.choice(STARS)},{_description(random) or ' '}"
+            description = _description(random) or " "
+            value = f"{random.choice(LANGUAGES)},{random.choice(STARS)},{description}"
             rows.append((at(now), random.choice(ODD_LINES) if random.random() < 0.1 else value))
     return _stored_late(random, rows)
 

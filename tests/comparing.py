@@ -1,7 +1,9 @@
 """Compare results with expected rows or with the answer of a DuckDB statement, in any order."""
 
 from collections.abc import Callable, Iterable
-from importlib import import_module, util
+from contextlib import redirect_stdout
+from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,7 +17,14 @@ from forgepulse.sources.tables import SCHEMAS
 def statement_of(job: Callable[..., DataFrame]) -> str | None:
     """The SQL that states a job's result, if it has an exact one."""
     module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if util.find_spec(module) else None
+    return getattr(import_module(module), job.__name__.upper(), None)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -63,7 +72,7 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     _assert_same_rows(actual, _normalized(pa.Table.from_pylist(records, actual.schema)))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> None:
     """The result has the statement's columns, types and rows."""
     actual, expected = _normalized(result), _normalized(run_sql(statement, data_dir))
     got, wanted = ([(f.name, f.type.id) for f in table.schema] for table in (actual, expected))

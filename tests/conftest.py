@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from forgepulse.session import build_session
+from forgepulse.session import build_session, local_settings
 from forgepulse.sources.tables import SCHEMAS
 from tests import awkward
 from tests.building import write_table
@@ -16,17 +16,8 @@ from tests.building import write_table
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """The zone is far from UTC and off the full hour, so that any dependence on it shows."""
-    session = build_session(
-        "forgepulse tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.log.level": "ERROR",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {"spark.log.level": "ERROR", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    session = build_session("forgepulse tests", {**local_settings(8), **settings})
     yield session
     session.stop()
 

@@ -21,7 +21,8 @@ def data_dir(request) -> str:
 
 def test_distinct_repositories_are_within_five_percent(spark, data_dir):
     exact = rows_of(run_sql(trends_sql.LANGUAGE_SHARE_ROLLUP, data_dir))
-    for estimate, truth in zip(rows_of(trends.approx_distinct_repos(spark, data_dir)), exact, strict=True):
+    estimates = rows_of(trends.approx_distinct_repos(spark, data_dir))
+    for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3] >= 1 and abs(estimate[3] - truth[3]) <= max(2, 0.05 * truth[3])
 
@@ -89,7 +90,8 @@ def test_frequent_words_survive_a_flood_of_rare_ones_in_fixed_state(spark, tmp_p
     for number, frequent in enumerate(["early " * 2000, "near " * 1000, "late " * 2000]):
         rare = " ".join(f"rare{number}x{n}" for n in range(120_000))
         feed = lines((0, f"Java,0,{frequent}{rare}"), first_id=number)
-        result = streams.approx_top_words(spark, write_table(tmp_path, "wire_lines", feed), str(output))
+        data_dir = write_table(tmp_path, "wire_lines", feed)
+        result = streams.approx_top_words(spark, data_dir, str(output))
     _assert_frequent_words_hold(result, tmp_path)
     assert {row.word for row in result.collect()} == {"early", "late"}
     [state] = spark.read.format("statestore").load(str(output / "state")).collect()

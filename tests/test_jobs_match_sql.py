@@ -1,18 +1,37 @@
 """Every job with an exact result agrees with its SQL on typical, awkward and empty input."""
 
+import re
+
 import pytest
 
 from forgepulse.cli import find_jobs
-from tests.comparing import assert_matches_sql, run_sql, statement_of
+from tests.comparing import assert_matches_sql, plan_of, run_sql, statement_of
 
 EXACT_JOBS = {name: job for name, job in find_jobs().items() if statement_of(job)}
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plans that a job's checkpoints would otherwise hide."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    return plans
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, name, data):
+def test_job_matches_its_statement(spark, request, checkpointed_plans, name, data):
     job, data_dir = EXACT_JOBS[name], request.getfixturevalue(data)
-    assert_matches_sql(job(spark, data_dir), statement_of(job), data_dir)
+    result = job(spark, data_dir)
+    assert not UNSCALABLE_STEPS.findall("".join([*checkpointed_plans, plan_of(result)]))
+    assert_matches_sql(result, statement_of(job), data_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

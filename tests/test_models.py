@@ -76,8 +76,8 @@ def test_a_forecast_does_not_see_its_own_batch(spark, sample_dir):
     counts = analysis.batch_counts(spark, sample_dir)
     is_newest = F.col("batch_time") == counts.select(F.max("batch_time")).scalar()
     changed = counts.withColumn("repo_count", F.col("repo_count") + 999 * is_newest.cast("int"))
-    first, second = (forecasts.forecast_batch_counts(c).drop("repo_count") for c in (counts, changed))
-    assert_rows(second, rows_of(first))
+    first, second = map(forecasts.forecast_batch_counts, (counts, changed))
+    assert_rows(second.drop("repo_count"), rows_of(first.drop("repo_count")))
 
 
 def test_returning_repositories_outscore_the_others(spark, sample_dir):

@@ -69,7 +69,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders_read(table, rows, monk
     assert_rows(table.read(), expected.items())
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(folders) <= 4
-    assert any(folder.startswith("commit=0_0_") for folder in folders), "the large one was rewritten"
+    assert any(name.startswith("commit=0_0_") for name in folders), "the large one was rewritten"
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert superseded == {path.name for path in Path(table.path).iterdir()} - folders
 
@@ -88,7 +88,8 @@ def test_snapshots_are_addressed_by_exact_name_and_batch(spark, tmp_path):
     assert not publish()
 
     assert_rows(store.latest("Java"), [("Java", at(120), 5, 2)])
-    assert_rows(store.latest().select("name", "n"), [("Java", 5), ("java", 2), ("", 3), ("../C# ", 4)])
+    newest = [("Java", 5), ("java", 2), ("", 3), ("../C# ", 4)]
+    assert_rows(store.latest().select("name", "n"), newest)
     with pytest.raises(NotReady):
         store.latest("JAVA")
 
@@ -98,7 +99,8 @@ def test_a_late_row_overwrites_no_newer_value_in_the_catalog(spark, tmp_path):
         observation(1, 60, "a/one", None, stars=7),
         observation(2, 0, "a/one", "Go", stars=3, pushed=-5, description="old"),
     ]
-    observations, catalog = frame(spark, "observations", sightings), RepoCatalog(spark, str(tmp_path))
+    observations = frame(spark, "observations", sightings)
+    catalog = RepoCatalog(spark, str(tmp_path))
     assert [catalog.apply_load(observations, seq) for seq in (1, 2, 2)] == [True, True, False]
     assert_rows(catalog.read(), [("a/one", at(0), at(60), 2, "Go", 7, None, at(-5))])
 

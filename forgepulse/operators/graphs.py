@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.workspace import broadcast_if_small, materialize
+from forgepulse.workspace import cached, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 # Two 8-byte columns per node keep a broadcast of this many nodes below 100 MB.
@@ -24,26 +24,33 @@ def page_rank(
     source's weight that it carries, the source's ``degree``, and the ``prior`` at which every node
     of its part of the graph starts.
 
-    Few scores are broadcast. Otherwise they are shuffled, and a hub's edges are split into shards
-    that each get a copy of its score, so that no task is left with all of them.
+    The edges are partitioned once and stay where they are. Few scores are broadcast to them.
+    Many are shuffled, and a hub's edges are then split into shards that each get a copy of its
+    score, so that no task is left with all of them.
     """
-    shards = F.ceil(F.col("degree") / edges_per_shard)
-    edges = materialize(edges.withColumn("shard", F.pmod(F.xxhash64("target"), shards)))
+    edges = materialize(edges)
     scores = materialize(edges.select("source", "degree", F.col("prior").alias("score")).distinct())
     is_small = scores.count() <= broadcast_nodes
-    edges = edges.drop("degree")
+    shards = F.ceil(F.col("degree") / edges_per_shard)
+    if is_small:
+        edges = edges.repartition("target")
+    else:
+        sharded = edges.withColumn("shard", F.pmod(F.xxhash64("target"), shards))
+        edges = sharded.repartition("source", "shard")
+
     score = (1 - damping) * F.max("prior") + damping * F.sum(F.col("score") * F.col("share"))
-    for iteration in range(1, iterations + 1):
-        if is_small:
-            flows = edges.join(F.broadcast(scores), "source")
-        else:
-            copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-            flows = edges.join(copies, ["source", "shard"])
-        scores = flows.groupBy(F.col("target").alias("source")).agg(
-            F.count("*").alias("degree"), score.alias("score")
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with cached(edges.drop("degree")) as placed:
+        for iteration in range(1, iterations + 1):
+            if is_small:
+                flows = placed.join(F.broadcast(scores), "source")
+            else:
+                copies = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+                flows = placed.join(copies, ["source", "shard"])
+            scores = flows.groupBy(F.col("target").alias("source")).agg(
+                F.count("*").alias("degree"), score.alias("score")
+            )
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores)
     return scores.select(F.col("source").alias("node"), "score")
 
 
@@ -63,20 +70,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    """Each node that has a lower neighbour, as ``name``, with the ``least`` of them."""
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    """Each node that has a lower neighbour, as ``name``, with the ``least`` of them.
+
+    The result is stored, so that adaptive execution can split a hub when it is joined back.
+    """
+    return materialize(edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to its least neighbour."""
-    moved = edges.join(broadcast_if_small(_least_neighbours(edges, "low")), "low", "left")
+    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the least of them."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(broadcast_if_small(_least_neighbours(edges, "high")), "high")
+    moved = edges.join(_least_neighbours(edges, "high"), "high")
     return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 

@@ -63,21 +63,22 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        return self._visible_rows(self._live_commits(before))
+        commits = self._live_commits(before)
+        return self._visible(self._scan(commits), commits)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in the key columns that it has.
 
         Files are sorted by key, so the range of the leading key lets Parquet skip the rest.
         """
-        keys = [key for key in self.keys if key in wanted.columns]
         commits = self._live_commits(before)
-        stored = self._visible_rows(commits)
-        if not commits:
-            return stored
-        stored = stored.where(_within_range_of(wanted, keys[0])).alias("stored")
-        same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys]
-        return stored.join(wanted.select(*keys).distinct().alias("wanted"), same, "left_semi")
+        rows = self._scan(commits)
+        if commits:
+            keys = [key for key in self.keys if key in wanted.columns]
+            same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys]
+            stored = rows.where(_within_range_of(wanted, keys[0])).alias("stored")
+            rows = stored.join(wanted.select(*keys).distinct().alias("wanted"), same, "left_semi")
+        return self._visible(rows, commits)
 
     def signed_changes(self, rows: DataFrame, version: int) -> DataFrame:
         """``rows`` with ``sign`` 1 and the rows that they replace with -1, to correct sums by."""
@@ -134,25 +135,28 @@ class KeyedTable:
                 before = commit.first
         return live
 
-    def _visible_rows(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._newest_rows(commits).where(~F.col("_removed")).select(*self.columns)
-
-    def _newest_rows(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return empty_table(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        rows = reader.parquet(*(commit.folder for commit in commits))
-        if len(commits) == 1:
-            return rows
+        return reader.parquet(*(commit.folder for commit in commits))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("_version"), "_removed"])
 
+    def _visible(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """A single commit has no key twice, and is read without a shuffle."""
+        newest = self._newest(rows) if len(commits) > 1 else rows
+        return newest.where(~F.col("_removed")).select(*self.columns)
+
     def _compact(self, commits: Sequence[Commit]) -> None:
         """Fold the newest commits into one, leaving a large old one until they outgrow it."""
         sizes = [filesystem.size_in_bytes(self.spark, commit.folder) for commit in commits]
         count = len(commits) // 2
         while count < len(commits) and sizes[count] <= sum(sizes[:count]):
             count += 1
-        self._write(self._newest_rows(commits[:count]), commits[count - 1].first, commits[0].last)
+        folded = commits[:count]
+        self._write(self._newest(self._scan(folded)), folded[-1].first, folded[0].last)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._stored_schema))

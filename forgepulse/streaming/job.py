@@ -1,8 +1,8 @@
 """What all streaming jobs share: checkpoints, triggers and exactly-once publishing.
 
-Spark keeps a job's running aggregates in its state folder and hands over the rows that changed
-in each micro-batch. The job upserts them under the micro-batch's number, so that a micro-batch
-that is run again after a failure changes nothing.
+Spark keeps a job's progress and running aggregates in its state folder, and hands over the rows
+that are new or changed in each micro-batch. The job writes under the micro-batch's number, so a
+micro-batch that is run again after a failure changes nothing.
 """
 
 import logging

@@ -40,7 +40,7 @@ class ActivitySessions(StreamJob):
     def declare_outputs(self) -> None:
         self.seen = self.output_table("seen", "seq bigint", ["seq"])
         self.slots = self.output_table("slots", SLOT_SCHEMA, SLOT_KEYS)
-        self.sessions = self.output_table("sessions", SESSION_SCHEMA, ["full_name", "first_seen"])
+        self.sessions = self.output_table("sessions", SESSION_SCHEMA, ["last_seen", "full_name"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "full_name", "observed_at", "pushed_at", "stars")
@@ -69,10 +69,12 @@ class ActivitySessions(StreamJob):
 
     def _rebuild_sessions(self, touched: DataFrame, version: int) -> None:
         """Replace the sessions that the new rows can reach; older ones are left as they are."""
+        reach = add_seconds("since", -self.gap_seconds)
         reopened = (
             self.sessions.read(before=version)
+            .where(F.col("last_seen") >= touched.select(F.min(reach)).scalar())
             .join(touched, "full_name")
-            .where(F.col("last_seen") >= add_seconds("since", -self.gap_seconds))
+            .where(F.col("last_seen") >= reach)
         )
         times = reopened.select("full_name", "first_seen").union(touched)
         starts = broadcast_if_small(_earliest(times))

@@ -1,9 +1,11 @@
 """Groups of words that mostly appear together, such as technology stacks and stock phrases.
 
 Two words are linked if enough of the repositories that use either use both. That is an exact
-similarity join, and three filters keep it from pairing all the words of every description:
+similarity join, and four reductions keep it from pairing all the words of every description:
 
 * Descriptions with the same words count as one text with a weight, so templates cost nothing.
+* Words that occur in exactly the same texts are twins. They have the same links, so the first
+  one stands for them all.
 * Linked words are about equally frequent, so a word meets only those in neighbouring bands of
   frequency.
 * A word's longest texts hold too few of its repositories to make a link by themselves. It is not
@@ -24,8 +26,10 @@ def word_groups(repos: DataFrame, min_repos: int = 3, min_share: float = 0.25) -
     """Every linked word with its group's first word and size, from one row per repository."""
     uses = _word_uses(repos)
     words = broadcast_if_small(_word_profiles(uses, min_repos, min_share))
-    links = _links(materialize(uses.join(words, "word")), min_repos, min_share)
-    members = connected_components(links).toDF("word", "group_word")
+    is_stand_in = F.col("word") == F.col("first_twin")
+    links = _links(materialize(uses.join(words.where(is_stand_in), "word")), min_repos, min_share)
+    twins = words.where(~is_stand_in).select("word", "first_twin")
+    members = connected_components(links.union(twins)).toDF("word", "group_word")
     sizes = members.groupBy("group_word").agg(F.count("*").alias("group_size"))
     return (
         members.join(words, "word")
@@ -44,24 +48,31 @@ def _word_uses(repos: DataFrame) -> DataFrame:
 
 
 def _word_profiles(uses: DataFrame, min_repos: int, min_share: float) -> DataFrame:
-    """Words that could have a link: ``repo_count``, and the text length that is their ``reach``.
+    """Words that could have a link, with their ``repo_count``, ``reach`` and ``first_twin``.
 
-    Every link of a word occurs in a text within its reach, as only ``beyond_reach`` repositories,
-    fewer than any link needs, use the word in longer ones.
+    Every link of a word occurs in a text no longer than its reach, as only ``beyond_reach``
+    repositories, fewer than any link needs, use the word in longer ones. Twins are recognised by
+    a 128-bit fingerprint of their texts; they share a text, which bounds their number.
     """
     word = Window.partitionBy("word")
-    lengths = uses.groupBy("word", "length").agg(F.sum("weight").alias("repos"))
+    hashes = {name: F.xxhash64(F.lit(name), "text_id") for name in ("high_bits", "low_bits")}
+    lengths = uses.groupBy("word", "length").agg(
+        F.sum("weight").alias("repos"), *(F.bit_xor(h).alias(name) for name, h in hashes.items())
+    )
     lengths = lengths.withColumns(
         {
             "repo_count": F.sum("repos").over(word),
+            "fingerprint": F.struct(*(F.bit_xor(name).over(word) for name in hashes)),
             "longer": F.sum("repos").over(word.orderBy(F.desc("length"))) - F.col("repos"),
         }
     )
     needed = F.greatest(F.lit(min_repos), F.col("repo_count") * min_share)
     return (
         lengths.where((F.col("repo_count") >= min_repos) & (F.col("longer") < needed))
-        .groupBy("word", "repo_count")
+        .groupBy("word", "repo_count", "fingerprint")
         .agg(F.min("length").alias("reach"), F.max("longer").alias("beyond_reach"))
+        .withColumn("first_twin", F.min("word").over(Window.partitionBy("fingerprint")))
+        .drop("fingerprint")
     )
 
 

@@ -69,3 +69,10 @@ def test_pruning_loses_no_link_between_words(spark, min_repos, min_share):
     repos = frame(spark, "description string", [(" ".join(text).title(),) for text in texts])
     expected = [(word, min(group), len(group), uses[word]) for word, group in groups.items()]
     assert_rows(word_groups(repos, min_repos, min_share), expected)
+
+
+def test_variants_of_a_huge_template_form_one_group_without_pairing_its_words(spark):
+    template = ["".join(letters) for letters in product("abcdefgh", repeat=5)]
+    texts = [(" ".join([*template, own_word]),) for own_word in ("x", "y", "z", "z")]
+    result = word_groups(frame(spark, "description string", texts))
+    assert_rows(result, [(word, "aaaaa", len(template), 4) for word in template])

@@ -1,6 +1,8 @@
 """The command line and the shared working folder."""
 
+import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +34,11 @@ def test_options_are_parsed_by_their_type():
     assert parse(["stream_closed_counts", "in", "--feed-has-ended"]).feed_has_ended is True
 
 
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE)) == set(cli.find_jobs())
+
+
 def _cluster(settings: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, folders=[])

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +25,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    # Joined in the JVM, since fetching the entries one by one takes several calls for each.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

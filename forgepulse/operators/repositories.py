@@ -47,13 +47,17 @@ def language_share_rollup(observations: DataFrame) -> DataFrame:
     hourly = drop_null_language(observations).select(
         hour_start("observed_at").alias("hour_start"), "language", "full_name"
     )
+    # With a repository's hours in one place, it is counted once per period before any more
+    # shuffling. A null language stands for all languages together.
     counts = (
         hourly.distinct()
+        .repartition("full_name")
         .select("language", "full_name", F.inline(calendar_periods("hour_start")))
-        .groupingSets([[*period, "language"], period], *period, "language")
+        .withColumn("language", F.explode(F.array("language", F.lit(None))))
+        .groupBy(*period, "language")
         .agg(F.count_distinct("full_name").alias("repo_count"))
     )
-    # The row of all languages together sorts first: no count is greater, and its language is null.
+    # The row of all languages sorts first: no count is greater, and null precedes any language.
     in_period = Window.partitionBy(*period).orderBy(F.desc("repo_count"), "language")
     shares = counts.withColumns(
         {

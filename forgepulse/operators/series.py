@@ -76,19 +76,16 @@ def batch_headroom(counts: DataFrame, capacity: int = POLL_CAPACITY) -> DataFram
     )
 
 
-def is_recently_pushed(lookback: int = BATCH_SECONDS) -> Column:
-    """Whether ``pushed_at`` lies in the ``lookback`` seconds before ``batch_time``."""
-    pushed = F.col("pushed_at")
-    return (pushed >= add_seconds("batch_time", -lookback)) & (pushed < F.col("batch_time"))
-
-
-def recently_pushed_counts(observations: DataFrame, lookback: int = BATCH_SECONDS) -> DataFrame:
-    """Different repositories per batch and language that were pushed just before its end.
+def recently_pushed_counts(
+    observations: DataFrame, seconds: int = BATCH_SECONDS, lookback: int = BATCH_SECONDS
+) -> DataFrame:
+    """Different repositories per batch and language pushed in its last ``lookback`` seconds.
 
     All sightings count, since a repository's first one in a batch may predate its push.
     """
-    sightings = assign_batches(drop_null_language(observations), "observed_at")
-    pushed = sightings.where(is_recently_pushed(lookback))
+    sightings = assign_batches(drop_null_language(observations), "observed_at", seconds)
+    time, end = F.col("pushed_at"), F.col("batch_time")
+    pushed = sightings.where((time >= add_seconds(end, -lookback)) & (time < end))
     return pushed.groupBy(*BATCH_KEYS).agg(F.count_distinct("full_name").alias("pushed_count"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.config import POLL_CAPACITY, STARS, TRACKED_LANGUAGES
+from forgepulse.config import BATCH_SECONDS, POLL_CAPACITY, STARS, TRACKED_LANGUAGES
 from forgepulse.functions.clock import utc_date
 from forgepulse.operators import displays, payloads, series, words
 from forgepulse.operators.records import filter_languages
@@ -34,19 +34,28 @@ def decode_lines(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return lines.decode_lines(feed).drop("received_at", "value")
 
 
-def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_counts(
+    spark: SparkSession, data_dir: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """Lines per language in every batch."""
-    return series.batch_counts(received_records(spark, data_dir))
+    return series.batch_counts(received_records(spark, data_dir, batch_seconds))
 
 
-def batch_headroom(spark: SparkSession, data_dir: str, capacity: int = POLL_CAPACITY) -> DataFrame:
+def batch_headroom(
+    spark: SparkSession,
+    data_dir: str,
+    batch_seconds: int = BATCH_SECONDS,
+    capacity: int = POLL_CAPACITY,
+) -> DataFrame:
     """Lines per language in every batch, with the headroom that the activity chart shows."""
-    return series.batch_headroom(batch_counts(spark, data_dir), capacity)
+    return series.batch_headroom(batch_counts(spark, data_dir, batch_seconds), capacity)
 
 
-def batch_avg_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_avg_stars(
+    spark: SparkSession, data_dir: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """Mean stars per language within each batch of lines."""
-    return series.batch_avg_stars(received_records(spark, data_dir))
+    return series.batch_avg_stars(received_records(spark, data_dir, batch_seconds))
 
 
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +68,15 @@ def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.order_counts(running_counts(spark, data_dir))
 
 
-def recently_pushed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repositories per batch and language that were pushed during that batch."""
-    return series.recently_pushed_counts(read_table(spark, data_dir, "observations"))
+def recently_pushed_counts(
+    spark: SparkSession,
+    data_dir: str,
+    batch_seconds: int = BATCH_SECONDS,
+    lookback_seconds: int = BATCH_SECONDS,
+) -> DataFrame:
+    """Repositories per batch and language that were pushed just before the batch ended."""
+    observations = read_table(spark, data_dir, "observations")
+    return series.recently_pushed_counts(observations, batch_seconds, lookback_seconds)
 
 
 def running_avg_stars(spark: SparkSession, data_dir: str) -> DataFrame:

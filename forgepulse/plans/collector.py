@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.config import PAGE_SIZE
+from forgepulse.config import PAGE_SIZE, POLLS_PER_EPOCH
 from forgepulse.functions.clock import utc_date
 from forgepulse.maintenance.archive import DailyArchive
 from forgepulse.operators import feeds, records
@@ -42,13 +42,16 @@ def latest_per_feed(spark: SparkSession, data_dir: str, n: int = PAGE_SIZE) -> D
 
 
 def collect_pages_to_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    polls_per_epoch: int = POLLS_PER_EPOCH,
 ) -> DataFrame:
     """Turn search responses into the line feed, write it as text and return the numbered lines.
 
     Lines are filed by the date of their poll, and a rerun replaces the dates that it writes.
     """
-    sent = feeds.collect_lines(read_table(spark, data_dir, "search_pages"))
+    sent = feeds.collect_lines(read_table(spark, data_dir, "search_pages"), polls_per_epoch)
     dated = sent.withColumn("poll_date", utc_date("observed_at"))
     files.write_lines(dated, output_dir or fresh_folder(spark, "lines"), "poll_date", "line_no")
     return sent.drop("observed_at")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.config import BATCH_SECONDS
 from forgepulse.operators.records import collect_records, latest_per_repo, line_records
 from forgepulse.sources.tables import read_table
 
@@ -11,9 +12,11 @@ def collected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect_records(read_table(spark, data_dir, "observations"))
 
 
-def received_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def received_records(
+    spark: SparkSession, data_dir: str, batch_seconds: int = BATCH_SECONDS
+) -> DataFrame:
     """The records that the analysis job finds in the line feed."""
-    return line_records(read_table(spark, data_dir, "wire_lines"))
+    return line_records(read_table(spark, data_dir, "wire_lines"), batch_seconds)
 
 
 def current_repos(spark: SparkSession, data_dir: str) -> DataFrame:

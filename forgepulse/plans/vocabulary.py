@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.config import LIST_LENGTH, TRACKED_LANGUAGES
+from forgepulse.config import BATCH_SECONDS, LIST_LENGTH, TRACKED_LANGUAGES
 from forgepulse.operators import cooccurrence, keywords, word_history, words
 from forgepulse.plans.inputs import collected_records, current_repos, received_records
 
@@ -27,10 +27,14 @@ def order_words(
 
 
 def batch_word_counts(
-    spark: SparkSession, data_dir: str, languages: Sequence[str] = TRACKED_LANGUAGES
+    spark: SparkSession,
+    data_dir: str,
+    languages: Sequence[str] = TRACKED_LANGUAGES,
+    batch_seconds: int = BATCH_SECONDS,
 ) -> DataFrame:
     """Occurrences of every word per language and batch of lines."""
-    return words.count_words(received_records(spark, data_dir), languages, ["batch_time"])
+    records = received_records(spark, data_dir, batch_seconds)
+    return words.count_words(records, languages, ["batch_time"])
 
 
 def running_word_counts(

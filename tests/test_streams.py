@@ -8,11 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from forgepulse.plans import streams
+from forgepulse.sinks import keyed_table
 from forgepulse.sinks.keyed_table import KeyedTable
 from forgepulse.sources.tables import read_table, stream_table
 from forgepulse.streaming.analysis import LineAnalysis
 from forgepulse.streaming.counts import ClosingCounts, RunningTotals
 from forgepulse.streaming.ingest import RecordCollector
+from forgepulse.streaming.live_dashboard import LiveDashboard
+from forgepulse.streaming.sessions import ActivitySessions
 from tests import awkward
 from tests.building import at, item, lines, observation, page, settings, write_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, statement_of
@@ -84,6 +87,31 @@ def test_a_failure_after_any_write_loses_and_doubles_nothing(deliver, tmp_path,
     assert_matches_sql(result, statement_of(job), tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "job"),
+    [
+        (LiveDashboard, streams.stream_pages_to_dashboard),
+        (ActivitySessions, streams.stream_activity_sessions),
+    ],
+)
+def test_one_run_survives_compaction_and_lost_caches(spark, tmp_path, monkeypatch, job_type, job):
+    rows = awkward.tables(seed=5)[SOURCES[job]]
+    for part in range(6):
+        data_dir = write_table(tmp_path, SOURCES[job], rows[part::6])
+    upsert = KeyedTable.upsert
+
+    def lose_caches_first(*arguments, **options):
+        spark.catalog.clearCache()
+        return upsert(*arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", lose_caches_first)
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 4)
+    stream = stream_table(spark, data_dir, SOURCES[job], max_files=1)
+    result = job_type(spark, str(tmp_path / "output")).run(stream)
+    assert any(tmp_path.glob("output/*/commit=0_3_*"))
+    assert_matches_sql(result, statement_of(job), data_dir)
+
+
 @pytest.mark.parametrize("job", WINDOWED)
 def test_rows_within_the_allowed_lateness_all_count(deliver, tmp_path, job):
     rows = awkward.tables(seed=4)[SOURCES[job]]

@@ -78,6 +78,11 @@ def test_a_push_counts_even_if_only_a_dropped_sighting_shows_it(spark, data_dir)
     assert_rows(result, [(FIRST, "Java", 2), (FIRST, "Python", 1), (SECOND, "Java", 1)])
 
 
+def test_batch_length_and_lookback_are_independent(spark, data_dir):
+    rows = analysis.recently_pushed_counts(spark, data_dir, batch_seconds=120, lookback_seconds=61)
+    assert_rows(rows, [(SECOND, "Java", 1), (SECOND, "Go", 1)])
+
+
 def test_a_returning_repository_is_not_new(spark, data_dir):
     java = analysis.distinct_repo_totals(spark, data_dir).where(F.col("language") == "Java")
     assert_rows(java, [(FIRST, "Java", 2, 2, 2), (SECOND, "Java", 1, 0, 2)])

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file, and the folders above it, unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, path)

@@ -16,6 +16,8 @@ from forgepulse.sources.pages import PAGE_COLUMNS, distinct_pages, explode_items
 from forgepulse.workspace import materialize
 
 FEED = ["query_language"]
+# Enough for counting and comparing pages, and much quicker to parse than whole items.
+NAME_ONLY = "full_name string"
 
 
 def _item_count() -> Column:
@@ -25,7 +27,7 @@ def _item_count() -> Column:
 
 def _page_sizes(pages: DataFrame) -> DataFrame:
     """Each page once, with its ``item_count``."""
-    return materialize(distinct_pages(pages, _item_count()))
+    return materialize(distinct_pages(pages, _item_count(), item_fields=NAME_ONLY))
 
 
 def _with_source(sizes: DataFrame, by_poll: BlockedOrder) -> DataFrame:
@@ -79,7 +81,9 @@ def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> D
 def feed_health(pages: DataFrame) -> DataFrame:
     """Good, refused and unreadable pages per hour and feed, with what the good ones held."""
     size, is_readable = F.col("item_count"), F.col("is_readable")
-    checked = distinct_pages(pages, is_readable, "is_incomplete", _item_count())
+    checked = distinct_pages(
+        pages, is_readable, "is_incomplete", _item_count(), item_fields=NAME_ONLY
+    )
     return checked.groupBy(hour_start("observed_at").alias("hour_start"), *FEED).agg(
         F.count("*").alias("page_count"),
         F.count(size).alias("good_pages"),
@@ -122,7 +126,8 @@ def feed_turnover(pages: DataFrame) -> DataFrame:
     Two pages with no name in common may have missed repositories that came and went in between.
     """
     listed = F.array_distinct(F.array_compact(F.col("items.full_name"))).alias("names")
-    good = materialize(distinct_pages(pages, listed).where(F.col("names").isNotNull()))
+    named = distinct_pages(pages, listed, item_fields=NAME_ONLY)
+    good = materialize(named.where(F.col("names").isNotNull()))
     paired = running(
         good,
         balanced_order(pages, "poll_id"),

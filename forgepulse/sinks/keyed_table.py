@@ -106,6 +106,9 @@ class KeyedTable:
         self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
     ) -> bool:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
+        newest = self.newest_version()
+        if newest is not None and version <= newest:
+            return False
         with cached(rows.select(*self.columns)) as new_rows:
             stored = self.lookup(new_rows, before=version)
             return self.upsert(combine(stored.unionByName(new_rows)), version)

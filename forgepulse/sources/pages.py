@@ -5,23 +5,21 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.documents import parse_object, with_parsed
 
-PAGE_FIELDS = """
-    incomplete_results boolean,
-    items array<struct<
-        full_name string, language string, stargazers_count bigint,
-        pushed_at string, description string
-    >>
+# The fields of a listed repository that are read; all others are ignored.
+ITEM_FIELDS = """
+    full_name string, language string, stargazers_count bigint, pushed_at string, description string
 """
 PAGE_COLUMNS = ("poll_id", "query_language", "observed_at")
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, item_fields: str = ITEM_FIELDS) -> DataFrame:
     """Replace each body with ``is_readable, is_incomplete, items``.
 
     A page is good if it has ``items``, even none. A readable page without them was refused by
     the server. Pages that landed twice are still there twice.
     """
-    return with_parsed(pages, "page", parse_object("body", PAGE_FIELDS)).select(
+    page = parse_object("body", f"incomplete_results boolean, items array<struct<{item_fields}>>")
+    return with_parsed(pages, "page", page).select(
         *PAGE_COLUMNS,
         F.col("page").isNotNull().alias("is_readable"),
         F.col("page.incomplete_results").alias("is_incomplete"),
@@ -29,12 +27,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(pages: DataFrame, *columns: Column | str) -> DataFrame:
+def distinct_pages(
+    pages: DataFrame, *columns: Column | str, item_fields: str = ITEM_FIELDS
+) -> DataFrame:
     """Each page once, with only the given columns of its parsed form.
 
     Bodies are parsed where they are read, so only these columns are shuffled.
     """
-    parsed = parse_pages(pages).select(*PAGE_COLUMNS, *columns)
+    parsed = parse_pages(pages, item_fields).select(*PAGE_COLUMNS, *columns)
     return parsed.dropDuplicates(["poll_id", "query_language"])
 
 

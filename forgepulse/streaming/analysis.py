@@ -77,9 +77,11 @@ class LineAnalysis(StreamJob):
         self.heads.upsert(heads, version, replacing=previous)
         self._print_heads()
 
-    def result(self) -> DataFrame:
-        """All six results in full. Stars have no order, and so no position."""
+    def result(self, name: str | None = None) -> DataFrame:
+        """One result, or all six, in full. Stars have no order, and so no position."""
         entries = self._current(self.heads.read()).drop("batch_time")
+        if name is not None:
+            entries = entries.where(F.col("result_name") == name)
         placed = number_rows(entries, _display_order(), "position", ["result_name"])
         has_order = F.col("result_name") != STARS.name
         return placed.withColumn("position", F.when(has_order, F.col("position")))

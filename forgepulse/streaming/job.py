@@ -5,10 +5,13 @@ that are new or changed in each micro-batch. The job writes under the micro-batc
 micro-batch that is run again after a failure changes nothing.
 """
 
+import hashlib
+import json
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from forgepulse.workspace import cached, fresh_folder
 logger = logging.getLogger(__name__)
 
 Sink = Callable[[DataFrame, int], None]
+# Every other field of a job decides what its saved counts mean.
+CHANGEABLE_FIELDS = ("spark", "output_dir", "state_dir", "max_lateness")
 
 
 def batch_window(time: str, seconds: int = BATCH_SECONDS) -> Column:
@@ -93,7 +98,6 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         self.output_dir = self.output_dir or fresh_folder(self.spark, type(self).__name__)
         self.state_dir = self.state_dir or f"{self.output_dir}/state"
-        self._outputs: list[str] = []
         self.declare_outputs()
 
     @abstractmethod
@@ -114,8 +118,7 @@ class StreamJob(ABC):
 
     def output_path(self, name: str) -> str:
         """The folder of one output."""
-        self._outputs.append(f"{self.output_dir}/{name}")
-        return self._outputs[-1]
+        return f"{self.output_dir}/{name}"
 
     def output_table(
         self, name: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -125,12 +128,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job; see ``checkpointed_run``."""
-        is_resuming = filesystem.exists(self.spark, f"{self.state_dir}/metadata")
-        if not is_resuming and any(filesystem.exists(self.spark, path) for path in self._outputs):
-            raise ValueError(
-                f"{self.output_dir} holds the output of a run whose state is not in "
-                f"{self.state_dir}; pass that run's state folder or a new output folder"
-            )
+        self._claim_folders()
         changes = self.transform(stream)
         return checkpointed_run(changes, self.publish, self.state_dir, self.output_mode, interval)
 
@@ -138,3 +136,21 @@ class StreamJob(ABC):
         """Run the job until it ends and return its result."""
         self.start(stream, interval).awaitTermination()
         return self.result()
+
+    def _claim_folders(self) -> None:
+        """Give new folders a common mark, or check the mark of those being resumed.
+
+        Continuing with another output, state or setting would quietly publish wrong figures.
+        """
+        fixed = [getattr(self, f.name) for f in fields(self) if f.name not in CHANGEABLE_FIELDS]
+        digest = hashlib.sha256(json.dumps([type(self).__name__, *fixed]).encode()).hexdigest()[:16]
+        places = [f"{folder}/_run" for folder in (self.output_dir, self.state_dir)]
+        in_output, in_state = (filesystem.child_names(self.spark, place) for place in places)
+        if in_output != in_state:
+            raise ValueError(f"{self.state_dir} is not the state folder of {self.output_dir}")
+        if not in_state:
+            mark = f"{digest}-{uuid.uuid4().hex}"
+            for place in places:
+                filesystem.create_empty_file(self.spark, f"{place}/{mark}")
+        elif not in_state[0].startswith(digest):
+            raise ValueError(f"{self.state_dir} was begun by another job or with other settings")

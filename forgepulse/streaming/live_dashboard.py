@@ -59,10 +59,14 @@ class LiveDashboard(StreamJob):
         )
         pushed = F.col("pushed_at")
         is_fresh = (pushed >= F.col("window.start")) & (pushed < F.col("window.end"))
+        pushed_as = [
+            F.when(F.bool_or(is_fresh & (F.col("language") == language)), language)
+            for language in self.languages
+        ]
         row = F.struct("language", "stars", "description")
         firsts = items.groupBy("full_name", "window").agg(
             F.min_by(row, F.struct(*item_order())).alias("first"),
-            F.collect_set(F.when(is_fresh, F.col("language"))).alias("pushed_as"),
+            F.array_compact(F.array(*pushed_as)).alias("pushed_as"),
         )
         batch_time = F.col("window.end").alias("batch_time")
         return clean_records(firsts.select(batch_time, "full_name", "first.*", "pushed_as"))

@@ -33,7 +33,7 @@ def test_fields_are_split_at_every_comma_and_never_trimmed(spark):
     assert_rows(decode_lines(frame(spark, "value string", [row[:1] for row in DECODED])), DECODED)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(1 - 10**18, 10**18 - 1), st.none() | st.text()), min_size=20))
 def test_decoding_inverts_encoding(spark, values):
     schema = "language string, stars bigint, description string"

@@ -144,18 +144,24 @@ def test_a_stopped_job_resumes_without_reading_consumed_lines(spark, tmp_path):
     assert_rows(RunningTotals(spark, str(tmp_path / "output")).result(), [("Java", 5)])
 
 
-def test_old_output_is_not_continued_from_empty_state(spark, deliver, tmp_path):
-    deliver(streams.stream_running_totals, lines((0, "Java,1,")))
-    with pytest.raises(ValueError, match="state folder"):
-        folders = (str(tmp_path / name) for name in ("", "output", "other-state"))
-        streams.stream_running_totals(spark, *folders)
+def test_a_run_resumes_only_with_its_own_folders_and_settings(spark, deliver, tmp_path):
+    job = streams.stream_running_word_counts
+    deliver(job, lines((0, "Java,1,web")))
+    for folders in (("output", "other-state"), ("other-output", "state")):
+        with pytest.raises(ValueError, match="not the state folder"):
+            job(spark, str(tmp_path), *(str(tmp_path / name) for name in folders))
+    with pytest.raises(ValueError, match="other settings"):
+        deliver(job, [], languages=["Java", "Go"])
+    with pytest.raises(ValueError, match="another job"):
+        deliver(streams.stream_running_totals, [])
+    assert deliver(job, [], languages=["Python", "Java", "C#"]).count() == 1
 
 
 def _published(folder: Path) -> set[Path]:
     return set(folder.glob("output/results/*/result_name=*"))
 
 
-def test_only_changed_results_are_published_again(deliver, tmp_path):
+def test_only_changed_results_are_published_again(spark, deliver, tmp_path):
     job = streams.analyse_line_stream
     before = rows_of(deliver(job, lines((0, "Java,4,web"), (0, "Python,2,snake"))))
     published = _published(tmp_path)
@@ -165,6 +171,8 @@ def test_only_changed_results_are_published_again(deliver, tmp_path):
     deliver(job, lines((120, "Java,6,web"), first_id=20))
     names = {folder.name.split("=")[1] for folder in _published(tmp_path) - published}
     assert names == {"totals", "activity", "stars", "java_words"}
+    python_words = LineAnalysis(spark, str(tmp_path / "output")).result("python_words")
+    assert_rows(python_words, [("python_words", "snake", 1.0, 1)])
 
 
 def test_printed_heads_are_the_first_rows_of_the_full_results(spark, deliver, tmp_path, capsys):

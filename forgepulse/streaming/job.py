@@ -8,6 +8,7 @@ micro-batch that is run again after a failure changes nothing.
 import hashlib
 import json
 import logging
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -26,6 +27,8 @@ from forgepulse.workspace import cached, fresh_folder
 logger = logging.getLogger(__name__)
 
 Sink = Callable[[DataFrame, int], None]
+# Keeps a small micro-batch from being written as one tiny file per state partition.
+MIN_ROWS_PER_TASK = 20_000
 # Every other field of a job decides what its saved counts mean.
 CHANGEABLE_FIELDS = ("spark", "output_dir", "state_dir", "max_lateness")
 
@@ -49,8 +52,8 @@ def skip_empty_batches(sink: Sink) -> Sink:
 
     def guarded(changes: DataFrame, version: int) -> None:
         with cached(changes):
-            if changes.count():
-                sink(changes, version)
+            if rows := changes.count():
+                sink(changes.coalesce(math.ceil(rows / MIN_ROWS_PER_TASK)), version)
             else:
                 logger.info("micro-batch %d is empty; waiting for data", version)
 

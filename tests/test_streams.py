@@ -157,6 +157,11 @@ def test_a_run_resumes_only_with_its_own_folders_and_settings(spark, deliver, tm
     assert deliver(job, [], languages=["Python", "Java", "C#"]).count() == 1
 
 
+def test_a_small_micro_batch_is_written_as_one_file(deliver, tmp_path):
+    deliver(streams.stream_running_word_counts, awkward.tables()["wire_lines"])
+    assert len(list(tmp_path.glob("output/word_counts/*/part-*"))) == 1
+
+
 def _published(folder: Path) -> set[Path]:
     return set(folder.glob("output/results/*/result_name=*"))
 

@@ -85,6 +85,14 @@ class KeyedTable:
         replaced = self.lookup(rows, before=version).withColumn("sign", F.lit(-1))
         return replaced.unionByName(rows.select(*self.columns, F.lit(1).alias("sign")))
 
+    def newest_changes(self) -> DataFrame:
+        """The rows that the last version wrote, with ``sign`` 1, and those it displaced, with -1."""
+        newest = self._live_commits()[:1]
+        written = self._scan(newest)
+        displaced = self.lookup(written, before=newest[0].first if newest else None)
+        added = self._visible(written, newest).withColumn("sign", F.lit(1))
+        return added.unionByName(displaced.withColumn("sign", F.lit(-1)))
+
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> bool:
         """Insert or update ``rows``, and remove the keys of ``replacing`` that they lack.
 

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +39,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for wide or large rows: they are compressed and read by column.
+
+    The shuffle files that led to them are freed at once. The table stays in the shared folder.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, purpose)
+    with session_settings(spark, {FREE_SHUFFLE_FILES: "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are computed again."""
@@ -48,7 +77,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare flat rows for a join with a side that has hot keys.
+    """Prepare rows of plain values and arrays of numbers for a join with a side that has hot keys.
 
     They are measured, and broadcast if they are small. Otherwise the join is shuffled, and
     adaptive execution splits the hot keys, which it cannot do if this side ends in an aggregate.
@@ -56,5 +85,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     stored = materialize(rows)
     texts = [name for name, kind in stored.dtypes if kind == "string"]
     row_bytes = 16 * len(stored.columns) + F.octet_length(F.concat_ws("", *texts))
+    for name, kind in stored.dtypes:
+        if kind.startswith("array"):
+            row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
     size = stored.select(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored

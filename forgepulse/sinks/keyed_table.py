@@ -86,7 +86,7 @@ class KeyedTable:
         return replaced.unionByName(rows.select(*self.columns, F.lit(1).alias("sign")))
 
     def newest_changes(self) -> DataFrame:
-        """The rows that the last version wrote, with ``sign`` 1, and those it displaced, with -1."""
+        """The rows that the last version wrote with ``sign`` 1, and those it displaced with -1."""
         newest = self._live_commits()[:1]
         written = self._scan(newest)
         displaced = self.lookup(written, before=newest[0].first if newest else None)

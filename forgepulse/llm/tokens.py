@@ -1,8 +1,9 @@
-"""Token ids by a public tokenizer file, encoding each distinct word once per worker."""
+"""Token ids by a public ``tokenizers`` file."""
 
 import hashlib
 import json
 import os
+import re
 import zlib
 from dataclasses import dataclass
 from functools import lru_cache
@@ -10,16 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import tokenizers
 
-from forgepulse.llm.batches import utf8_bytes
+from forgepulse.llm.batches import offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 600_000
-CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 4096
-# The first bytes of all white space characters beyond ASCII, in UTF-8.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How byte-level BPE splits a text before it merges.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_END = re.compile(r"\S\s")
+LONG_RUN = 4096
 
 
 @dataclass(frozen=True)
@@ -42,68 +43,60 @@ class Tokenizer:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special ones added, and the texts' offsets."""
-        return _encoder(self.packed_definition).encode(texts)
+        ids = list(map(_encoder(self.packed_definition).encode, texts.to_pylist()))
+        return np.concatenate(ids, dtype="<u4"), offsets_of([len(own) for own in ids])
 
 
 class _Encoder:
-    """Byte-level BPE never merges across the space that starts a word.
+    """Runs plain byte-level BPE through ``tiktoken``, which gives the same ids much faster.
 
-    Texts are therefore cut there, and the ids of the words are looked up and put together again.
-    Tokenizers of other kinds get their texts uncut.
+    ``tokenizers`` itself takes the other kinds of tokenizer, texts that spell out a special token,
+    and texts with a very long run, on which ``tiktoken`` takes quadratic time.
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = utf8_bytes(self._look_up(distinct).take(words.indices))
-        return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _look_up(self, words: list[bytes]) -> pa.BinaryArray:
-        """The ids of each word as little-endian 32-bit numbers."""
-        if len(self._known) > CACHED_WORDS:
-            self._known = {word: self._known[word] for word in words if word in self._known}
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            new_words = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, "<u4").tobytes()
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self._known[words[place]] = found[place]
-        return pa.array(found, pa.binary())
-
-
-def _word_starts(definition: dict) -> np.ndarray:
-    """Per byte value: whether a text may be cut before a space that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    is_safe = np.zeros(256, bool)
+        self._general = tokenizers.Tokenizer.from_str(definition)
+        self._general.no_truncation()
+        self._general.no_padding()
+        settings = json.loads(self._general.to_str())
+        self._specials = [token["content"] for token in settings["added_tokens"]]
+        self._fast = _as_merge_ranks(settings)
+
+    def encode(self, text: str) -> np.ndarray:
+        stretches = range(0, len(text) - LONG_RUN, LONG_RUN)
+        if (
+            self._fast
+            and all(WORD_END.search(text, start, start + LONG_RUN) for start in stretches)
+            and not any(special in text for special in self._specials)
+        ):
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _as_merge_ranks(settings: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for ``tiktoken``, if it is byte-level BPE with ids in order of merging."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        (model["type"], splitter.get("type"), settings["normalizer"]) != ("BPE", "ByteLevel", None)
+        or splitter["add_prefix_space"]
+        or not splitter["use_regex"]
+        or any(model.get(extra) for extra in extras)
     ):
-        is_safe[ord("!") :] = True
-        is_safe[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return is_safe
+        return None
+    # In the vocabulary, visible bytes stand for themselves and the others follow from U+0100.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {
+        chr(point): byte for point, byte in (*zip(visible, visible), *enumerate(hidden, 256))
+    }
+    vocabulary, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not byte_of.keys() <= vocabulary.keys() or merged != sorted(set(merged), key=vocabulary.get):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in (*byte_of, *merged)}
+    return tiktoken.Encoding(
+        "", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @lru_cache(maxsize=1)

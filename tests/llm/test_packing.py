@@ -59,13 +59,15 @@ def count_gapless_sequences(pieces, capacity: int) -> int:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), min_size=1))
-def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, plain_ids, texts):
+@given(
+    st.lists(st.lists(st.sampled_from([*FRAGMENTS, "'", "<|endoftext|>"])).map("".join), min_size=1)
+)
+def test_fast_encoding_equals_the_tokenizer_itself(tokenizer, plain_ids, texts):
     ids, offsets = tokenizer.encode(pa.array(["skipped", *texts])[1:])
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
-def test_other_kinds_of_tokenizer_get_whole_texts():
+def test_other_kinds_of_tokenizer():
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "Two  Words, é"
     expected = tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert Tokenizer.from_file(path).encode(pa.array([text]))[0].tolist() == expected

@@ -1,5 +1,6 @@
 """One-step forecasts of each language's line count, from a linear model of its recent batches."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +14,9 @@ from forgepulse.operators.records import filter_languages
 from forgepulse.operators.series import along_batches, number_batches
 from forgepulse.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 LOOKBACKS = (3, 10, 60)
-MIN_EXAMPLES = 20
 
 
 def forecast_batch_counts(
@@ -24,7 +26,7 @@ def forecast_batch_counts(
 
     The model learns how far the next count moves from the previous one towards the medians of
     several stretches of the past; medians keep one burst from raising the forecasts after it.
-    With too little to learn from, the forecast is the previous count.
+    A fit needs two different changes of the count; without them the previous count is repeated.
     """
     counts = materialize(counts)
     batches = number_batches(counts)
@@ -32,8 +34,8 @@ def forecast_batch_counts(
     features = _with_features(filter_languages(counts, languages))
     examples = materialize(features.join(batches, "batch_time"))
     training, test = examples.where(~is_test), examples.where(is_test)
-    size, spread = training.select(F.count("*"), F.stddev("label")).first()
-    if size < MIN_EXAMPLES or not spread:
+    if not training.select(F.stddev("label")).first()[0]:
+        logger.warning("no regression is defined on these batches; repeating the previous count")
         predicted = test.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(regParam=0.01, fitIntercept=False, solver="normal")

@@ -1,5 +1,6 @@
 """A repository's language, guessed from its description with naive Bayes."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -13,6 +14,8 @@ from forgepulse.functions.text import has_letter, lowercase_words
 from forgepulse.operators.repositories import sighting
 from forgepulse.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # Hashing fixes the size of the model, however large the vocabulary grows.
 HASHED_WORDS = 2**18
 SMOOTHING = 0.3
@@ -51,6 +54,7 @@ def predict_missing_language(
     training = repos.where(F.col("split") == "train")
     known = sorted(row.language for row in training.select("language").distinct().collect())
     if len(known) < 2:
+        logger.warning("fewer than two languages to learn from; guessing the same for all")
         return repos.drop("words").withColumn("predicted_language", F.lit((known or languages)[0]))
 
     hashing = HashingTF(

@@ -1,5 +1,6 @@
 """Which repositories will be active again on the coming day, by logistic regression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,8 @@ from forgepulse.functions.aggregates import bit_set
 from forgepulse.functions.clock import DAY, HOUR, utc_date
 from forgepulse.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def predict_repo_return(observations: DataFrame, training_days: int = 3) -> DataFrame:
     """Score each repository known before the newest day, and say whether it ``came_back`` then.
@@ -27,6 +30,7 @@ def predict_repo_return(observations: DataFrame, training_days: int = 3) -> Data
 
     return_rate = training.select(F.avg("label")).first()[0]
     if return_rate in (None, 0, 1):
+        logger.warning("the past days show only one outcome; scoring by active days")
         scored = target.withColumn("score", F.col("active_days") / (F.col("active_days") + 1))
     else:
         model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)

@@ -1,5 +1,7 @@
 """Segments of repositories by popularity and activity, found with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from forgepulse.functions.clock import MINUTE, floor_time
 from forgepulse.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 MEASURES = ("max_stars", "active_minutes", "push_count")
 
 
@@ -31,6 +35,7 @@ def repo_activity_clusters(observations: DataFrame, k: int = 5, seed: int = 1) -
     points = materialize(repos.groupBy(*MEASURES).count().withColumn("features", _point()))
     k = min(k, points.count())
     if k < 2:
+        logger.warning("fewer than two different repositories; all are in one cluster")
         return repos.withColumn("cluster_id", F.lit(0).cast("bigint"))
     model = _fit_without_empty_cluster(points, k, seed)
     centres = [centre.tolist() for centre in model.clusterCenters()]
@@ -51,4 +56,5 @@ def _fit_without_empty_cluster(points: DataFrame, k: int, seed: int) -> KMeansMo
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
         kmeans.setParams(initMode="random", seed=seed + restart)
+    logger.warning("k-means keeps losing a cluster; taking %d of the points as centres", k)
     return kmeans.setMaxIter(0).fit(points)

@@ -1,23 +1,19 @@
 """Topics of repository descriptions, found with latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import LIST_LENGTH
+from forgepulse.functions.aggregates import ordered_list
 from forgepulse.functions.text import lowercase_words
-from forgepulse.sources.tables import empty_table
+from forgepulse.operators.ranking import first_per_key
 from forgepulse.workspace import materialize
 
-TOPIC_SCHEMA = """
-    topic_id bigint, main_words string, language string, repo_count bigint, topic_share double
-"""
-# The model is a matrix of topics by words, so its vocabulary is that of the commonest words.
-VOCABULARY_SIZE = 50_000
-MIN_TEXTS = 3
-TEXTS_PER_ITERATION = 6000
+# The model is a matrix of topics by features. Every word, however rare, is hashed to one of them.
+HASHED_WORDS = 2**16
 
 
 def description_topics(
@@ -27,9 +23,10 @@ def description_topics(
 
     ``repos`` has one row per repository. ``topic_share`` is the topic's mean weight in the
     language's descriptions and adds up to 1 per language; ``repo_count`` counts the repositories
-    in which it is the strongest. Descriptions without a word of the model are left out.
+    in which it is the strongest. Repositories with nothing but stop words have a row of their
+    own, without a topic.
 
-    The model learns from each different set of words once, so that a template copied into
+    Every iteration draws from all different sets of words, so that a template copied into
     thousands of repositories does not become a topic of its own.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
@@ -37,44 +34,55 @@ def description_topics(
     # Inference costs far more per byte than adaptive execution assumes when it merges partitions.
     partitions = int(repos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = materialize(repos.groupBy("language", words).count().repartition(partitions, "words"))
-    corpus = materialize(texts.select("words").repartition(partitions, "words").distinct())
+    worded = texts.where(F.size("words") > 0)
+    corpus = materialize(worded.select("words").repartition(partitions, "words").distinct())
 
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=MIN_TEXTS, vocabSize=VOCABULARY_SIZE
-    ).fit(corpus)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return empty_table(repos.sparkSession, TOPIC_SCHEMA)
-    # Small corpora are gone through several times, large ones about once.
-    rate = min(1.0, max(1 / iterations, TEXTS_PER_ITERATION / corpus.count()))
-    lda = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectorizer.transform(corpus))
-    main_words = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(LIST_LENGTH).collect())
-    ]
-    mixtures = model.transform(vectorizer.transform(texts)).select(
-        "language", "count", vector_to_array("topicDistribution").alias("weights")
-    )
-    return _topic_shares(materialize(mixtures)).select(
-        F.col("topic").cast("bigint").alias("topic_id"),
-        F.get(F.lit(main_words), "topic").alias("main_words"),
+    sums = texts.where(F.size("words") == 0).select(
+        F.lit(None).cast("bigint").alias("topic_id"),
+        F.lit(None).cast("string").alias("main_words"),
         "language",
-        "repo_count",
-        "topic_share",
+        F.col("count").alias("repo_count"),
+        F.col("count").cast("double").alias("weight"),
+    )
+    if not corpus.isEmpty():
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+        lda = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+        model = lda.fit(hashing.transform(corpus))
+        mixtures = model.transform(hashing.transform(worded)).select(
+            "language", "count", vector_to_array("topicDistribution").alias("weights")
+        )
+        named = _topic_sums(materialize(mixtures)).join(
+            _main_words(model, hashing, corpus), "topic_id", "left"
+        )
+        sums = sums.unionByName(named)
+    share = F.col("weight") / F.sum("repo_count").over(Window.partitionBy("language"))
+    return sums.withColumn("topic_share", share).drop("weight")
+
+
+def _main_words(model: LDAModel, hashing: HashingTF, corpus: DataFrame) -> DataFrame:
+    """Each topic's heaviest features, each named by the commonest word that is hashed to it."""
+    counts = corpus.select(F.explode("words").alias("word")).groupBy("word").count()
+    vectors = hashing.transform(counts.withColumn("words", F.array("word")))
+    hashed = vectors.select(
+        "word", "count", F.unwrap_udt("features")["indices"][0].alias("feature")
+    )
+    names = first_per_key(hashed, ["feature"], [F.desc("count"), "word"])
+    heaviest = model.describeTopics(LIST_LENGTH).select(
+        F.col("topic").alias("topic_id"), F.posexplode("termIndices").alias("place", "feature")
     )
+    listed = F.array_join(ordered_list(F.col("word"), ["place"]), " ").alias("main_words")
+    return heaviest.join(names, "feature").groupBy("topic_id").agg(listed)
 
 
-def _topic_shares(mixtures: DataFrame) -> DataFrame:
+def _topic_sums(mixtures: DataFrame) -> DataFrame:
     """Add up the topic ``weights`` of texts that each stand for ``count`` repositories."""
-    strongest = F.array_position("weights", F.array_max("weights")) - 1
-    repos = F.col("count")
+    strongest = (F.array_position("weights", F.array_max("weights")) - 1).alias("strongest")
+    repos, is_strongest = F.col("count"), F.col("topic_id") == F.col("strongest")
     return (
-        mixtures.where(F.array_max("weights") > 0)
-        .select("*", strongest.alias("strongest"), F.posexplode("weights").alias("topic", "weight"))
-        .groupBy("topic", "language")
+        mixtures.select("*", strongest, F.posexplode("weights").alias("topic_id", "weight"))
+        .groupBy("topic_id", "language")
         .agg(
-            F.sum(repos * (F.col("topic") == F.col("strongest")).cast("int")).alias("repo_count"),
-            (F.sum(repos * F.col("weight")) / F.sum(repos)).alias("topic_share"),
+            F.sum(repos * is_strongest.cast("int")).alias("repo_count"),
+            F.sum(repos * F.col("weight")).alias("weight"),
         )
     )

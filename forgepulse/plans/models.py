@@ -32,9 +32,12 @@ def forecast_batch_counts(
     return forecasts.forecast_batch_counts(counts, languages)
 
 
-def predict_repo_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate how likely each known repository is to be active again on the newest day."""
-    return returns.predict_repo_return(read_table(spark, data_dir, "observations"))
+def predict_repo_return(spark: SparkSession, data_dir: str, training_days: int = 3) -> DataFrame:
+    """Rate how likely each known repository is to be active again on the newest day.
+
+    The classifier learns from the outcomes of the ``training_days`` days before it.
+    """
+    return returns.predict_repo_return(read_table(spark, data_dir, "observations"), training_days)
 
 
 def description_topics(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:

@@ -1,5 +1,7 @@
 """Models beat simple guesses on held-out data, use no forbidden rows, and cope with too little."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from forgepulse.functions.clock import DAY
 from forgepulse.learning import forecasts, language_guess, returns, segments, topics
 from forgepulse.plans import analysis, models, models_sql
 from forgepulse.sources.tables import read_table
-from tests.building import frame, observation
+from tests.building import at, frame, observation
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
@@ -111,12 +113,30 @@ def test_topics_separate_two_vocabularies(spark):
     ]
     repos = frame(spark, "language string, description string", [*rows, ("Go", None)])
     result = topics.description_topics(repos, k=2).toPandas()
-    assert result.groupby("language").topic_share.sum().tolist() == pytest.approx([1, 1])
-    assert result.groupby("language").repo_count.sum().tolist() == [255, 255]
+    assert result.groupby("language").topic_share.sum().tolist() == pytest.approx([1, 1, 1])
+    assert result.groupby("language").repo_count.sum().tolist() == [256, 1, 256]
+    assert result[result.topic_id.isna()].repo_count.tolist() == [1, 1, 1]
     for language, words in themes.items():
         main = result[result.language == language].nlargest(1, "topic_share").iloc[0]
         assert main.topic_share > 0.8 and set(main.main_words.split()[:8]) == set(words)
 
 
+def test_topics_account_for_every_repository_however_rare_its_words(spark):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrst", repeat=4)]
+    rows = [("Go", " ".join(words[start : start + 64])) for start in range(0, len(words), 64)]
+    repos = frame(spark, "language string, description string", rows)
+    result = topics.description_topics(repos, k=2, iterations=2).toPandas()
+    assert len(words) > 50_000 and result.repo_count.sum() == len(rows)
+    assert result.topic_id.notna().all()
+
+
+def test_a_few_batches_are_enough_to_fit_a_forecast(spark):
+    rows = [(at(60 * n), "Java", count) for n, count in enumerate([9, 1] * 5)]
+    counts = frame(spark, "batch_time timestamp, language string, repo_count bigint", rows)
+    newest = forecasts.forecast_batch_counts(counts).toPandas()
+    errors = newest[["forecast", "previous_count"]].sub(newest.repo_count, axis=0).pow(2).mean()
+    assert errors.forecast < errors.previous_count
+
+
 def test_no_descriptions_give_no_topics(spark, empty_dir):
     assert_rows(models.description_topics(spark, empty_dir), [])

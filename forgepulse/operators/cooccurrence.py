@@ -1,7 +1,7 @@
 """Groups of words that mostly appear together, such as technology stacks and stock phrases.
 
 Two words are linked if enough of the repositories that use either use both. That is an exact
-similarity join, and four reductions keep it from pairing all the words of every description:
+similarity join, and five reductions keep it from pairing all the words of every description:
 
 * Descriptions with the same words count as one text with a weight, so templates cost nothing.
 * Words that occur in exactly the same texts are twins. They have the same links, so the first
@@ -9,18 +9,29 @@ similarity join, and four reductions keep it from pairing all the words of every
 * Linked words are about equally frequent, so a word meets only those in neighbouring bands of
   frequency.
 * A word's longest texts hold too few of its repositories to make a link by themselves. It is not
-  paired up in those; they are looked up afterwards, for the pairs that can still succeed.
+  paired up in those; they are looked up afterwards, for the pairs that can still succeed. Texts
+  of one length are dealt into tiers, so that this prefix filter also cuts between them.
+* Each word has a bitmap of its texts. Two words differ in at least as many texts as their bitmaps
+  do in bits, which rules out most pairs of rare words before they become rows.
+
+The pairs of a long text are spread over several tasks.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.functions.aggregates import bit_set
 from forgepulse.functions.text import lowercase_words
 from forgepulse.operators.graphs import connected_components
 from forgepulse.workspace import broadcast_if_small, materialize
 
+TIERS_PER_LENGTH = 64
+BITMAPS = ("bitmap_0", "bitmap_1")
+PARTNERS_PER_BLOCK = 128
+
 
 def word_groups(repos: DataFrame, min_repos: int = 3, min_share: float = 0.25) -> DataFrame:
     """Every linked word with its group's first word and size, from one row per repository."""
@@ -39,74 +50,87 @@ def word_groups(repos: DataFrame, min_repos: int = 3, min_share: float = 0.25) -
 
 
 def _word_uses(repos: DataFrame) -> DataFrame:
-    """``text_id, weight, length, word`` for each word of each different set of words."""
+    """``text_id, weight, length, tier, word`` for each word of each different set of words."""
     word_set = F.sort_array(F.array_distinct(lowercase_words("description"))).alias("words")
     texts = repos.groupBy(word_set).agg(F.count("*").alias("weight"))
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
     length = F.size("words").alias("length")
-    return texts.select("text_id", "weight", length, F.explode("words").alias("word"))
+    tier = (length * TIERS_PER_LENGTH + F.pmod(F.hash("words"), TIERS_PER_LENGTH)).alias("tier")
+    texts = texts.select("text_id", "weight", length, tier, "words")
+    return texts.select("text_id", "weight", "length", "tier", F.explode("words").alias("word"))
 
 
 def _word_profiles(uses: DataFrame, min_repos: int, min_share: float) -> DataFrame:
     """Words that could have a link, with their ``repo_count``, ``reach`` and ``first_twin``.
 
-    Every link of a word occurs in a text no longer than its reach, as only ``beyond_reach``
-    repositories, fewer than any link needs, use the word in longer ones. Twins are recognised by
+    Every link of a word occurs in a tier up to its reach, as only ``beyond_reach``
+    repositories, fewer than any link needs, use the word in higher ones. Twins are recognised by
     a 128-bit fingerprint of their texts; they share a text, which bounds their number.
     """
     word = Window.partitionBy("word")
     hashes = {name: F.xxhash64(F.lit(name), "text_id") for name in ("high_bits", "low_bits")}
-    lengths = uses.groupBy("word", "length").agg(
-        F.sum("weight").alias("repos"), *(F.bit_xor(h).alias(name) for name, h in hashes.items())
+    bit = F.pmod(F.xxhash64("text_id"), 64 * len(BITMAPS))
+    bits = {name: F.when(F.floor(bit / 64) == n, bit % 64) for n, name in enumerate(BITMAPS)}
+    tiers = uses.groupBy("word", "tier").agg(
+        F.sum("weight").alias("repos"),
+        *(F.bit_xor(value).alias(name) for name, value in hashes.items()),
+        *(F.coalesce(bit_set(value), F.lit(0)).alias(name) for name, value in bits.items()),
     )
-    lengths = lengths.withColumns(
+    tiers = tiers.withColumns(
         {
             "repo_count": F.sum("repos").over(word),
             "fingerprint": F.struct(*(F.bit_xor(name).over(word) for name in hashes)),
-            "longer": F.sum("repos").over(word.orderBy(F.desc("length"))) - F.col("repos"),
+            "longer": F.sum("repos").over(word.orderBy(F.desc("tier"))) - F.col("repos"),
+            **{name: F.bit_or(name).over(word) for name in BITMAPS},
         }
     )
     needed = F.greatest(F.lit(min_repos), F.col("repo_count") * min_share)
     return (
-        lengths.where((F.col("repo_count") >= min_repos) & (F.col("longer") < needed))
-        .groupBy("word", "repo_count", "fingerprint")
-        .agg(F.min("length").alias("reach"), F.max("longer").alias("beyond_reach"))
+        tiers.where((F.col("repo_count") >= min_repos) & (F.col("longer") < needed))
+        .groupBy("word", "repo_count", "fingerprint", *BITMAPS)
+        .agg(F.min("tier").alias("reach"), F.max("longer").alias("beyond_reach"))
         .withColumn("first_twin", F.min("word").over(Window.partitionBy("fingerprint")))
         .drop("fingerprint")
     )
 
 
-def _candidates(uses: DataFrame, min_share: float) -> DataFrame:
-    """Pairs of profiles ``a, b`` with the repositories ``shared`` within the reach of both.
+def _is_link(shared: Column, min_repos: int, min_share: float) -> Column:
+    """Whether the profiles ``a`` and ``b`` are linked if they share so many repositories."""
+    either = F.col("a.repo_count") + F.col("b.repo_count") - shared
+    return (shared >= min_repos) & (shared >= either * min_share)
+
+
+def _pair_rows(uses: DataFrame, min_repos: int, min_share: float) -> DataFrame:
+    """Profiles ``a, b`` that could be linked, once for each text within the reach of both.
 
     ``a`` is the word with the shorter reach.
     """
-    profile = F.struct("reach", "word", "repo_count", "beyond_reach")
+    profile = F.struct("reach", "word", "repo_count", "beyond_reach", *BITMAPS)
     band_bits = max(1, math.ceil(math.log2(1 / min_share)))
     band = F.floor(F.length(F.bin("repo_count")) / band_bits)
-    near = uses.where(F.col("length") <= F.col("reach"))
-    bands = F.explode(F.sequence(band - 1, band + 1))
-    probes = near.select("text_id", "weight", profile.alias("a"), bands.alias("band"))
-    partners = near.select("text_id", profile.alias("b"), band.alias("band"))
+    blocks = F.ceil(F.col("length") / PARTNERS_PER_BLOCK)
+    near = uses.where(F.col("tier") <= F.col("reach"))
+    probes = near.withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
+    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partners = near.withColumns({"band": band, "block": F.pmod(F.xxhash64("word"), blocks)})
+    # Few bytes can mean many pairs, so adaptive execution must not merge these partitions.
+    tasks = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["text_id", "band", "block"]
+    probes = probes.select(*keys, "weight", profile.alias("a")).repartition(tasks, *keys)
     counts = F.col("a.repo_count"), F.col("b.repo_count")
-    return (
-        probes.join(partners, ["text_id", "band"])
-        .where((F.col("a") < F.col("b")) & (F.least(*counts) >= F.greatest(*counts) * min_share))
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("shared"))
-    )
+    apart = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in BITMAPS)
+    at_most = F.least(*counts, (sum(counts) - apart) / 2)
+    paired = probes.join(partners.select(*keys, profile.alias("b")), keys)
+    return paired.where((F.col("a") < F.col("b")) & _is_link(at_most, min_repos, min_share))
 
 
 def _links(uses: DataFrame, min_repos: int, min_share: float) -> DataFrame:
     """The linked pairs of words, from uses that carry their word's profile."""
-
-    def is_link(shared: Column) -> Column:
-        either = F.col("a.repo_count") + F.col("b.repo_count") - shared
-        return (shared >= min_repos) & (shared >= either * min_share)
-
+    is_link = partial(_is_link, min_repos=min_repos, min_share=min_share)
+    candidates = _pair_rows(uses, min_repos, min_share).groupBy("a", "b")
     at_most = F.col("shared") + F.col("a.beyond_reach")
-    pairs = materialize(_candidates(uses, min_share).where(is_link(at_most)))
-    far = uses.where(F.col("length") > F.col("reach")).select("word", "text_id", "weight")
+    pairs = materialize(candidates.agg(F.sum("weight").alias("shared")).where(is_link(at_most)))
+    far = uses.where(F.col("tier") > F.col("reach")).select("word", "text_id", "weight")
     shared_far = (
         pairs.withColumn("word", F.col("a.word"))
         .join(far, "word")

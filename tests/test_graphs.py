@@ -6,7 +6,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from forgepulse.operators import cooccurrence
 from forgepulse.operators.cooccurrence import word_groups
 from forgepulse.operators.graphs import connected_components, page_rank
 from tests.building import frame
@@ -76,3 +78,21 @@ def test_variants_of_a_huge_template_form_one_group_without_pairing_its_words(sp
     texts = [(" ".join([*template, own_word]),) for own_word in ("x", "y", "z", "z")]
     result = word_groups(frame(spark, "description string", texts))
     assert_rows(result, [(word, "aaaaa", len(template), 4) for word in template])
+
+
+def test_long_texts_make_few_pairs_spread_over_tasks(spark, monkeypatch):
+    """The words that are linked by chance alone account for about a fifth of all pairs here."""
+    random, pair_rows, made = Random(0), cooccurrence._pair_rows, []
+    vocabulary = ["".join(letters) for letters in product("abcdefgh", repeat=4)]
+    texts = [(" ".join(random.sample(vocabulary, 800)),) for _ in range(30)]
+
+    def recorded(*arguments):
+        made.append(pair_rows(*arguments))
+        return made[0]
+
+    monkeypatch.setattr(cooccurrence, "_pair_rows", recorded)
+    word_groups(frame(spark, "description string", texts))
+    loads = made[0].groupBy("text_id", F.spark_partition_id()).count().collect()
+    pairs_per_text = 800 * 799 // 2
+    assert sum(row["count"] for row in loads) < 30 * pairs_per_text / 5
+    assert max(row["count"] for row in loads) < pairs_per_text / 10

@@ -2,12 +2,16 @@
 
 An upsert writes only its own rows, to a new folder; a reader takes the newest row of each key.
 A folder counts once Spark has marked it complete and is never changed afterwards, so readers
-see no half-written version and a retry cannot damage what is there.
+see no half-written version and a retry cannot damage what is there. Folders are also named in
+the pages of ``_index``, so that finding the few live ones never means listing them all.
 """
 
+import math
+import operator
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +21,12 @@ from pyspark.sql.types import StructType
 from forgepulse import filesystem
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.sources.tables import empty_table
-from forgepulse.workspace import cached
+from forgepulse.workspace import BROADCAST_BYTES, cached, row_bytes
 
 COMMIT_NAME = re.compile(r"commit=(-?\d+)_(-?\d+)_[0-9a-f]+")
 MAX_LIVE_COMMITS = 16
+VERSIONS_PER_PAGE = 256
+MAX_STRETCHES = 64
 
 
 class Commit(NamedTuple):
@@ -66,18 +72,24 @@ class KeyedTable:
         commits = self._live_commits(before)
         return self._visible(self._scan(commits), commits)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, before: int | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` in the key columns that it has.
 
-        Files are sorted by key, so the range of the leading key lets Parquet skip the rest.
+        Files are sorted by key, so Parquet skips what lies outside the stretches of the leading
+        key that are wanted, or fails ``where``, a condition on keys. While the wanted keys are
+        small enough to broadcast, no other stored row is shuffled.
         """
         commits = self._live_commits(before)
-        rows = self._scan(commits)
+        rows = self._scan(commits) if where is None else self._scan(commits).where(where)
         if commits:
             keys = [key for key in self.keys if key in wanted.columns]
+            is_near, size = _survey(wanted.select(*keys))
+            wanted = wanted.select(*keys).distinct().alias("wanted")
+            wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted
             same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys]
-            stored = rows.where(_within_range_of(wanted, keys[0])).alias("stored")
-            rows = stored.join(wanted.select(*keys).distinct().alias("wanted"), same, "left_semi")
+            rows = rows.where(is_near).alias("stored").join(wanted, same, "left_semi")
         return self._visible(rows, commits)
 
     def signed_changes(self, rows: DataFrame, version: int) -> DataFrame:
@@ -85,13 +97,16 @@ class KeyedTable:
         replaced = self.lookup(rows, before=version).withColumn("sign", F.lit(-1))
         return replaced.unionByName(rows.select(*self.columns, F.lit(1).alias("sign")))
 
-    def newest_changes(self) -> DataFrame:
-        """The rows that the last version wrote with ``sign`` 1, and those it displaced with -1."""
+    def newest_rows(self) -> DataFrame:
+        """The rows that the last version wrote."""
         newest = self._live_commits()[:1]
-        written = self._scan(newest)
-        displaced = self.lookup(written, before=newest[0].first if newest else None)
-        added = self._visible(written, newest).withColumn("sign", F.lit(1))
-        return added.unionByName(displaced.withColumn("sign", F.lit(-1)))
+        return self._visible(self._scan(newest), newest)
+
+    def newest_changes(self) -> DataFrame:
+        """The rows that the last upsert wrote with ``sign`` 1, and those it displaced with -1."""
+        touched = self._scan(self._live_commits()[:1])
+        displaced = self.lookup(touched, before=self.newest_version()).withColumn("sign", F.lit(-1))
+        return self.newest_rows().withColumn("sign", F.lit(1)).unionByName(displaced)
 
     def upsert(self, rows: DataFrame, version: int, replacing: DataFrame | None = None) -> bool:
         """Insert or update ``rows``, and remove the keys of ``replacing`` that they lack.
@@ -110,6 +125,15 @@ class KeyedTable:
         self._write(changes.withColumn("_version", F.lit(version)), version, version)
         return True
 
+    def rewrite(self, rows: DataFrame, version: int) -> bool:
+        """Make ``rows`` the whole table, which supersedes all earlier folders; see ``upsert``."""
+        commits = self._live_commits()
+        if commits and version <= commits[0].last:
+            return False
+        whole = rows.withColumns({"_version": F.lit(version), "_removed": F.lit(False)})
+        self._write(whole, commits[-1].first if commits else version, version)
+        return True
+
     def merge(
         self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
     ) -> bool:
@@ -129,21 +153,31 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to clear away."""
         live = self._live_commits()
-        older = [commit for commit in self._commits() if live and commit.last < live[0].last]
+        older = [
+            commit for commit in self._commits(self.path) if live and commit.last < live[0].last
+        ]
         return [commit.folder for commit in older if commit not in live]
 
-    def _commits(self) -> list[Commit]:
-        names = map(COMMIT_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return [Commit(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m]
+    def _commits(self, listing: str) -> list[Commit]:
+        """The commits that a folder names, newest and widest first."""
+        names = map(COMMIT_NAME.fullmatch, filesystem.child_names(self.spark, listing))
+        commits = (Commit(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in names if m)
+        return sorted(commits, key=lambda commit: (-commit.last, commit.first, commit.folder))
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
         """Complete commits that cover every version once, newest first."""
-        live = []
-        for commit in sorted(self._commits(), key=lambda c: (-c.last, c.first, c.folder)):
-            is_needed = before is None or commit.last < before
-            if is_needed and filesystem.exists(self.spark, f"{commit.folder}/_SUCCESS"):
-                live.append(commit)
-                before = commit.first
+        index, live = f"{self.path}/_index", []
+        pages = sorted(map(int, filesystem.child_names(self.spark, index)), reverse=True)
+        # A table that has no index yet is its own only page.
+        listings = {page * VERSIONS_PER_PAGE: f"{index}/{page}" for page in pages}
+        before = math.inf if before is None else before
+        for oldest, listing in (listings or {-math.inf: self.path}).items():
+            for commit in self._commits(listing) if oldest < before else ():
+                if commit.last < before and filesystem.exists(
+                    self.spark, f"{commit.folder}/_SUCCESS"
+                ):
+                    live.append(commit)
+                    before = commit.first
         return live
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -174,15 +208,34 @@ class KeyedTable:
         writer = typed.sortWithinPartitions(*self.keys).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/commit={first}_{last}_{uuid.uuid4().hex[:12]}"
+        is_indexed = filesystem.exists(self.spark, f"{self.path}/_index")
+        for commit in [*([] if is_indexed else self._live_commits()), Commit(first, last, folder)]:
+            page, name = commit.last // VERSIONS_PER_PAGE, commit.folder.rpartition("/")[2]
+            filesystem.create_empty_file(self.spark, f"{self.path}/_index/{page}/{name}")
         writer.partitionBy(*self.partition_by).parquet(folder)
 
 
-def _within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter to the range of a column in ``rows``, with literal bounds for the file scan."""
+def _survey(keys: DataFrame) -> tuple[Column, int]:
+    """A filter with literal bounds around the values of the first column, and the rows' size.
+
+    Values that lie far apart get stretches of their own, so that one late row does not make a
+    scan cover everything since.
+    """
+    name, kind = keys.dtypes[0]
     # Python's local times cannot name every instant, so times travel as numbers.
-    is_time = dict(rows.dtypes)[column] == "timestamp"
-    value = F.unix_micros(column) if is_time else F.col(column)
-    bounds = map(F.lit, rows.select(F.min(value), F.max(value)).first())
-    if is_time:
-        bounds = (F.timestamp_micros(bound.cast("bigint")) for bound in bounds)
-    return F.col(column).between(*bounds)
+    value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+    near_bits = {"timestamp": 30, "bigint": 16}
+    stretch = F.shiftright(value, near_bits[kind]) if kind in near_bits else value
+    rows = keys.select(
+        stretch.alias("stretch"), value.alias("value"), row_bytes(keys).alias("size")
+    )
+    figures = F.min("value"), F.max("value"), F.sum("size")
+    found = rows.groupBy("stretch").agg(*figures).drop("stretch").take(MAX_STRETCHES + 1)
+    if len(found) > MAX_STRETCHES:
+        found = rows.select(*figures).collect()
+
+    def bound(end: object) -> Column:
+        return F.timestamp_micros(F.lit(end).cast("bigint")) if kind == "timestamp" else F.lit(end)
+
+    ranges = (F.col(name).between(bound(least), bound(greatest)) for least, greatest, _ in found)
+    return reduce(operator.or_, ranges, F.lit(False)), sum(size for *_, size in found)

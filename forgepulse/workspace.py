@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
@@ -76,17 +76,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row of plain values and arrays of numbers takes."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    arrays = [name for name, kind in rows.dtypes if kind.startswith("array")]
+    elements = sum(F.coalesce(F.array_size(name), F.lit(0)) for name in arrays)
+    return 16 * len(rows.columns) + F.octet_length(F.concat_ws("", *texts)) + 8 * elements
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Prepare rows of plain values and arrays of numbers for a join with a side that has hot keys.
+    """Prepare rows for a join with a side that has hot keys.
 
     They are measured, and broadcast if they are small. Otherwise the join is shuffled, and
     adaptive execution splits the hot keys, which it cannot do if this side ends in an aggregate.
     """
     stored = materialize(rows)
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = 16 * len(stored.columns) + F.octet_length(F.concat_ws("", *texts))
-    for name, kind in stored.dtypes:
-        if kind.startswith("array"):
-            row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
-    size = stored.select(F.sum(row_bytes)).first()[0] or 0
+    size = stored.select(F.sum(row_bytes(stored))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored

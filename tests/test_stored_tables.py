@@ -71,7 +71,7 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders_read(table, rows, monk
     assert len(folders) <= 4
     assert any(name.startswith("commit=0_0_") for name in folders), "the large one was rewritten"
     superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert superseded == {path.name for path in Path(table.path).iterdir()} - folders
+    assert superseded == {path.name for path in Path(table.path).glob("commit=*")} - folders
 
 
 def test_snapshots_are_addressed_by_exact_name_and_batch(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Default settings of the collector, the analyses and the dashboard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Languages with a word list and a place on the dashboard, in display order.
@@ -30,18 +31,34 @@ class ResultFormat:
     time_key: str | None = None
 
 
-# The six results that the analysis job posts, in the order the dashboard waits for them.
+# The results by language that the analysis job posts, in the order the dashboard waits for them.
 TOTALS = ResultFormat("totals", "language")
 ACTIVITY = ResultFormat("activity", "language", time_key="C_time")
 STARS = ResultFormat("stars", "language", "star_average", "double")
-WORD_RESULTS = {
-    "Python": ResultFormat("python_words", "Pythonwords"),
-    "C#": ResultFormat("csharp_words", "CSharpwords"),
-    "Java": ResultFormat("java_words", "Javawords"),
-}
-RESULTS = (TOTALS, ACTIVITY, STARS, *WORD_RESULTS.values())
+# It then waits for the word lists of these languages, and last for those of any others.
+AWAITED_FIRST = ("Python", "C#", "Java")
 
 
 def display_label(language: str) -> str:
     """The name under which readers see a language."""
     return DISPLAY_LABELS.get(language, language)
+
+
+def word_results(languages: Sequence[str]) -> dict[str, ResultFormat]:
+    """The word list of each language, such as ``csharp_words`` with the key ``CSharpwords``."""
+    ordered = [language for language in (*AWAITED_FIRST, *languages) if language in languages]
+    labels = {language: display_label(language) for language in ordered}
+    if len({label.lower() for label in labels.values()}) < len(labels):
+        raise ValueError(f"the word lists of {list(labels)} would not all have different names")
+    return {
+        language: ResultFormat(f"{label.lower()}_words", f"{label}words")
+        for language, label in labels.items()
+    }
+
+
+def all_results(languages: Sequence[str]) -> tuple[ResultFormat, ...]:
+    """Everything that is posted for these languages."""
+    return (TOTALS, ACTIVITY, STARS, *word_results(languages).values())
+
+
+RESULTS = all_results(TRACKED_LANGUAGES)

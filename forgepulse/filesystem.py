@@ -26,6 +26,13 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on its file system, creating the folders above that."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, path)

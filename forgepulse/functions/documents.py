@@ -11,13 +11,15 @@ def parse_object(text: Column | str, fields: str) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and answers broken text
     with a struct of nulls. Parsing ``[text, marker]`` settles both in the same pass: the marker
-    is reached, in second place, only after one complete value.
+    is reached, in second place, only after one complete value. The marker holds the text's own
+    digest, so no text can bring one along.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    values = F.from_json(framed, f"array<struct<{fields}, _end_of_text boolean>>", STRICT_JSON)
+    digest = F.md5(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":"'), digest, F.lit('"}]'))
+    values = F.from_json(framed, f"array<struct<{fields}, _end_of_text string>>", STRICT_JSON)
 
     def unframe(parsed: Column) -> Column:
-        complete = (F.size(parsed) == 2) & F.get(parsed, 1).getField("_end_of_text")
+        complete = (F.size(parsed) == 2) & (F.get(parsed, 1).getField("_end_of_text") == digest)
         return F.when(complete, F.get(parsed, 0).dropFields("_end_of_text"))
 
     return F.transform(F.array(values), unframe)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The line feed carries only ASCII letters and spaces, and one space for a missing description.
-# Java's Alpha class is exactly a-z and A-Z, and matches several times faster than those ranges.
+# Java's Alpha class is exactly a-z and A-Z, and matches about twice as fast as those ranges.
 UNWANTED_CHARACTERS = r"[^\p{Alpha} ]"
 NO_DESCRIPTION = " "
 

@@ -11,12 +11,13 @@ from forgepulse.config import (
     BATCH_SECONDS,
     CHART_POINTS,
     LIST_LENGTH,
-    RESULTS,
     STARS,
     TOTALS,
     TRACKED_LANGUAGES,
-    WORD_RESULTS,
+    ResultFormat,
+    all_results,
     display_label,
+    word_results,
 )
 from forgepulse.functions.clock import DAY, HOUR, batch_end, seconds_between
 from forgepulse.functions.text import look_up
@@ -30,7 +31,9 @@ logger = logging.getLogger(__name__)
 LOOKBACKS = (HOUR, DAY)
 
 
-def current_posts(posts: DataFrame, points: int = CHART_POINTS) -> DataFrame:
+def current_posts(
+    posts: DataFrame, results: Sequence[ResultFormat], points: int = CHART_POINTS
+) -> DataFrame:
     """The newest valid post of each result; for activity, of each of its last ``points`` minutes.
 
     ``position`` counts a result's posts from its oldest. The end of the log normally holds them
@@ -40,27 +43,27 @@ def current_posts(posts: DataFrame, points: int = CHART_POINTS) -> DataFrame:
     newest = posts.select(F.unix_seconds(F.max(posted))).first()[0] or 0
     for lookback in LOOKBACKS:
         recent = posts.where(posted >= F.timestamp_seconds(F.lit(newest - lookback)))
-        current = materialize(_newest_posts(recent, points))
-        if current.count() == len(RESULTS) - 1 + points:
+        current = materialize(_newest_posts(recent, results, points))
+        if current.count() == len(results) - 1 + points:
             return current
-    return materialize(_newest_posts(posts, points))
+    return materialize(_newest_posts(posts, results, points))
 
 
-def _newest_posts(posts: DataFrame, points: int) -> DataFrame:
+def _newest_posts(posts: DataFrame, results: Sequence[ResultFormat], points: int) -> DataFrame:
     is_activity = F.col("result_name") == ACTIVITY.name
     newest_first = [F.desc("posted_at"), F.desc("post_id")]
     minute = F.when(is_activity, batch_end("posted_at", BATCH_SECONDS))
-    valid = valid_posts(posts).drop("payload", "counts").withColumn("minute", minute)
+    valid = valid_posts(posts, results).drop("payload", "counts").withColumn("minute", minute)
     newest = first_per_key(valid, ["result_name", "minute"], newest_first)
     kept = top_k(newest, ["result_name"], newest_first, points, "age")
     oldest_first = Window.partitionBy("result_name").orderBy(F.desc("age"))
     return kept.withColumn("position", F.row_number().over(oldest_first))
 
 
-def awaited_result(current: DataFrame) -> str | None:
-    """The first of the six results that has no post yet, if any."""
+def awaited_result(current: DataFrame, results: Sequence[ResultFormat]) -> str | None:
+    """The first of the results that has no post yet, if any."""
     present = {row.result_name for row in current.select("result_name").distinct().collect()}
-    return next((result.name for result in RESULTS if result.name not in present), None)
+    return next((result.name for result in results if result.name not in present), None)
 
 
 def dashboard_panels(
@@ -72,12 +75,13 @@ def dashboard_panels(
     """All panels as ``panel, language, position, label, value``.
 
     A language without data has a total of 0, a gap in the activity chart and no star bar. Until
-    all six results have been posted there are no rows, and the log says which one is awaited.
+    all results have been posted there are no rows, and the log says which one is awaited.
     """
-    current = current_posts(posts, points)
+    results = all_results(languages)
+    current = current_posts(posts, results, points)
     panels = _figure_panels(current, languages).unionByName(_word_panels(current, languages, k))
     panels = panels.withColumn("position", F.col("position").cast("bigint"))
-    if awaited := awaited_result(current):
+    if awaited := awaited_result(current, results):
         logger.warning("the dashboard is waiting for the result %r", awaited)
         return panels.limit(0)
     return panels
@@ -101,7 +105,7 @@ def _figure_panels(current: DataFrame, languages: Sequence[str]) -> DataFrame:
 
 
 def _word_panels(current: DataFrame, languages: Sequence[str], k: int) -> DataFrame:
-    labels = {r.name: display_label(name) for name, r in WORD_RESULTS.items() if name in languages}
+    labels = {r.name: display_label(name) for name, r in word_results(languages).items()}
     entries = F.posexplode(F.slice(F.arrays_zip("labels", "values"), 1, k)).alias("index", "entry")
     return (
         current.where(F.col("result_name").isin(list(labels)))
@@ -124,20 +128,20 @@ def dashboard_state_per_load(
     This is an as-of join of the loads with six results at once. Loads and posts are laid on one
     time axis and each post is carried forward, so no load is ever paired with older posts.
     """
-    name = F.col("result_name")
+    name, results = F.col("result_name"), all_results(languages)
     totals = {
         f"{display_label(language).lower()}_total": listed_value(language, "counts")
         for language in languages
     }
     zero_filled = [F.coalesce(count, F.lit(0)).alias(column) for column, count in totals.items()]
-    post_events = valid_posts(posts).select(
+    post_events = valid_posts(posts, results).select(
         *_event("posted_at", "post_id", is_load=False),
         name,
         F.when(name == TOTALS.name, F.struct("posted_at", "post_id", *zero_filled)).alias("shown"),
     )
     load_events = loads.select(*_event("loaded_at", "load_id", is_load=True))
     events = materialize(post_events).unionByName(load_events, allowMissingColumns=True)
-    posted = {result.name: F.when(name == result.name, F.col("time")) for result in RESULTS}
+    posted = {result.name: F.when(name == result.name, F.col("time")) for result in results}
     order = balanced_order(events, "time", "is_load", "id")
     states = running(events, order, F.max, {**posted, "shown": F.col("shown")})
 

@@ -50,32 +50,44 @@ def carry_forward_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> DataFrame:
-    """The lines that the collector sends, as ``line_no, poll_id, observed_at, value``.
+def number_epochs(
+    pages: DataFrame, by_poll: BlockedOrder, polls_per_epoch: int, polls_before: int = 0
+) -> DataFrame:
+    """``poll_id, epoch`` for each poll of ``pages``, which follow ``polls_before`` others."""
+    polls = running(pages.select("poll_id").distinct(), by_poll, F.sum, {"poll_no": F.lit(1)})
+    epoch = F.floor((F.col("poll_no") + polls_before - 1) / polls_per_epoch)
+    return polls.select("poll_id", epoch.alias("epoch"))
+
+
+def first_items(parsed: DataFrame, epochs: DataFrame, by_poll: BlockedOrder) -> DataFrame:
+    """Each repository's first item in each epoch, with its line as ``value``.
 
-    A failed request reuses its feed's last good page, and a repository is sent once in each
-    epoch of ``polls_per_epoch`` polls. Sources and epochs are worked out on ids alone; the items
-    join in afterwards.
+    A failed request reuses its feed's last good page in ``parsed``, even one of a poll that is not
+    in ``epochs``. Sources are worked out on ids alone; the items join in afterwards.
     """
-    parsed = materialize(distinct_pages(pages, "items"))
     sizes = materialize(parsed.select(*PAGE_COLUMNS, _item_count()))
-    by_poll = balanced_order(pages, "poll_id")
-    polls = running(sizes.select("poll_id").distinct(), by_poll, F.sum, {"poll_no": F.lit(1)})
-    epoch = F.floor((F.col("poll_no") - 1) / polls_per_epoch).alias("epoch")
     # A page that is reused within an epoch has nothing new to send, so only its first use counts.
     uses = (
         _with_source(sizes, by_poll)
-        .join(polls, "poll_id")
-        .groupBy(epoch, "query_language", F.col("source.poll_id").alias("source_poll_id"))
-        .agg(F.min("poll_id").alias("poll_id"), F.min_by("observed_at", "poll_id").alias("sent_at"))
+        .join(epochs, "poll_id")
+        .groupBy("epoch", "query_language", F.col("source.poll_id").alias("source_poll_id"))
+        .agg(F.min("poll_id").alias("poll_id"))
     )
     contents = parsed.select("query_language", F.col("poll_id").alias("source_poll_id"), "items")
     items = explode_items(uses.join(contents, ["query_language", "source_poll_id"]))
     sent = first_per_key(items.where(is_complete_item()), ["full_name", "epoch"], item_order())
-    lines = encode_lines(clean_records(sent)).drop("full_name", "epoch", "source_poll_id")
-    return number_rows(lines, item_order(), "line_no").select(
-        "line_no", "poll_id", F.col("sent_at").alias("observed_at"), "value"
-    )
+    return encode_lines(clean_records(sent)).drop("source_poll_id")
+
+
+def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> DataFrame:
+    """The lines that the collector sends, as ``line_no, poll_id, value``.
+
+    A repository is sent once in each epoch of ``polls_per_epoch`` polls.
+    """
+    parsed, by_poll = materialize(distinct_pages(pages, "items")), balanced_order(pages, "poll_id")
+    sent = first_items(parsed, number_epochs(pages, by_poll, polls_per_epoch), by_poll)
+    numbered = number_rows(sent.drop("full_name", "epoch"), item_order(), "line_no")
+    return numbered.select("line_no", "poll_id", "value")
 
 
 def feed_health(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.config import ACTIVITY, LIST_LENGTH, STARS, TOTALS, WORD_RESULTS, ResultFormat
+from forgepulse.config import (
+    ACTIVITY,
+    LIST_LENGTH,
+    STARS,
+    TOTALS,
+    TRACKED_LANGUAGES,
+    ResultFormat,
+    word_results,
+)
 from forgepulse.functions.aggregates import ordered_list
 from forgepulse.functions.clock import batch_time_label
 from forgepulse.operators.ranking import Order
@@ -38,17 +46,26 @@ def _documents(
     return documents.select("batch_time", F.lit(result.name).alias("result_name"), "payload")
 
 
-def batch_payloads(records: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """``batch_time, result_name, payload`` for each of the six results that is not empty."""
+def batch_payloads(
+    records: DataFrame, languages: Sequence[str] = TRACKED_LANGUAGES, k: int = LIST_LENGTH
+) -> DataFrame:
+    """``batch_time, result_name, payload`` for each result of each batch that is not empty."""
     figures = materialize(star_figures(records, *BATCH_KEYS))
-    lists = materialize(top_words_history(records, list(WORD_RESULTS), k).drop("previous_rank"))
+    lists = materialize(top_words_history(records, languages, k).drop("previous_rank"))
+    return result_documents(count_history(figures), figures, lists, languages)
+
+
+def result_documents(
+    totals: DataFrame, figures: DataFrame, lists: DataFrame, languages: Sequence[str]
+) -> DataFrame:
+    """The documents of running ``totals``, batches' own ``figures`` and top word ``lists``."""
     count, word_count = F.col("repo_count"), F.col("word_count")
     documents = [
-        _documents(count_history(figures), TOTALS, "language", count, [count, "language"]),
+        _documents(totals, TOTALS, "language", count, [count, "language"]),
         _documents(figures, ACTIVITY, "language", headroom(count), [-count, "language"]),
         _documents(figures, STARS, "language", F.col("star_average"), ["language"]),
     ]
-    for language, result in WORD_RESULTS.items():
+    for language, result in word_results(languages).items():
         words = lists.where(F.col("language") == language)
         documents.append(_documents(words, result, "word", word_count, ["word_rank"]))
     return reduce(DataFrame.unionByName, documents)

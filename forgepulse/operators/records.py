@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import BATCH_SECONDS, FEED_ORDER, PAGE_SIZE, TRACKED_LANGUAGES
@@ -11,8 +11,10 @@ from forgepulse.functions.clock import batch_end
 from forgepulse.functions.text import clean_description, default_description
 from forgepulse.operators.ranking import first_per_key, number_rows, top_k
 from forgepulse.sources.lines import valid_lines
+from forgepulse.workspace import broadcast_if_small
 
 LAST_PLACE = 2**63 - 1
+ROWS_PER_TASK = 1_000_000
 
 
 def assign_batches(rows: DataFrame, time: str, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -103,8 +105,18 @@ def latest_per_feed(observations: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return ranked.select(*page, "feed_rank", "seq", "full_name", "pushed_at")
 
 
-def order_by_pushed(observations: DataFrame) -> DataFrame:
-    """Every item's ``poll_rank``: its place in its poll by newest push, ties in stored order."""
+def order_by_pushed(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every item's ``poll_rank``: its place in its poll by newest push, ties in stored order.
+
+    A poll is ranked within one task, unless it has more than ``rows_per_task`` rows.
+    """
     items = drop_copies(observations, "poll_id", "full_name", "pushed_at")
-    ranked = number_rows(items, [F.desc_nulls_last("pushed_at"), "seq"], "poll_rank", ["poll_id"])
+    order = [F.desc_nulls_last("pushed_at"), "seq"]
+    sizes = observations.groupBy("poll_id").count()
+    oversized = broadcast_if_small(sizes.where(F.col("count") > rows_per_task).select("poll_id"))
+    place = F.row_number().over(Window.partitionBy("poll_id").orderBy(*order)).cast("bigint")
+    ranked = items.join(oversized, "poll_id", "left_anti").withColumn("poll_rank", place)
+    if not oversized.isEmpty():
+        large = items.join(oversized, "poll_id", "left_semi")
+        ranked = ranked.unionByName(number_rows(large, order, "poll_rank", ["poll_id"]))
     return ranked.select("poll_id", "poll_rank", "seq", "full_name", "pushed_at")

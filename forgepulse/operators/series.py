@@ -89,6 +89,13 @@ def recently_pushed_counts(
     return pushed.groupBy(*BATCH_KEYS).agg(F.count_distinct("full_name").alias("pushed_count"))
 
 
+def newest_batches(series: DataFrame, n: int) -> list[Column]:
+    """The times of the ``n`` newest batches of a series as literals, oldest first."""
+    ends = series.select(F.unix_seconds("batch_time").alias("end")).distinct()
+    newest = sorted(row.end for row in ends.orderBy(F.desc("end")).take(n))
+    return [F.timestamp_seconds(F.lit(end)) for end in newest]
+
+
 def number_batches(series: DataFrame) -> DataFrame:
     """The batches of a series as ``batch_time, batch_no``, numbered from 1 without gaps."""
     batches = series.select("batch_time").distinct()

@@ -111,7 +111,10 @@ def sql_over_results(
 
 
 def publish_batch_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    languages: Sequence[str] = TRACKED_LANGUAGES,
 ) -> DataFrame:
     """Store the six JSON documents of every batch, and return those that hold counts.
 
@@ -119,7 +122,7 @@ def publish_batch_payloads(
     unrounded means is not something to compare.
     """
     store = SnapshotStore(spark, output_dir or fresh_folder(spark, "payloads"), "payload string")
-    documents = payloads.batch_payloads(received_records(spark, data_dir))
+    documents = payloads.batch_payloads(received_records(spark, data_dir), languages)
     store.publish(documents.withColumnRenamed("result_name", "name"))
     stored = store.read_all().select("batch_time", F.col("name").alias("result_name"), "payload")
     return stored.where(F.col("result_name") != STARS.name)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.config import PAGE_SIZE, POLLS_PER_EPOCH
 from forgepulse.functions.clock import utc_date
@@ -49,12 +50,14 @@ def collect_pages_to_lines(
 ) -> DataFrame:
     """Turn search responses into the line feed, write it as text and return the numbered lines.
 
-    Lines are filed by the date of their poll, and a rerun replaces the dates that it writes.
+    A late page can shift every later epoch, so a rerun replaces the whole of ``feed=lines``, the
+    job's own part of the folder. If the lines are the same, their files are left as they are.
     """
     sent = feeds.collect_lines(read_table(spark, data_dir, "search_pages"), polls_per_epoch)
-    dated = sent.withColumn("poll_date", utc_date("observed_at"))
-    files.write_lines(dated, output_dir or fresh_folder(spark, "lines"), "poll_date", "line_no")
-    return sent.drop("observed_at")
+    output_dir = output_dir or fresh_folder(spark, "lines")
+    if not files.holds_lines(f"{output_dir}/feed=lines", sent):
+        files.write_lines(sent.withColumn("feed", F.lit("lines")), output_dir, "feed", "line_no")
+    return sent
 
 
 def write_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

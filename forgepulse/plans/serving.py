@@ -14,16 +14,19 @@ from forgepulse.sources.tables import read_table
 from forgepulse.workspace import fresh_folder, materialize
 
 
-def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_dashboard(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = TRACKED_LANGUAGES
+) -> DataFrame:
     """All that the dashboard shows: totals, the activity chart, star bars and word lists."""
-    return dashboard.dashboard_panels(read_table(spark, data_dir, "result_posts"))
+    return dashboard.dashboard_panels(read_table(spark, data_dir, "result_posts"), languages)
 
 
-def dashboard_state_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_state_per_load(
+    spark: SparkSession, data_dir: str, languages: Sequence[str] = TRACKED_LANGUAGES
+) -> DataFrame:
     """What every page load showed: the totals and their age, or the result it was waiting for."""
-    return dashboard.dashboard_state_per_load(
-        read_table(spark, data_dir, "dashboard_loads"), read_table(spark, data_dir, "result_posts")
-    )
+    loads, log = (read_table(spark, data_dir, name) for name in ("dashboard_loads", "result_posts"))
+    return dashboard.dashboard_state_per_load(loads, log, languages)
 
 
 def totals_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,29 +14,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.config import TRACKED_LANGUAGES
-from forgepulse.sources.lines import read_lines
+from forgepulse.config import POLLS_PER_EPOCH, TRACKED_LANGUAGES
+from forgepulse.sources.lines import read_lines, stream_lines
 from forgepulse.sources.tables import read_table, stream_table
 from forgepulse.streaming.analysis import LineAnalysis
+from forgepulse.streaming.chain import DashboardChain
+from forgepulse.streaming.collector import LineCollector
 from forgepulse.streaming.counts import ClosingCounts, RunningTotals, SilenceAlerts, TotalsHistory
 from forgepulse.streaming.ingest import LineIngest, PostReceiver, RecordCollector
 from forgepulse.streaming.live_dashboard import LiveDashboard
 from forgepulse.streaming.overlap import CrossFeedOverlap
+from forgepulse.streaming.push_chart import LivePushChart
 from forgepulse.streaming.repositories import CurrentRepoStats, RecentPushes, StarMilestones
-from forgepulse.streaming.sessions import ActivitySessions
+from forgepulse.streaming.sessions import ActivitySessions, ClosingSessions
 from forgepulse.streaming.words import FrequentWords, RunningWordCounts, SlidingTopWords
 
 
+def stream_pages_to_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    interval: str | None = None,
+    polls_per_epoch: int = POLLS_PER_EPOCH,
+) -> DataFrame:
+    """The live collector: append the lines of each new poll to the text folder ``lines``."""
+    job = LineCollector(spark, output_dir, state_dir, polls_per_epoch=polls_per_epoch)
+    return job.run(stream_table(spark, data_dir, "search_pages"), interval)
+
+
 def analyse_line_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     state_dir: str | None = None,
     interval: str | None = None,
+    languages: Sequence[str] = TRACKED_LANGUAGES,
 ) -> DataFrame:
-    """The analysis job: keep totals, activity, mean stars and three word lists current."""
-    job = LineAnalysis(spark, output_dir, state_dir)
-    return job.run(stream_table(spark, data_dir, "wire_lines"), interval)
+    """The analysis job: keep totals, activity, mean stars and the word lists current.
+
+    It reads ``wire_lines`` or the collector's text folder. Its output folder holds the posted
+    results as ``result_posts``, and so is a data folder for the dashboard's jobs.
+    """
+    job = LineAnalysis(spark, output_dir, state_dir, languages=languages)
+    return job.run(stream_lines(spark, data_dir), interval)
+
+
+def replay_dashboard_from_lines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    interval: str | None = None,
+    languages: Sequence[str] = TRACKED_LANGUAGES,
+) -> DataFrame:
+    """Analyse, post and serve in one run, and log where the panels differ from the analysis."""
+    job = DashboardChain(spark, output_dir, state_dir, languages=languages)
+    return job.run(stream_lines(spark, data_dir), interval)
 
 
 def stream_pages_to_dashboard(
@@ -46,12 +80,22 @@ def stream_pages_to_dashboard(
     state_dir: str | None = None,
     interval: str | None = None,
     languages: Sequence[str] = TRACKED_LANGUAGES,
-    max_lateness: str | None = None,
 ) -> DataFrame:
-    """All stages at once: from search responses to each language's dashboard figures."""
-    job = LiveDashboard(
-        spark, output_dir, state_dir, languages=languages, max_lateness=max_lateness
-    )
+    """All stages at once: from search responses to each language's figures and the line chart."""
+    job = LiveDashboard(spark, output_dir, state_dir, languages=languages)
+    return job.run(stream_table(spark, data_dir, "search_pages"), interval)
+
+
+def stream_push_chart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep the line chart current: recent pushes per configured language in the newest batches."""
+    tracked = read_table(spark, data_dir, "tracked_languages")
+    job = LivePushChart(spark, output_dir, state_dir, tracked=tracked)
     return job.run(stream_table(spark, data_dir, "search_pages"), interval)
 
 
@@ -74,9 +118,10 @@ def store_posted_results(
     output_dir: str | None = None,
     state_dir: str | None = None,
     interval: str | None = None,
+    languages: Sequence[str] = TRACKED_LANGUAGES,
 ) -> DataFrame:
     """The dashboard's receiver: keep the newest valid version of each posted result."""
-    job = PostReceiver(spark, output_dir, state_dir)
+    job = PostReceiver(spark, output_dir, state_dir, languages=languages)
     return job.run(stream_table(spark, data_dir, "result_posts"), interval)
 
 
@@ -199,6 +244,19 @@ def stream_activity_sessions(
     return job.run(stream_table(spark, data_dir, "observations"), interval)
 
 
+def stream_sessions_with_lateness(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    interval: str | None = None,
+    grace_seconds: int = 120,
+) -> DataFrame:
+    """Append sessions once, when they close for good, dropping the rows that come too late."""
+    job = ClosingSessions(spark, output_dir, state_dir, grace_seconds=grace_seconds)
+    return job.run(stream_table(spark, data_dir, "observations"), interval)
+
+
 def stream_star_milestones(
     spark: SparkSession,
     data_dir: str,
@@ -245,13 +303,12 @@ def stream_closed_counts(
 ) -> DataFrame:
     """Count lines per batch in bounded memory, dropping those that come two minutes too late.
 
+    Their number is logged and stored in the output ``clock`` with every micro-batch.
     With ``feed_has_ended``, the batches that are still open are closed and included too.
     """
     job = ClosingCounts(spark, output_dir, state_dir)
     job.run(stream_table(spark, data_dir, "wire_lines"), interval)
-    consumed = read_table(spark, data_dir, "wire_lines")
     if feed_has_ended:
-        job.close_batches(consumed)
+        job.close_batches(read_table(spark, data_dir, "wire_lines"))
         job.run(stream_table(spark, data_dir, "wire_lines"))
-    job.report_dropped(consumed)
     return job.result()

@@ -1,6 +1,7 @@
 """What the streaming jobs have published after a whole table, stated in DuckDB SQL."""
 
 from forgepulse.plans.analysis_sql import RUNNING_COUNTS
+from forgepulse.plans.collector_sql import COLLECT_PAGES_TO_LINES
 from forgepulse.plans.inputs_sql import (
     BATCH_FIGURES,
     HISTORY,
@@ -8,6 +9,7 @@ from forgepulse.plans.inputs_sql import (
     LANGUAGES,
     LINE_RECORDS,
     PAGE_RECORDS,
+    PAGES,
     POSTS,
     RECORDS,
     REPOS,
@@ -153,3 +155,47 @@ FROM sightings a JOIN sightings b
    AND abs(epoch_us(a.observed_at) - epoch_us(b.observed_at)) <= 60000000
 GROUP BY ALL
 """
+
+# Nothing is overdue in a table that is read as one delivery.
+STREAM_SESSIONS_WITH_LATENESS = STREAM_ACTIVITY_SESSIONS
+
+STREAM_PAGES_TO_LINES = f"""
+SELECT poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY line_no) AS position, value
+FROM ({COLLECT_PAGES_TO_LINES})
+"""
+
+STREAM_PUSH_CHART = f"""
+WITH {PAGES},
+minutes AS (
+    SELECT DISTINCT date_trunc('minute', observed_at) AS start FROM responses
+    ORDER BY start DESC LIMIT 6
+),
+pushes AS (
+    SELECT date_trunc('minute', observed_at) AS start, language,
+           count(DISTINCT full_name) AS pushed_count
+    FROM items WHERE {IS_COMPLETE} AND date_trunc('minute', pushed_at) = start GROUP BY ALL
+)
+SELECT start + INTERVAL 1 MINUTE AS batch_time, language, label,
+       dense_rank() OVER (ORDER BY start) AS point_no, pushed_count
+FROM (SELECT * FROM minutes, tracked_languages) LEFT JOIN pushes USING (start, language)
+"""
+
+REPLAY_DASHBOARD_FROM_LINES = f"""
+WITH {LINE_RECORDS}, {BATCH_FIGURES}, {WORDS}, {LANGUAGES},
+shown AS (SELECT DISTINCT batch_time FROM figures ORDER BY batch_time DESC LIMIT 6),
+panels (panel, language, position, entry, value) AS (
+    SELECT 'words', language, word_rank, word, word_count::DOUBLE
+    FROM ranked_words WHERE word_rank <= 10
+    UNION ALL
+    SELECT 'totals', language, 1, NULL, count(*) FROM records GROUP BY language
+    UNION ALL
+    SELECT 'stars', language, 1, NULL, star_average
+    FROM figures WHERE batch_time = (SELECT max(batch_time) FROM shown)
+    UNION ALL
+    SELECT 'activity', language, dense_rank() OVER (ORDER BY batch_time),
+           strftime(batch_time, '%H:%M:%S'), 150 - repo_count
+    FROM (SELECT * FROM shown, languages) LEFT JOIN figures USING (batch_time, language)
+)
+SELECT panel, l.label AS language, position, entry AS label, value
+FROM panels JOIN languages l USING (language) WHERE (SELECT count(*) FROM word_lists) = 3
+"""

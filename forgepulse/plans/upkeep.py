@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.maintenance.batch_figures import BatchFigures
 from forgepulse.maintenance.catalog import RepoCatalog, load_ends
+from forgepulse.maintenance.retention import LineStore
 from forgepulse.plans.inputs import received_records
 from forgepulse.sources.tables import read_table
 from forgepulse.workspace import fresh_folder
@@ -30,3 +31,13 @@ def merge_late_lines(
     figures = BatchFigures(spark, output_dir or fresh_folder(spark, "figures"))
     figures.update(received_records(spark, data_dir))
     return figures.read()
+
+
+def expire_old_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store new valid lines, replace those of past days by summaries, and report from both."""
+    store = LineStore(spark, output_dir or fresh_folder(spark, "line-store"))
+    store.add(received_records(spark, data_dir))
+    store.expire()
+    return store.figures()

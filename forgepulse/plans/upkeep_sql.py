@@ -1,6 +1,6 @@
 """What the maintained tables hold in the end, stated in DuckDB SQL as a single pass."""
 
-from forgepulse.plans.inputs_sql import LINE_RECORDS, SIGHTINGS
+from forgepulse.plans.inputs_sql import LINE_RECORDS, SIGHTINGS, words
 
 UPSERT_REPO_CATALOG = f"""
 WITH {SIGHTINGS}
@@ -21,3 +21,22 @@ SELECT batch_time, language, count(*) AS repo_count, sum(stars) / count(*) AS st
 FROM (SELECT *, batch_time < max(batch_time) OVER (ORDER BY line_id) AS is_late FROM records)
 GROUP BY batch_time, language
 """
+
+EXPIRE_OLD_LINES = f"""
+WITH {LINE_RECORDS},
+ranked AS (
+    SELECT language, word, count(*) AS uses,
+           row_number() OVER (PARTITION BY language ORDER BY count(*) DESC, word) AS place
+    FROM (SELECT language, unnest({words("description")}) AS word FROM records)
+    GROUP BY language, word
+),
+lists AS (
+    SELECT language, string_agg('(' || word || ',' || uses || ')', ',' ORDER BY place) AS listed
+    FROM ranked WHERE place <= 10 GROUP BY language
+)
+SELECT language, count(*) FILTER (is_old) AS expired_lines,
+       count(*) FILTER (NOT is_old) AS kept_lines, sum(stars) / count(*) AS star_average,
+       coalesce(any_value(listed), '') AS top_words
+FROM (SELECT *, received_at::DATE < max(received_at::DATE) OVER () AS is_old FROM records)
+LEFT JOIN lists USING (language) GROUP BY language
+"""

@@ -1,6 +1,17 @@
-"""Plain partitioned outputs, in which a rerun replaces exactly the partitions that it writes."""
+"""Plain outputs that survive a rerun: replaced partitions, and logs that only ever grow."""
+
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forgepulse import filesystem
+from forgepulse.functions.aggregates import exact_sum
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition: str, file_format: str) -> None:
+    writer = rows.write.format(file_format).partitionBy(partition)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
 
 def replace_partitions(
@@ -8,14 +19,46 @@ def replace_partitions(
 ) -> None:
     """Write ``rows`` below ``path``, one folder per value of ``partition``.
 
+    A folder gets as many files as its size asks for, however many tasks held its rows.
     Everything else below ``path`` is left alone, so empty ``rows`` change nothing.
     """
-    writer = rows.write.format(file_format).partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+    _overwrite_partitions(rows.hint("rebalance", partition), path, partition, file_format)
 
 
 def write_lines(lines: DataFrame, path: str, partition: str, order: str | None = None) -> None:
-    """Write ``value`` as UTF-8 text without header or quoting, each file sorted by ``order``."""
-    if order is not None:
-        lines = lines.sortWithinPartitions(partition, order)
-    replace_partitions(lines.select(partition, "value"), path, partition, "text")
+    """Write ``value`` as UTF-8 text without header or quoting.
+
+    With an ``order``, the lines must lie in ascending ranges of it, and each file is sorted.
+    """
+    if order is None:
+        replace_partitions(lines.select(partition, "value"), path, partition, "text")
+    else:
+        ordered = lines.sortWithinPartitions(partition, order).select(partition, "value")
+        _overwrite_partitions(ordered, path, partition, "text")
+
+
+def holds_lines(path: str, lines: DataFrame) -> bool:
+    """Whether a folder of text has just these values, going by their number and their hashes."""
+    spark, summary = lines.sparkSession, (F.count("*"), exact_sum(F.xxhash64("value")))
+    return filesystem.exists(spark, path) and (
+        spark.read.text(path).select(*summary).first() == lines.select(*summary).first()
+    )
+
+
+def append_once(rows: DataFrame, path: str, version: int, file_format: str = "parquet") -> None:
+    """Add one delivery to a folder that others may be reading as a stream.
+
+    The files are finished beside the folder and then moved in, under names that sort by version.
+    Repeating a version moves in only what is still missing, so a reader meets every row once.
+    """
+    spark, staging = rows.sparkSession, f"{path}.staging/{version}"
+    attempts = (f"{staging}/{name}" for name in filesystem.child_names(spark, staging))
+    finished = next((one for one in attempts if filesystem.exists(spark, f"{one}/_SUCCESS")), None)
+    if finished is None:
+        finished = f"{staging}/{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.format(file_format).save(finished)
+    for name in sorted(filesystem.child_names(spark, finished)):
+        if name.startswith("part-"):
+            target = f"{path}/part-{version:010}-{name.removeprefix('part-')}"
+            filesystem.move_file(spark, f"{finished}/{name}", target)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.sources.tables import stream_reader
+from forgepulse import filesystem
+from forgepulse.sources.tables import stream_reader, stream_table
 
 # A first field, then stars that are sure to fit a bigint.
 UP_TO_STARS = "^[^,]*,[+-]?[0-9]{1,18}"
@@ -21,6 +22,13 @@ def read_lines(
     return lines.select(F.col("_metadata.file_modification_time").alias("received_at"), "value")
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line feed as a stream: a data folder's ``wire_lines``, or a folder of text as it is."""
+    if any(name.endswith(".parquet") for name in filesystem.child_names(spark, folder)):
+        return stream_table(spark, folder, "wire_lines")
+    return read_lines(spark, folder, streaming=True)
+
+
 def encode_lines(records: DataFrame) -> DataFrame:
     """Replace the three fields of cleaned records with their line, ``value``."""
     fields = ("language", "stars", "description")

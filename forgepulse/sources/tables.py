@@ -20,6 +20,8 @@ SCHEMAS = {
 }
 # A backlog is worked off in micro-batches of at most this much input.
 BYTES_PER_TRIGGER = 64 * 2**30
+# By default Spark silently skips a moved or restored file that is a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,9 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A file stream reader whose micro-batches are bounded by size, or else by ``max_files``."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files is None:
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-    return spark.readStream.option("maxFilesPerTrigger", max_files)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return reader.option("maxFilesPerTrigger", max_files)
 
 
 def stream_table(

@@ -1,5 +1,6 @@
-"""The analysis job: six results kept current from the line feed."""
+"""The analysis job: its results kept current from the line feed, and posted to the dashboard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,100 +8,158 @@ from pyspark.sql import functions as F
 
 from forgepulse.config import (
     ACTIVITY,
+    CHART_POINTS,
     CONSOLE_ROWS,
     LIST_LENGTH,
-    RESULTS,
     STARS,
     TOTALS,
-    WORD_RESULTS,
+    TRACKED_LANGUAGES,
+    all_results,
+    word_results,
 )
-from forgepulse.functions.aggregates import exact_sum, mean_of
+from forgepulse.functions.aggregates import mean_of
 from forgepulse.functions.text import look_up, split_words
+from forgepulse.operators.payloads import result_documents
 from forgepulse.operators.ranking import number_rows, top_k
 from forgepulse.operators.records import line_records
-from forgepulse.operators.series import headroom
+from forgepulse.operators.series import BATCH_KEYS, headroom, newest_batches, star_figures
 from forgepulse.sinks.console import print_rows
+from forgepulse.sinks.files import append_once
+from forgepulse.sources.tables import SCHEMAS, read_written
 from forgepulse.streaming.job import StreamJob
 
-ENTRY_SCHEMA = "result_name string, batch_time timestamp, label string, value double"
-ENTRY_KEYS = ["result_name", "batch_time", "label"]
-PER_LANGUAGE = [TOTALS.name, ACTIVITY.name, STARS.name]
-PER_BATCH = [ACTIVITY.name, STARS.name]
-WORD_LISTS = {language: result.name for language, result in WORD_RESULTS.items()}
+ENTRY_SCHEMA = "result_name string, label string, value double"
+ENTRY_KEYS = ["result_name", "label"]
+BATCH_SCHEMA = "batch_time timestamp, language string, repo_count bigint, star_sum decimal(38,0)"
+POST_IDS_PER_VERSION = 2**20
 
 
 @dataclass
 class LineAnalysis(StreamJob):
-    """Totals, activity, mean stars and three word lists, each published under its name.
+    """Totals, activity, mean stars and a word list per language, each published under its name.
 
     A micro-batch writes only the entries that it changed, to ``results``. The first rows of each
     result go to ``heads`` and to the console; they follow from the previous heads and the changes,
-    so keeping them current never reads the vocabulary.
+    so keeping them current never reads the vocabulary. The same results are appended as JSON
+    documents to ``result_posts.parquet``, which makes the output folder a data folder for the
+    dashboard's jobs.
+
+    Spark's state holds only totals and words. The figures of the few batches on the chart are in
+    ``batches``. A batch that has left the chart never returns to it, and is forgotten.
     """
 
+    languages: Sequence[str] = TRACKED_LANGUAGES
+
     def declare_outputs(self) -> None:
         self.results = self.output_table("results", ENTRY_SCHEMA, ENTRY_KEYS, ["result_name"])
         self.heads = self.output_table(
             "heads", f"{ENTRY_SCHEMA}, position bigint", ["result_name", "position"]
         )
+        self.batches = self.output_table("batches", BATCH_SCHEMA, BATCH_KEYS)
+        self.posts_path = self.output_path("result_posts.parquet")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Count each line once for each result by language, and once for each of its words."""
-        word_list = look_up("language", WORD_LISTS)
-        words = F.when(word_list.isNotNull(), split_words("description")).otherwise(F.array())
-        labels = F.concat(F.array_repeat("language", len(PER_LANGUAGE)), words)
-        name = F.col("result_name")
-        entries = (
-            line_records(stream)
-            .withColumn("word_list", word_list)
-            .select("*", F.posexplode(labels).alias("index", "label"))
-            .withColumn("result_name", F.coalesce(F.get(F.lit(PER_LANGUAGE), "index"), "word_list"))
-            .withColumn("batch_time", F.when(name.isin(PER_BATCH), F.col("batch_time")))
-        )
-        count, star_sum = F.count("*"), exact_sum(F.when(name == STARS.name, F.col("stars")))
-        value = (
-            F.when(name == STARS.name, mean_of(star_sum, count))
-            .when(name == ACTIVITY.name, headroom(count))
-            .otherwise(count)
-        )
-        return entries.groupBy(*ENTRY_KEYS).agg(value.alias("value"))
+        """The running counts that changed, and every line's ``batch_time, language, stars``."""
+        records = line_records(stream)
+        names = {language: result.name for language, result in word_results(self.languages).items()}
+        words = F.when(F.col("language").isin(list(names)), split_words("description"))
+        labels = F.array_prepend(F.coalesce(words, F.array()), F.col("language"))
+        entries = records.select("language", F.posexplode(labels).alias("index", "label"))
+        name = F.when(F.col("index") == 0, TOTALS.name).otherwise(look_up("language", names))
+        counts = entries.groupBy(name.alias("result_name"), "label")
+        counts = counts.agg(F.count("*").cast("double").alias("value"))
+        return counts.unionByName(records.select(*BATCH_KEYS, "stars"), allowMissingColumns=True)
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        self.results.upsert(changes, version)
-        previous = self.heads.read(before=version)
-        known = previous.drop("position").unionByName(changes)
-        # Word counts only grow, so a word that is neither listed nor changed cannot move up.
-        words = known.where(_is_word_list()).groupBy(*ENTRY_KEYS).agg(F.max("value").alias("value"))
-        candidates = self._current(known).where(~_is_word_list()).unionByName(words)
-        heads = top_k(candidates, ["result_name"], _display_order(), CONSOLE_ROWS, "position")
-        heads = heads.where(~_is_word_list() | (F.col("position") <= LIST_LENGTH))
-        self.heads.upsert(heads, version, replacing=previous)
+        counts = changes.where(F.isnotnull("result_name")).select(*self.results.columns)
+        newest = self._update_batches(changes.where(F.isnull("result_name")), version)
+        values = {ACTIVITY.name: headroom(F.col("repo_count")), STARS.name: F.col("star_average")}
+        named = F.create_map(
+            *(part for name, value in values.items() for part in (F.lit(name), value))
+        )
+        latest = self.batch_figures().where(F.col("batch_time") == newest)
+        latest = latest.select(
+            F.col("language").alias("label"), F.explode(named).alias("result_name", "value")
+        )
+        outdated = self.results.read(before=version).where(F.col("result_name").isin(*values))
+        self.results.upsert(counts.unionByName(latest), version, replacing=outdated)
+        self._update_heads(counts, version)
+        self._post(newest, version)
         self._print_heads()
 
     def result(self, name: str | None = None) -> DataFrame:
-        """One result, or all six, in full. Stars have no order, and so no position."""
-        entries = self._current(self.heads.read()).drop("batch_time")
+        """One result, or all, in full. Stars have no order, and so no position."""
+        entries = self.results.read()
         if name is not None:
             entries = entries.where(F.col("result_name") == name)
         placed = number_rows(entries, _display_order(), "position", ["result_name"])
         has_order = F.col("result_name") != STARS.name
         return placed.withColumn("position", F.when(has_order, F.col("position")))
 
-    def _current(self, recent: DataFrame) -> DataFrame:
-        """The running entries, and the per-batch entries of the newest batch in ``recent``."""
-        newest = recent.select(F.max("batch_time")).scalar()
-        batch = F.col("batch_time")
-        return self.results.read().where(batch.isNull() | (batch == newest))
+    def totals(self) -> DataFrame:
+        """``language, repo_count`` since the start."""
+        entries = self.results.read().where(F.col("result_name") == TOTALS.name)
+        return entries.select("label", F.col("value").cast("bigint")).toDF("language", "repo_count")
+
+    def batch_figures(self) -> DataFrame:
+        """``repo_count`` and ``star_average`` per language in each batch on the chart."""
+        return self.batches.read().withColumn("star_average", mean_of("star_sum", "repo_count"))
+
+    def word_lists(self) -> DataFrame:
+        """``language, word_rank, word, word_count`` of each language's commonest words."""
+        owners = {
+            result.name: language for language, result in word_results(self.languages).items()
+        }
+        lists = self.heads.read().where(_is_word_list())
+        columns = look_up("result_name", owners), "position", "label", F.col("value").cast("bigint")
+        return lists.select(*columns).toDF("language", "word_rank", "word", "word_count")
+
+    def posts(self) -> DataFrame:
+        """All documents posted so far, in the shape of ``result_posts``."""
+        return read_written(self.spark, self.posts_path, SCHEMAS["result_posts"])
+
+    def _update_batches(self, lines: DataFrame, version: int) -> Column:
+        """Add the lines to the batches on the chart, and return the time of the newest."""
+        added = star_figures(lines, *BATCH_KEYS).select(*self.batches.columns)
+        known = self.batches.read(before=version).unionByName(added)
+        shown = newest_batches(known, CHART_POINTS)
+        sums = (F.sum(name).alias(name) for name in ("repo_count", "star_sum"))
+        recent = known.where(F.col("batch_time") >= shown[0])
+        self.batches.rewrite(recent.groupBy(*BATCH_KEYS).agg(*sums), version)
+        return shown[-1]
+
+    def _update_heads(self, counts: DataFrame, version: int) -> None:
+        known = self.heads.read(before=version).drop("position").unionByName(counts)
+        # Word counts only grow, so a word that is neither listed nor changed cannot move up.
+        words = known.where(_is_word_list()).groupBy(*ENTRY_KEYS).agg(F.max("value").alias("value"))
+        candidates = self.results.read().where(~_is_word_list()).unionByName(words)
+        heads = top_k(candidates, ["result_name"], _display_order(), CONSOLE_ROWS, "position")
+        is_shown = ~_is_word_list() | (F.col("position") <= LIST_LENGTH)
+        self.heads.rewrite(heads.where(is_shown), version)
+
+    def _post(self, newest: Column, version: int) -> None:
+        """Posts are dated by their batch, so that one corrected for late lines takes its place."""
+        totals, lists = (
+            part.withColumn("batch_time", newest) for part in (self.totals(), self.word_lists())
+        )
+        documents = result_documents(totals, self.batch_figures(), lists, self.languages)
+        # Two documents per batch on the chart and one per other result, so one task numbers them.
+        in_order = documents.repartition(1).sortWithinPartitions("batch_time", "result_name")
+        post_id = F.monotonically_increasing_id() + version * POST_IDS_PER_VERSION
+        posts = in_order.select(post_id.alias("post_id"), "*").withColumnRenamed(
+            "batch_time", "posted_at"
+        )
+        append_once(posts, self.posts_path, version)
 
     def _print_heads(self) -> None:
         heads = sorted(self.heads.read().collect(), key=lambda row: row.position)
-        for result in RESULTS:
+        for result in all_results(self.languages):
             rows = [row for row in heads if row.result_name == result.name]
             print_rows(result.name, rows, ["label", "value"])
 
 
 def _is_word_list() -> Column:
-    return F.col("result_name").isin(list(WORD_LISTS.values()))
+    return ~F.col("result_name").isin(TOTALS.name, ACTIVITY.name, STARS.name)
 
 
 def _display_order() -> list[Column]:

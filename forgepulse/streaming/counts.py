@@ -1,6 +1,5 @@
 """Streams that count and time the line feed."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,14 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import BATCH_SECONDS, TRACKED_LANGUAGES
-from forgepulse.functions.clock import add_seconds, seconds_between
+from forgepulse.functions.clock import add_seconds, batch_end, seconds_between
 from forgepulse.operators.records import line_records
 from forgepulse.operators.series import BATCH_KEYS, batch_counts, count_history, running_counts
 from forgepulse.sources.lines import valid_lines
+from forgepulse.sources.tables import stream_reader
 from forgepulse.streaming.job import StreamJob, batch_window, limit_lateness
+from forgepulse.streaming.lateness import FeedClock
 
-logger = logging.getLogger(__name__)
-
+# 9999-12-31 in seconds, where a silence that still lasts is filed.
+END_OF_TIME = 253_402_214_400
+TOTAL_SCHEMA = "language string, repo_count bigint"
 COUNT_SCHEMA = "batch_time timestamp, language string, repo_count bigint"
 
 
@@ -24,8 +26,7 @@ class RunningTotals(StreamJob):
     """Keeps the number of valid lines per language since the start."""
 
     def declare_outputs(self) -> None:
-        schema = "language string, repo_count bigint"
-        self.totals = self.output_table("totals", schema, ["language"])
+        self.totals = self.output_table("totals", TOTAL_SCHEMA, ["language"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return running_counts(valid_lines(stream))
@@ -48,21 +49,28 @@ class TotalsHistory(StreamJob):
     def declare_outputs(self) -> None:
         schema = "batch_time timestamp, language string, batch_count bigint, repo_count bigint"
         self.counts = self.output_table("counts", COUNT_SCHEMA, BATCH_KEYS)
+        self.totals = self.output_table("totals", TOTAL_SCHEMA, ["language"])
         self.history = self.output_table("history", schema, BATCH_KEYS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return batch_counts(line_records(stream))
 
     def publish(self, changes: DataFrame, version: int) -> None:
+        signed = self.counts.signed_changes(changes, version)
+        gains = signed.withColumn("repo_count", F.col("sign") * F.col("repo_count"))
         self.counts.upsert(changes, version)
+        self.totals.add(gains, version)
         oldest = changes.select(F.min(F.unix_seconds("batch_time"))).first()[0]
-        # All earlier batches are folded into one, which serves as the opening balance.
+        # What the totals hold beyond the later batches serves as one opening batch.
         opening = F.timestamp_seconds(F.lit(oldest - BATCH_SECONDS))
-        counts = (
-            self.counts.read()
-            .groupBy(F.greatest("batch_time", opening).alias("batch_time"), "language")
+        later = self.counts.read().where(F.col("batch_time") > opening)
+        balances = (
+            self.totals.read()
+            .union(later.select("language", -F.col("repo_count")))
+            .groupBy(opening.alias("batch_time"), "language")
             .agg(F.sum("repo_count").alias("repo_count"))
         )
+        counts = later.unionByName(balances.where(F.col("repo_count") > 0))
         self.history.upsert(count_history(counts).where(F.col("batch_time") > opening), version)
 
     def result(self) -> DataFrame:
@@ -74,7 +82,8 @@ class ClosingCounts(StreamJob):
     """Counts lines per batch in bounded memory: a batch is appended once, when it closes.
 
     A batch closes when the feed's time is ``grace_seconds`` past its end. Its state is then
-    dropped, and so is any line that still arrives for it.
+    dropped, and so is any line that still arrives for it. ``clock`` says at any time how many did;
+    Spark's own count of late rows will not do, since it is taken after lines are added up.
     """
 
     grace_seconds: int = 120
@@ -83,24 +92,36 @@ class ClosingCounts(StreamJob):
 
     def declare_outputs(self) -> None:
         self.counts = self.output_table("counts", COUNT_SCHEMA, BATCH_KEYS)
+        self.clock = FeedClock(self, "lines")
         self.ticks_path = self.output_path("ticks")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Ticks are times without a language. They move the watermark and are not counted."""
+        """Ticks are times without a language. They move the watermark and are not counted.
+
+        Beside the batches that close, the time of every line is passed on, to count the overdue.
+        """
         tick_files = f"{self.ticks_path}/*.parquet"
-        ticks = self.spark.readStream.schema("received_at timestamp").parquet(tick_files)
+        ticks = stream_reader(self.spark).schema("received_at timestamp").parquet(tick_files)
+        lines = valid_lines(stream).select("received_at", "language")
+        times = lines.unionByName(ticks, allowMissingColumns=True)
         counts = (
-            valid_lines(stream)
-            .select("received_at", "language")
-            .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("received_at", f"{self.grace_seconds} seconds")
+            times.withWatermark("received_at", f"{self.grace_seconds} seconds")
             .groupBy(batch_window("received_at"), "language")
             .agg(F.count("language").alias("repo_count"))
         )
-        return counts.where(F.col("repo_count") > 0).withColumn("batch_time", F.col("window.end"))
+        closed = counts.where(F.col("repo_count") > 0).select(
+            F.col("window.end").alias("batch_time"), "language", "repo_count"
+        )
+        return closed.unionByName(times, allowMissingColumns=True)
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        self.counts.upsert(changes, version)
+        closed = changes.where(F.col("repo_count").isNotNull())
+        if not closed.isEmpty():
+            self.counts.upsert(closed, version)
+        # Spark drops by the watermark under which the micro-batch before this one was run.
+        watermark = add_seconds(self.clock.now(before=version - 1), -self.grace_seconds)
+        is_closed = batch_end("received_at", BATCH_SECONDS) <= watermark
+        self.clock.advance(changes, "received_at", is_closed & F.isnotnull("language"), version)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -111,17 +132,6 @@ class ClosingCounts(StreamJob):
         tick = lines.select(closing_time.alias("received_at")).dropna()
         tick.write.mode("append").parquet(self.ticks_path)
 
-    def report_dropped(self, lines: DataFrame) -> int:
-        """Log and return how many of the consumed ``lines`` came after their batch had closed.
-
-        Spark's own count of late rows will not do: it is taken after lines are added up.
-        """
-        counted = self.result().select(F.sum("repo_count")).first()[0] or 0
-        closed_up_to = self.result().select(F.max("batch_time")).scalar()
-        dropped = line_records(lines).where(F.col("batch_time") <= closed_up_to).count() - counted
-        logger.log(logging.WARNING if dropped else logging.INFO, "%d lines were overdue", dropped)
-        return dropped
-
 
 @dataclass
 class SilenceAlerts(StreamJob):
@@ -141,11 +151,11 @@ class SilenceAlerts(StreamJob):
             "slot timestamp, language string, first_at timestamp, last_at timestamp",
             ["slot", "language"],
         )
-        self.alerts = self.output_table(
-            "alerts",
-            "language string, silent_from timestamp, resumed_at timestamp, silent_seconds double",
-            ["silent_from", "language"],
-        )
+        schema = """
+            until timestamp, language string, silent_from timestamp, resumed_at timestamp,
+            silent_seconds double
+        """
+        self.alerts = self.output_table("alerts", schema, ["until", "language"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Other languages go under null: they only show how far the feed's time has come."""
@@ -159,22 +169,29 @@ class SilenceAlerts(StreamJob):
 
     def publish(self, changes: DataFrame, version: int) -> None:
         self.slots.upsert(changes, version)
-        oldest_change = changes.select(F.min("slot")).scalar()
-        may_differ = F.col("resumed_at").isNull() | (F.col("resumed_at") >= oldest_change)
+        oldest = F.timestamp_seconds(
+            F.lit(changes.select(F.min(F.unix_seconds("slot"))).first()[0])
+        )
+        since, may_differ = add_seconds(oldest, -self.seconds), F.col("until") >= oldest
         outdated = self.alerts.read(before=version).where(may_differ)
-        self.alerts.upsert(self._silences().where(may_differ), version, replacing=outdated)
+        # A language's last line before the recent slots is where one of its stored silences begins.
+        start = F.col("silent_from")
+        earlier = outdated.where(start < since).select(start, "language", start, start)
+        slots = self.slots.read().where(F.col("slot") >= since).union(earlier)
+        self.alerts.upsert(self._silences(slots).where(may_differ), version, replacing=outdated)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where(F.col("silent_seconds") > self.seconds).drop("until")
 
-    def _silences(self) -> DataFrame:
-        now = self.slots.read().select(F.max("last_at")).scalar()
+    def _silences(self, slots: DataFrame) -> DataFrame:
+        """The long gaps after these slots, and the one that still lasts however short it is."""
+        now = slots.select(F.max("last_at")).scalar()
         resumed_at = F.lead("first_at").over(Window.partitionBy("language").orderBy("slot"))
         length = seconds_between("silent_from", F.coalesce("resumed_at", now))
+        until = F.coalesce("resumed_at", F.timestamp_seconds(F.lit(END_OF_TIME)))
         return (
-            self.slots.read()
-            .where(F.col("language").isNotNull())
+            slots.where(F.col("language").isNotNull())
             .withColumns({"silent_from": F.col("last_at"), "resumed_at": resumed_at})
-            .withColumn("silent_seconds", length)
-            .where(F.col("silent_seconds") > self.seconds)
+            .withColumns({"silent_seconds": length, "until": until})
+            .where((F.col("silent_seconds") > self.seconds) | F.isnull("resumed_at"))
         )

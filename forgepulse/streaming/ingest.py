@@ -1,12 +1,15 @@
 """Streams that land raw input as typed tables: text lines, observations and posted results."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.config import TRACKED_LANGUAGES, all_results
+from forgepulse.functions.aggregates import exact_sum
 from forgepulse.operators.records import clean_records, drop_null_language, observation_order
-from forgepulse.sinks.files import replace_partitions
+from forgepulse.sinks.files import append_once
 from forgepulse.sources.lines import decode_lines, invalid_lines, valid_lines
 from forgepulse.sources.posts import valid_posts
 from forgepulse.sources.tables import read_written
@@ -27,9 +30,8 @@ class LineIngest(StreamJob):
         return stream.select("received_at", "value")
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        lines = changes.withColumn("delivery", F.lit(version))
-        replace_partitions(valid_lines(lines), self.table_path, "delivery")
-        replace_partitions(invalid_lines(lines), self.quarantine_path, "delivery")
+        append_once(valid_lines(changes), self.table_path, version)
+        append_once(invalid_lines(changes), self.quarantine_path, version)
 
     def typed_lines(self) -> DataFrame:
         """The valid lines so far."""
@@ -41,16 +43,16 @@ class LineIngest(StreamJob):
         return read_written(self.spark, self.quarantine_path, "received_at timestamp, value string")
 
     def result(self) -> DataFrame:
-        """What both outputs hold, by first field."""
+        """What both outputs hold, by first field. A ``star_sum`` beyond a bigint is null."""
         rejected = decode_lines(self.quarantined_lines()).select("language")
         lines = self.typed_lines().unionByName(rejected, allowMissingColumns=True)
         figures = lines.groupBy("language").agg(
             F.count("stars").alias("valid_lines"),
             F.count_if(F.col("stars").isNull()).alias("invalid_lines"),
-            F.sum("stars").alias("star_sum"),
+            exact_sum("stars").alias("star_sum"),
             F.sum(F.length("description")).alias("description_chars"),
         )
-        return figures.fillna(0)
+        return figures.fillna(0).withColumn("star_sum", F.col("star_sum").try_cast("bigint"))
 
 
 @dataclass
@@ -89,6 +91,8 @@ class RecordCollector(StreamJob):
 class PostReceiver(StreamJob):
     """Keeps the newest valid post of each result. Invalid and overtaken posts replace nothing."""
 
+    languages: Sequence[str] = TRACKED_LANGUAGES
+
     def declare_outputs(self) -> None:
         schema = """
             result_name string, post_id bigint, posted_at timestamp, payload string,
@@ -98,7 +102,8 @@ class PostReceiver(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         post = F.struct("posted_at", "post_id", "payload", F.size("labels").alias("entry_count"))
-        posts = valid_posts(stream).select("result_name", post.alias("post"))
+        valid = valid_posts(stream, all_results(self.languages))
+        posts = valid.select("result_name", post.alias("post"))
         newest = posts.groupBy("result_name").agg(F.max("post").alias("post"))
         return newest.select("result_name", "post.*")
 

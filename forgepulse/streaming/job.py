@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse import filesystem
 from forgepulse.config import BATCH_SECONDS
+from forgepulse.session import STATE_DEFAULTS, unchosen
 from forgepulse.sinks.keyed_table import KeyedTable
 from forgepulse.sources.tables import empty_table
-from forgepulse.workspace import cached, fresh_folder
+from forgepulse.workspace import cached, fresh_folder, session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ Sink = Callable[[DataFrame, int], None]
 # Keeps a small micro-batch from being written as one tiny file per state partition.
 MIN_ROWS_PER_TASK = 20_000
 # Every other field of a job decides what its saved counts mean.
-CHANGEABLE_FIELDS = ("spark", "output_dir", "state_dir", "max_lateness")
+CHANGEABLE_FIELDS = ("spark", "output_dir", "state_dir", "max_lateness", "tracked")
 
 
 def batch_window(time: str, seconds: int = BATCH_SECONDS) -> Column:
@@ -82,7 +83,8 @@ def checkpointed_run(
 
     writer = changes.writeStream.outputMode(output_mode).option("checkpointLocation", state_dir)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.foreachBatch(deliver).trigger(**trigger).start()
+    with session_settings(changes.sparkSession, unchosen(changes.sparkSession, STATE_DEFAULTS)):
+        return writer.foreachBatch(deliver).trigger(**trigger).start()
 
 
 @dataclass
@@ -149,11 +151,12 @@ class StreamJob(ABC):
         digest = hashlib.sha256(json.dumps([type(self).__name__, *fixed]).encode()).hexdigest()[:16]
         places = [f"{folder}/_run" for folder in (self.output_dir, self.state_dir)]
         in_output, in_state = (filesystem.child_names(self.spark, place) for place in places)
-        if in_output != in_state:
+        # A start that died between the two marks has left nothing else in the output folder.
+        published = set(filesystem.child_names(self.spark, self.output_dir)) - {"_run", "state"}
+        if in_output != in_state and (in_state or published):
             raise ValueError(f"{self.state_dir} is not the state folder of {self.output_dir}")
-        if not in_state:
-            mark = f"{digest}-{uuid.uuid4().hex}"
-            for place in places:
-                filesystem.create_empty_file(self.spark, f"{place}/{mark}")
-        elif not in_state[0].startswith(digest):
+        mark = in_output[0] if in_output else f"{digest}-{uuid.uuid4().hex}"
+        if not mark.startswith(digest):
             raise ValueError(f"{self.state_dir} was begun by another job or with other settings")
+        for place in places:
+            filesystem.create_empty_file(self.spark, f"{place}/{mark}")

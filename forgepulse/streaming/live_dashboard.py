@@ -8,101 +8,94 @@ from pyspark.sql import functions as F
 
 from forgepulse.config import TRACKED_LANGUAGES
 from forgepulse.operators.displays import language_list
+from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.records import clean_records, filter_languages, item_order
 from forgepulse.operators.words import (
+    merge_top_words,
     record_tallies,
     tally_records_and_words,
     top_words,
     word_list_text,
     word_tallies,
 )
-from forgepulse.sources.pages import explode_items, is_complete_item, parse_pages
-from forgepulse.streaming.job import StreamJob, batch_window, limit_lateness
+from forgepulse.streaming.job import StreamJob
+from forgepulse.streaming.push_chart import PushChart, batched_items
 
 RECORD_SCHEMA = """
     batch_time timestamp, full_name string, language string, stars bigint, description string,
-    pushed_as array<string>
+    poll_id bigint, pushed_at timestamp, query_language string, position bigint
 """
+RECORD_KEYS = ["batch_time", "full_name"]
 TALLY_SCHEMA = "language string, word string, uses bigint, star_sum decimal(38,0)"
+LEADER_SCHEMA = "language string, word_rank bigint, word string, word_count bigint"
 FIGURE_SCHEMA = """
-    language string, repo_count bigint, star_average double, pushed_count bigint,
-    top_words string, batch_time timestamp
+    language string, repo_count bigint, star_average double, pushed_count bigint, top_words string
 """
 
 
 @dataclass
 class LiveDashboard(StreamJob):
-    """Totals, mean stars and top words since the start, and the newest batch's pushes.
+    """Totals, mean stars and top words since the start, and the ``chart`` of recent pushes.
 
-    A late page can replace a stored record. Its predecessor is then taken out of the tallies
+    The job keeps nothing in Spark's state: first sightings are settled against the stored records
+    of their batches. A late page can replace one. Its predecessor is then taken out of the tallies
     again, so that the figures are exact without the records ever being counted anew.
     """
 
     languages: Sequence[str] = TRACKED_LANGUAGES
-    max_lateness: str | None = None
+
+    output_mode = "append"
 
     def declare_outputs(self) -> None:
-        self.records = self.output_table("records", RECORD_SCHEMA, ["batch_time", "full_name"])
+        self.records = self.output_table("records", RECORD_SCHEMA, RECORD_KEYS)
         self.tallies = self.output_table("tallies", TALLY_SCHEMA, ["language", "word"])
+        self.leaders = self.output_table("leaders", LEADER_SCHEMA, ["language", "word_rank"])
         self.figures = self.output_table("figures", FIGURE_SCHEMA, ["language"])
+        self.chart = PushChart(self)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Each repository's first item per batch, and the languages it was pushed under there.
-
-        Failed pages and unusable items go under a null name: they too move the clock on.
-        """
-        pages = parse_pages(limit_lateness(stream, "observed_at", self.max_lateness))
-        items = (
-            explode_items(pages, keep_empty=True)
-            .withColumn("full_name", F.when(is_complete_item(), F.col("full_name")))
-            .select("*", batch_window("observed_at"))
-        )
-        pushed = F.col("pushed_at")
-        is_fresh = (pushed >= F.col("window.start")) & (pushed < F.col("window.end"))
-        pushed_as = [
-            F.when(F.bool_or(is_fresh & (F.col("language") == language)), language)
-            for language in self.languages
-        ]
-        row = F.struct("language", "stars", "description")
-        firsts = items.groupBy("full_name", "window").agg(
-            F.min_by(row, F.struct(*item_order())).alias("first"),
-            F.array_compact(F.array(*pushed_as)).alias("pushed_as"),
-        )
-        batch_time = F.col("window.end").alias("batch_time")
-        return clean_records(firsts.select(batch_time, "full_name", "first.*", "pushed_as"))
+        return batched_items(stream).select(*self.records.columns)
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        records = changes.where(F.col("full_name").isNotNull())
-        signed = filter_languages(self.records.signed_changes(records, version), self.languages)
-        self.records.upsert(records, version)
+        def firsts(items: DataFrame) -> DataFrame:
+            return first_per_key(items, RECORD_KEYS, item_order())
+
+        sighted = clean_records(firsts(changes.where(F.isnotnull("full_name"))))
+        self.records.merge(sighted, version, firsts)
+        signed = filter_languages(self.records.newest_changes(), self.languages)
         self.tallies.add(tally_records_and_words(signed, self.languages, "sign"), version)
-        self.figures.upsert(self._figures(changes, version), version)
+        self._update_leaders(version)
+        self.chart.update(changes, language_list(self.spark, self.languages), version)
+        self.figures.rewrite(self._figures(), version)
 
     def result(self) -> DataFrame:
         """One row for each language, also before its first record."""
         languages = language_list(self.spark, self.languages).select("language")
-        figures = self.figures.read().drop("batch_time")
-        return _zero_fill(languages.join(figures, "language", "left"))
-
-    def _figures(self, changes: DataFrame, version: int) -> DataFrame:
-        previous = self.figures.read(before=version)
-        batches = previous.select("batch_time").union(changes.select("batch_time"))
-        newest_end = batches.select(F.max(F.unix_seconds("batch_time"))).first()[0]
-        newest = F.timestamp_seconds(F.lit(newest_end))
-        pushes = (
-            self.records.read()
-            .where(F.col("batch_time") == newest)
-            .select(F.explode("pushed_as").alias("language"))
-            .groupBy("language")
-            .agg(F.count("*").alias("pushed_count"))
-        )
-        tallies = self.tallies.read()
-        word_lists = word_list_text(top_words(word_tallies(tallies)))
-        figures = language_list(self.spark, self.languages).withColumn("batch_time", newest)
-        for part in (record_tallies(tallies), pushes, word_lists):
-            figures = figures.join(part, "language", "left")
-        return _zero_fill(figures)
+        figures = languages.join(self.figures.read(), "language", "left")
+        return figures.fillna({"repo_count": 0, "pushed_count": 0, "top_words": ""})
 
+    def _update_leaders(self, version: int) -> None:
+        """Rank the previous leaders together with the words that changed.
 
-def _zero_fill(figures: DataFrame) -> DataFrame:
-    return figures.fillna({"repo_count": 0, "pushed_count": 0, "top_words": ""})
+        Another word can move up only if a leader's count fell. Just then is its language's whole
+        vocabulary ranked again.
+        """
+        previous, changed = self.leaders.read(before=version), self.tallies.newest_rows()
+        fallen = previous.join(changed, ["language", "word"]).where("uses < word_count")
+        shaken = [row.language for row in fallen.select("language").distinct().collect()]
+        entries = previous.unionByName(top_words(word_tallies(changed)))
+        steady = merge_top_words(entries.where(~F.col("language").isin(shaken)))
+        ranked_anew = top_words(word_tallies(filter_languages(self.tallies.read(), shaken)))
+        self.leaders.rewrite(steady.unionByName(ranked_anew), version)
+
+    def _figures(self) -> DataFrame:
+        newest_point = F.max_by("pushed_count", "point_no").alias("pushed_count")
+        parts = (
+            record_tallies(self.tallies.read()),
+            self.chart.points.read().groupBy("language").agg(newest_point),
+            word_list_text(self.leaders.read()),
+        )
+        figures = language_list(self.spark, self.languages)
+        for part in parts:
+            figures = figures.join(part, "language", "left")
+        return figures

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forgepulse.config import BATCH_SECONDS
 from forgepulse.functions.clock import add_seconds, floor_time
 from forgepulse.streaming.job import StreamJob
-from forgepulse.workspace import broadcast_if_small
+from forgepulse.workspace import materialize
 
 SIGHTING_SCHEMA = """
     slot timestamp, full_name string, seq bigint, query_language string, observed_at timestamp
@@ -38,7 +38,9 @@ class CrossFeedOverlap(StreamJob):
     output_mode = "append"
 
     def declare_outputs(self) -> None:
-        self.sightings = self.output_table("sightings", SIGHTING_SCHEMA, ["slot", "seq"])
+        self.sightings = self.output_table(
+            "sightings", SIGHTING_SCHEMA, ["slot", "full_name", "seq"]
+        )
         self.matches = self.output_table("matches", MATCH_SCHEMA, MATCH_KEYS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -49,11 +51,12 @@ class CrossFeedOverlap(StreamJob):
         """Add the matches that the new sightings make: their own and those of older neighbours."""
         self.sightings.upsert(changes.distinct(), version)
         # A new sighting can match a row one slot away, which may have had a match two slots away.
-        since = add_seconds(F.min("slot"), -2 * self.seconds).alias("since")
-        until = add_seconds(F.max("slot"), 2 * self.seconds).alias("until")
-        reach = broadcast_if_small(changes.groupBy("full_name").agg(since, until))
-        after = self._matches_within(self.sightings.read(), reach)
-        before = self._matches_within(self.sightings.read(before=version), reach)
+        steps = F.explode(F.lit([step * self.seconds for step in range(-2, 3)])).alias("step")
+        around = changes.select("slot", "full_name").distinct().select("*", steps)
+        near = around.select(add_seconds("slot", F.col("step")).alias("slot"), "full_name")
+        neighbours = materialize(self.sightings.lookup(near, before=version))
+        after = feed_matches(materialize(neighbours.unionByName(changes).distinct()), self.seconds)
+        before = feed_matches(neighbours, self.seconds)
         signed = after.unionByName(before.withColumn("matched_rows", -F.col("matched_rows")))
         gains = _add_matches(signed).where(F.col("matched_rows") > 0)
         self.matches.merge(gains, version, _add_matches)
@@ -61,16 +64,12 @@ class CrossFeedOverlap(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _matches_within(self, sightings: DataFrame, reach: DataFrame) -> DataFrame:
-        slot = F.col("slot")
-        recent = sightings.where(slot >= reach.select(F.min("since")).scalar())
-        near = recent.join(reach, "full_name").where(slot.between(F.col("since"), F.col("until")))
-        return feed_matches(near.select(*sightings.columns), self.seconds)
-
 
 def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
     """Matches among distinct sightings whose ``slot`` is their time rounded down to ``seconds``."""
     keys, time = ["full_name", "slot", "query_language"], F.col("observed_at")
+    # Sightings share the time of their poll, so even a burst of them is only a few instants.
+    instants = sightings.groupBy(*keys, time).count()
     span = F.struct(
         F.col("query_language").alias("feed"),
         add_seconds(F.min(time), -seconds).alias("start"),
@@ -82,7 +81,7 @@ def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
         .rangeBetween(-seconds, seconds)
     )
     neighbours = (
-        sightings.groupBy(*keys)
+        instants.groupBy(*keys)
         .agg(span.alias("span"))
         .withColumn("spans", F.collect_list("span").over(beside))
         .withColumn("spans", F.filter("spans", lambda span: span.feed != F.col("query_language")))
@@ -93,11 +92,11 @@ def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
         return time.between(other.start, other.end)
 
     return (
-        sightings.join(neighbours, keys)
+        instants.join(neighbours, keys)
         .withColumn("other_feed", F.explode(F.array_distinct(F.filter("spans", covers).feed)))
         .groupBy(*MATCH_KEYS)
         .agg(
-            F.count("*").alias("matched_rows"),
+            F.sum("count").alias("matched_rows"),
             F.min(time).alias("first_matched"),
             F.max(time).alias("last_matched"),
         )

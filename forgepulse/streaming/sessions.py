@@ -1,128 +1,197 @@
-"""Sessions of activity per repository, which late rows may still extend or join.
+"""Sessions of activity per repository, either open to late rows for ever or closing for good.
 
 Spark's session windows cannot publish a session before it is final, and would gather a busy
-repository's whole session in one state entry. Here sightings are summed up in slots as long as the
-gap. A slot always lies inside one session, so sessions can be put together from slots alone.
+repository's whole session in one state entry. Here new sightings are summed up in slots as long as
+the gap, and the slots are merged into the stored summaries of the sessions that they reach. For
+the count of different pushes, each push is stored once per session, with a time it was seen there.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.clock import add_seconds, batch_end, seconds_between
+from forgepulse.sinks.files import append_once
+from forgepulse.sinks.keyed_table import KeyedTable
+from forgepulse.sources.tables import read_written
 from forgepulse.streaming.job import StreamJob
-from forgepulse.workspace import broadcast_if_small, cached
+from forgepulse.streaming.lateness import FeedClock
+from forgepulse.workspace import materialize
 
-SLOT_SCHEMA = """
-    slot_end timestamp, full_name string, pushed_at timestamp,
-    first_seen timestamp, last_seen timestamp, sightings bigint, max_stars bigint
-"""
-SLOT_KEYS = ["slot_end", "full_name", "pushed_at"]
 SESSION_SCHEMA = """
     full_name string, first_seen timestamp, last_seen timestamp,
     sightings bigint, push_count bigint, max_stars bigint
 """
+SESSION = ["full_name", "first_seen", "last_seen"]
+PUSH_SCHEMA = "pushed_at timestamp, full_name string, observed_at timestamp"
 
 
 @dataclass
-class ActivitySessions(StreamJob):
-    """Publishes sessions, open ones too. A gap of more than ``gap_seconds`` starts a new one.
-
-    Copies are recognised by a table of the ids seen so far. Ids rise as rows are stored, so a
-    micro-batch usually reads only the end of that table.
-    """
+class _SessionJob(StreamJob):
+    """What both kinds share. A gap of more than ``gap_seconds`` starts a new session."""
 
     gap_seconds: int = 300
 
     output_mode = "append"
 
     def declare_outputs(self) -> None:
-        self.seen = self.output_table("seen", "seq bigint", ["seq"])
-        self.slots = self.output_table("slots", SLOT_SCHEMA, SLOT_KEYS)
+        self.seen = self.output_table("seen", "seq bigint, observed_at timestamp", ["seq"])
+        self.pushes = self.output_table(
+            "pushes", PUSH_SCHEMA, ["pushed_at", "full_name", "observed_at"]
+        )
         self.sessions = self.output_table("sessions", SESSION_SCHEMA, ["last_seen", "full_name"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "full_name", "observed_at", "pushed_at", "stars")
 
+    def _unseen(self, rows: DataFrame, version: int) -> DataFrame:
+        copies = self.seen.lookup(rows, before=version)
+        return materialize(rows.distinct().join(copies, "seq", "left_anti"))
+
+    def _extend(
+        self, stored: DataFrame, rows: DataFrame, version: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``stored`` sessions with ``rows`` merged in, and the pushes that are new to them."""
+        rows = rows.withColumn("slot_end", batch_end("observed_at", self.gap_seconds))
+        parts = materialize(_place_in_sessions(stored, rows, self.gap_seconds))
+        pushes = (
+            rows.where(F.isnotnull("pushed_at"))
+            .groupBy("full_name", "slot_end", "pushed_at")
+            .agg(F.min("observed_at").alias("seen_at"))
+            .join(parts.select("slot_end", *SESSION), ["full_name", "slot_end"])
+            .groupBy(*SESSION, "pushed_at")
+            .agg(F.min("seen_at").alias("seen_at"))
+        )
+        known = self.pushes.lookup(rows.select("pushed_at", "full_name").dropna(), before=version)
+        is_known = _lies_in_session() & (F.col("push.pushed_at") == F.col("session.pushed_at"))
+        fresh = pushes.alias("session").join(known.alias("push"), is_known, "left_anti")
+        fresh = materialize(fresh.withColumnRenamed("seen_at", "observed_at"))
+
+        gains = fresh.select(*SESSION, F.lit(1).alias("push_count"))
+        gains = gains.unionByName(self._counted_twice(parts, version))
+        sessions = parts.unionByName(gains, allowMissingColumns=True).groupBy(*SESSION)
+        sums = (F.sum(name).alias(name) for name in ("sightings", "push_count"))
+        return sessions.agg(*sums, F.max("max_stars").alias("max_stars")).fillna(0), fresh
+
+    def _counted_twice(self, parts: DataFrame, version: int) -> DataFrame:
+        """A negative ``push_count`` where stored sessions that shared pushes have become one."""
+        stored = parts.where(F.isnull("slot_end")).groupBy(*SESSION)
+        joined = stored.agg(F.count("*").alias("n"), F.sum("push_count").alias("apart"))
+        joined = joined.where(F.col("n") > 1)
+        since = _time_in(joined, F.min("first_seen"))
+        names = joined.select("full_name")
+        pushes = self.pushes.lookup(names, before=version, where=F.col("observed_at") >= since)
+        inside = joined.alias("session").join(pushes.alias("push"), _lies_in_session())
+        surplus = (F.count_distinct("pushed_at") - F.max("apart")).alias("push_count")
+        return inside.groupBy("session.full_name", "first_seen", "last_seen").agg(surplus)
+
+
+@dataclass
+class ActivitySessions(_SessionJob):
+    """Publishes sessions, open ones too, and revises them when late rows extend or join them.
+
+    Copies are recognised by a table of the ids seen so far. Ids rise as rows are stored, so a
+    micro-batch usually reads only the end of that table.
+    """
+
     def publish(self, changes: DataFrame, version: int) -> None:
-        copies = self.seen.lookup(changes, before=version)
-        with cached(changes.distinct().join(copies, "seq", "left_anti")) as new_rows:
-            figures = self._as_slots(new_rows)
-            self.seen.upsert(new_rows, version)
-            self.slots.merge(_combine_slots(figures), version, _combine_slots)
-            self._rebuild_sessions(_earliest(figures), version)
+        rows = self._unseen(changes, version)
+        reopened = self._within_reach(rows, version)
+        sessions, pushes = self._extend(reopened, rows, version)
+        self.seen.upsert(rows, version)
+        self.pushes.upsert(pushes, version)
+        self.sessions.upsert(sessions, version, replacing=reopened)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _as_slots(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            batch_end("observed_at", self.gap_seconds).alias("slot_end"),
-            "full_name",
-            "pushed_at",
-            F.col("observed_at").alias("first_seen"),
-            F.col("observed_at").alias("last_seen"),
-            F.lit(1).alias("sightings"),
-            F.col("stars").alias("max_stars"),
-        )
+    def _within_reach(self, rows: DataFrame, version: int) -> DataFrame:
+        since = add_seconds(F.min("observed_at"), -self.gap_seconds)
+        until = add_seconds(F.max("observed_at"), self.gap_seconds)
+        reach = rows.groupBy("full_name").agg(since.alias("since"), until.alias("until"))
+        is_recent = F.col("last_seen") >= _time_in(rows, since)
+        named = self.sessions.lookup(
+            reach, before=version, where=is_recent
+        ).join(reach, "full_name")
+        reached = named.where("last_seen >= since AND first_seen <= until")
+        return materialize(reached.select(*self.sessions.columns))
 
-    def _rebuild_sessions(self, touched: DataFrame, version: int) -> None:
-        """Replace the sessions that the new rows can reach; older ones are left as they are."""
-        reach = add_seconds("since", -self.gap_seconds)
-        reopened = (
-            self.sessions.read(before=version)
-            .where(F.col("last_seen") >= touched.select(F.min(reach)).scalar())
-            .join(touched, "full_name")
-            .where(F.col("last_seen") >= reach)
-        )
-        times = reopened.select("full_name", "first_seen").union(touched)
-        starts = broadcast_if_small(_earliest(times))
-        slots = (
-            self.slots.read()
-            .where(F.col("slot_end") > starts.select(F.min("since")).scalar())
-            .join(starts, "full_name")
-            .where(F.col("slot_end") > F.col("since"))
-        )
-        self.sessions.upsert(sessions_from_slots(slots, self.gap_seconds), version, reopened)
 
+@dataclass
+class ClosingSessions(_SessionJob):
+    """Appends each session to ``closed`` once the feed's time is a gap and a grace past its end.
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("full_name").agg(F.min("first_seen").alias("since"))
+    A row that is ``grace_seconds`` or more behind an earlier micro-batch is dropped, and counted
+    in ``clock``. Only open sessions, their pushes and the ids within the grace are remembered.
+    """
 
+    grace_seconds: int = 120
 
-def _combine_slots(slots: DataFrame) -> DataFrame:
-    return slots.groupBy(*SLOT_KEYS).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("sightings").alias("sightings"),
-        F.max("max_stars").alias("max_stars"),
-    )
+    def declare_outputs(self) -> None:
+        super().declare_outputs()
+        self.clock = FeedClock(self, "rows")
+        self.closed_path = self.output_path("closed")
+
+    def publish(self, changes: DataFrame, version: int) -> None:
+        deadline = add_seconds(self.clock.now(before=version), -self.grace_seconds)
+        is_overdue = F.coalesce(F.col("observed_at") <= deadline, F.lit(False))
+        self.clock.advance(changes.distinct(), "observed_at", is_overdue, version)
+        rows = self._unseen(changes.where(~is_overdue), version)
+        sessions, pushes = self._extend(self.sessions.read(before=version), rows, version)
+
+        sessions, deadline = materialize(sessions), add_seconds(
+            self.clock.now(), -self.grace_seconds
+        )
+        is_open = add_seconds("last_seen", self.gap_seconds) > deadline
+        append_once(sessions.where(~is_open), self.closed_path, version)
+        still_open = sessions.where(is_open).alias("session")
+        pushes = self._with_stored(self.pushes, pushes, version).alias("push")
+        ids = self._with_stored(self.seen, rows, version)
+        self.seen.rewrite(ids.where(F.col("observed_at") > deadline).hint("rebalance"), version)
+        kept = pushes.join(still_open, _lies_in_session(), "left_semi")
+        self.pushes.rewrite(kept.hint("rebalance"), version)
+        self.sessions.rewrite(still_open, version)
+
+    def closed_sessions(self) -> DataFrame:
+        """The sessions that will never change again."""
+        return read_written(self.spark, self.closed_path, SESSION_SCHEMA)
 
+    def result(self) -> DataFrame:
+        """The closed sessions, and those that are still open as they stand."""
+        return self.closed_sessions().unionByName(self.sessions.read())
 
-def sessions_from_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions from figures per repository, slot and push.
+    @staticmethod
+    def _with_stored(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
+        return table.read(before=version).unionByName(rows.select(*table.columns))
 
-    Only one row per slot is sorted to find the gaps. Pushes are then counted by an aggregate.
-    """
-    keys = ["full_name", "slot_end"]
-    span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    in_time = Window.partitionBy("full_name").orderBy("slot_end")
-    gap = seconds_between(F.lag("last_seen").over(in_time), "first_seen")
-    numbered = (
-        slots.groupBy(*keys)
-        .agg(*span)
-        .withColumn("follows_gap", gap > gap_seconds)
-        .select(*keys, F.count_if("follows_gap").over(in_time).alias("session_no"))
+
+def _place_in_sessions(stored: DataFrame, rows: DataFrame, gap_seconds: int) -> DataFrame:
+    """Stored sessions and the slots of new rows, each with the span of its whole session."""
+    slots = rows.groupBy("full_name", "slot_end").agg(
+        F.min("observed_at").alias("first_seen"),
+        F.max("observed_at").alias("last_seen"),
+        F.count("*").alias("sightings"),
+        F.max("stars").alias("max_stars"),
     )
+    in_time = Window.partitionBy("full_name").orderBy("first_seen", "slot_end")
+    reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy("full_name", "session_no")
     return (
-        slots.join(numbered, keys)
-        .groupBy("full_name", "session_no")
-        .agg(
-            *span,
-            F.sum("sightings").alias("sightings"),
-            F.count_distinct("pushed_at").alias("push_count"),
-            F.max("max_stars").alias("max_stars"),
-        )
-        .drop("session_no")
+        slots.unionByName(stored, allowMissingColumns=True)
+        .withColumn("follows_gap", seconds_between(reached, "first_seen") > gap_seconds)
+        .withColumn("session_no", F.count_if("follows_gap").over(in_time))
+        .withColumn("first_seen", F.min("first_seen").over(session))
+        .withColumn("last_seen", F.max("last_seen").over(session))
     )
+
+
+def _lies_in_session() -> Column:
+    """Whether the row named ``push`` was seen in the row named ``session``."""
+    is_same = F.col("push.full_name") == F.col("session.full_name")
+    return is_same & F.col("push.observed_at").between(F.col("first_seen"), F.col("last_seen"))
+
+
+def _time_in(rows: DataFrame, time: Column) -> Column:
+    """An aggregate time as a literal, which a file scan can use."""
+    return F.timestamp_micros(F.lit(rows.select(F.unix_micros(time)).first()[0]).cast("bigint"))

@@ -3,9 +3,9 @@
 from datetime import date
 from pathlib import Path
 
-from forgepulse.operators.records import union_feeds
+from forgepulse.operators.records import order_by_pushed, union_feeds
 from forgepulse.plans import collector, quality
-from tests.building import at, frame, item, page, write_table
+from tests.building import at, frame, item, observation, page, settings, write_table
 from tests.comparing import assert_rows, rows_of
 
 REFUSED = '{"message":"rate limit"}'
@@ -100,3 +100,41 @@ def test_feeds_are_united_by_column_name_with_their_repeats(spark):
     java = frame(spark, "seq bigint, full_name string", [(1, "a/one")])
     python = frame(spark, "full_name string, seq bigint", [("a/one", 2)])
     assert_rows(union_feeds(java, python, java), [(1, "a/one"), (2, "a/one"), (1, "a/one")])
+
+
+def test_a_late_page_before_midnight_leaves_no_line_doubled(spark, tmp_path):
+    feed, written = tmp_path / "feed", []
+    for pages in ([page(0, [item("a/one")])], [page(-1, [item("a/one", stars=1)])], []):
+        collector.collect_pages_to_lines(
+            spark, write_table(tmp_path, "search_pages", pages), str(feed)
+        )
+        written.append({part: part.read_text() for part in feed.rglob("part-*")})
+    assert "".join(written[1].values()) == "Java,1, \n"
+    assert written[2] == written[1]
+
+
+def test_a_body_cannot_bring_its_own_end_marker(spark, tmp_path):
+    # These malformed bodies are made up for the test.
+    listing = '{"items":[{"full_name":"a/b"}]}'
+    bodies = [f'{listing},{{"_end_of_text":{mark}}}] junk' for mark in ("true", '""')]
+    data_dir = write_table(tmp_path, "search_pages", map(page, range(3), [*bodies, listing]))
+    assert_rows(collector.parse_search_pages(spark, data_dir).select("poll_id"), [(2,)])
+
+
+def test_a_day_gets_one_file_however_many_tasks_held_its_rows(spark, awkward_dir, tmp_path):
+    scattered = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scattered):
+        collector.backfill_records(spark, awkward_dir, str(tmp_path))
+        collector.write_lines(spark, awkward_dir, str(tmp_path / "lines"))
+    assert {len(list(day.glob("part-*"))) for day in tmp_path.glob("*/*_date=*")} == {1}
+
+
+def test_oversized_polls_get_the_same_ranks(spark):
+    rows = [observation(seq, 0, "a/one", pushed=t) for seq, t in enumerate([None, 5, 9, 5])]
+    observations = frame(spark, "observations", [*rows, rows[1], observation(9, 15, "a/two")])
+    for rows_per_task in (2, 100):
+        ranked = order_by_pushed(observations, rows_per_task).select("seq", "poll_rank")
+        assert_rows(ranked, [(2, 1), (1, 2), (3, 3), (0, 4), (9, 1)])

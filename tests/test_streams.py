@@ -1,16 +1,19 @@
 """Streaming jobs under disorder, restarts and failures."""
 
 import inspect
+import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from forgepulse import filesystem
 from forgepulse.plans import streams
 from forgepulse.sinks import keyed_table
 from forgepulse.sinks.keyed_table import KeyedTable
-from forgepulse.sources.tables import read_table, stream_table
+from forgepulse.sources.tables import stream_table
 from forgepulse.streaming.analysis import LineAnalysis
 from forgepulse.streaming.counts import ClosingCounts, RunningTotals
 from forgepulse.streaming.ingest import RecordCollector
@@ -36,6 +39,7 @@ SOURCES = {
     streams.stream_star_milestones: "observations",
     streams.stream_totals_history: "wire_lines",
 }
+MOST_TABLES = 6
 WINDOWED = [job for job in SOURCES if "max_lateness" in inspect.signature(job).parameters]
 
 
@@ -68,20 +72,20 @@ def test_result_is_right_after_every_delivery_in_any_order(deliver, tmp_path, jo
 def test_a_failure_after_any_write_loses_and_doubles_nothing(deliver, tmp_path, monkeypatch, job):
     rows = awkward.tables(seed=3)[SOURCES[job]]
     deliver(job, rows[::2])
-    upsert = KeyedTable.upsert
+    write = KeyedTable._write
 
-    def fail_after_writing(*arguments, **options):
-        if upsert(*arguments, **options):
-            raise OSError("a failure made up for the test")
+    def fail_after_writing(*arguments):
+        write(*arguments)
+        raise OSError("a failure made up for the test")
 
-    monkeypatch.setattr(KeyedTable, "upsert", fail_after_writing)
+    monkeypatch.setattr(KeyedTable, "_write", fail_after_writing)
     pending, failures = rows[1::2], 0
     while True:
         try:
             result = deliver(job, pending)
             break
         except StreamingQueryException as error:
-            assert "made up for the test" in str(error) and failures < 3
+            assert "made up for the test" in str(error) and failures < MOST_TABLES
             pending, failures = [], failures + 1
     assert failures
     assert_matches_sql(result, statement_of(job), tmp_path)
@@ -256,7 +260,73 @@ def test_batches_close_once_and_overdue_lines_are_counted(spark, tmp_path):
         query.awaitTermination()
         assert_rows(job.result(), expected)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-    assert job.report_dropped(read_table(spark, data_dir, "wire_lines")) == 3
+    assert job.clock.overdue() == 3
 
     result = streams.stream_closed_counts(spark, data_dir, job.output_dir, feed_has_ended=True)
     assert_rows(result, [*closed, (at(300), "Java", 1), (at(420), "Java", 1)])
+
+
+def test_overdue_lines_can_be_read_while_the_stream_runs(spark, tmp_path):
+    job = ClosingCounts(spark, str(tmp_path / "output"))
+    backlog = [[0], [600], [1, 200], [2, 300, 590]]
+    for times in backlog:
+        data_dir = write_table(tmp_path, "wire_lines", lines(*((t, "Java,0,") for t in times)))
+    for age, file in enumerate(sorted(tmp_path.glob("wire_lines.parquet/*"))):
+        os.utime(file, (age, age))
+    query = job.start(stream_table(spark, data_dir, "wire_lines", max_files=1), "0 seconds")
+    query.processAllAvailable()
+    dropped = job.clock.overdue()
+    query.stop()
+    counts = streams.stream_closed_counts(spark, data_dir, job.output_dir, feed_has_ended=True)
+    assert dropped >= 2
+    assert sum(row.repo_count for row in counts.collect()) + dropped == sum(map(len, backlog))
+
+
+def test_a_month_old_file_that_is_added_later_counts_once(spark, deliver, tmp_path):
+    feed, long_ago = tmp_path / "feed", time.time() - 30 * 86_400
+    feed.mkdir()
+    (feed / "new.txt").write_text("Java,1,a\n")
+    deliver(streams.stream_running_totals, lines((0, "Java,1,a")))
+    streams.ingest_line_folder(spark, str(feed), str(tmp_path / "ingested"))
+
+    (feed / "restored.txt").write_text("Java,1,a\n")
+    write_table(tmp_path, "wire_lines", lines((0, "Java,1,a"), first_id=1))
+    for file in (feed / "restored.txt", tmp_path / "wire_lines.parquet" / "part-001.parquet"):
+        os.utime(file, (long_ago, long_ago))
+    assert_rows(deliver(streams.stream_running_totals, []), [("Java", 2)])
+    figures = streams.ingest_line_folder(spark, str(feed), str(tmp_path / "ingested"))
+    assert_rows(figures, [("Java", 2, 0, 2, 2)])
+
+
+def test_star_sums_are_exact_or_null_however_large_they_get(spark, tmp_path):
+    most = "9" * 18
+    feed = f"Java,{most},\n" * 10 + f"Java,-{most},\n" * 10 + f"Go,{most},\n" * 10 + "Ada\n"
+    (tmp_path / "feed.txt").write_text(feed)
+    figures = streams.ingest_line_folder(spark, str(tmp_path)).select("language", "star_sum")
+    assert_rows(figures, [("Java", 0), ("Go", None), ("Ada", 0)])
+
+
+def test_a_start_that_dies_between_its_two_marks_can_be_repeated(deliver, monkeypatch):
+    create = filesystem.create_empty_file
+
+    def fail_in_state(spark, path):
+        if "/state/" in path:
+            raise OSError("a failure made up for the test")
+        create(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "create_empty_file", fail_in_state)
+        deliver(streams.stream_running_totals, lines((0, "Java,1,")))
+    assert_rows(deliver(streams.stream_running_totals, []), [("Java", 1)])
+
+
+def test_the_analysis_keeps_no_minute_in_its_state_which_is_off_the_heap(spark, tmp_path):
+    own_session = spark.newSession()
+    own_session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    feed = lines(*((60 * minute, "Java,1,web") for minute in range(50)))
+    job, data_dir = LineAnalysis(own_session), write_table(tmp_path, "wire_lines", feed)
+    query = job.start(stream_table(own_session, data_dir, "wire_lines"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2 and job.batches.read().count() == 6
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)

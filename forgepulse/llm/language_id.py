@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import flags, lists, per_text, records
-from forgepulse.llm.training import with_texts
-from forgepulse.operators.ranking import top_k
+from forgepulse.llm.training import sample_in_turns, with_texts
 from forgepulse.workspace import materialize
 
 UNDETERMINED = "und"
@@ -122,13 +121,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on a sample that takes from all languages in turn.
 
-    It has at most ``per_language`` documents of each and ``sample_size`` in all. Rows without an
-    id, a language or a letter are not used. Without any others, the model knows no language.
+    It has up to about ``per_language`` documents of each, and at most ``sample_size`` in all. Rows
+    without an id, a language or a letter are not used. Without others, the model knows no language.
     """
     usable = documents.where(F.col("text").rlike(LETTER)).dropna(subset=["doc_id", "lang"])
     drawn = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("draw"))
-    turns = top_k(drawn, ["lang"], ["draw"], per_language, "turn")
-    chosen = turns.orderBy("turn", "lang").limit(sample_size)
+    chosen = sample_in_turns(materialize(drawn), "lang", "doc_id", per_language, sample_size)
     examples = _with_excerpts(with_texts(chosen, usable))
     examples = materialize(
         examples.repartition(documents.sparkSession.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.ranking import first_per_key
+from forgepulse.workspace import broadcast_if_small
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
@@ -27,6 +28,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataF
     return with_texts(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size), documents)
 
 
+def sample_in_turns(rows: DataFrame, group: str, key: str, per_group: int, size: int) -> DataFrame:
+    """At most ``size`` rows, evenly from all groups, and about ``per_group`` from a large one.
+
+    A row's ``turn`` is the place that the hash of its ``key`` can be expected to have in its
+    group, which is known without sorting the group.
+    """
+    sizes = broadcast_if_small(rows.groupBy(group).agg(F.count("*").alias("group_size")))
+    turn = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53 * F.col("group_size")
+    placed = rows.join(sizes, group).select(*rows.columns, turn.alias("turn"))
+    return placed.where(F.col("turn") < per_group).orderBy("turn", group).limit(size)
+
+
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 200
 ) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm import automata
 from forgepulse.llm.batches import flags, per_text, share_code, slices, utf8_bytes, whole_text
-from forgepulse.operators.ranking import top_k
+from forgepulse.llm.training import sample_in_turns
 from forgepulse.workspace import cached
 
 # The fixed kinds in the order in which they are listed: a pattern whose group is the secret, and
@@ -98,7 +98,7 @@ def fit_secret_model(
     per_kind: int = EXAMPLES_PER_KIND,
     sample_size: int = SAMPLE_SIZE,
 ) -> SecretModel:
-    """Learn one automaton per kind, from at most ``per_kind`` examples and ``sample_size`` in all.
+    """Learn one automaton per kind, from about ``per_kind`` examples, ``sample_size`` at most.
 
     The examples are the secrets that the fixed patterns label in ``documents``, and any
     ``credentials`` (``kind, value``). The background is counted over all other documents.
@@ -114,8 +114,9 @@ def fit_secret_model(
         runs = F.split("value", f"[^{re.escape(automata.ALPHABET)}]+")
         tokens = labelled.dropna().select("kind", F.explode(runs).alias("token"))
         tokens = tokens.where(F.length("token").between(SHORTEST_CANDIDATE, LONGEST_EXAMPLE))
-        turns = top_k(tokens.distinct(), ["kind"], [F.xxhash64("token")], per_kind, "turn")
-        sample = turns.orderBy("turn", "kind").limit(sample_size).collect()
+        sample = sample_in_turns(
+            tokens.distinct(), "kind", "token", per_kind, sample_size
+        ).collect()
 
     examples: dict[str, list[str]] = {}
     for kind, token, _ in sample:

@@ -24,7 +24,7 @@ THRESHOLD = 0.75
 # A side of a tile holds about this many shingles. Each set also counts as a fixed number of them,
 # which bounds the pairs in a tile of short texts.
 TILE_WEIGHT = 500_000
-SET_WEIGHT = 400
+SET_WEIGHT = 2000
 LAST_RANK = 2**63 - 1
 
 
@@ -68,7 +68,7 @@ class JaccardJoin:
         alone = self._seats.withColumn("part", F.explode(two_parts))
         alone = alone.withColumns(dict.fromkeys(["node", "rank"], F.col("doc_id")))
         links = self._spanning_links(_placed(alone, F.col("part"), F.col("part"), True, True))
-        roots = connected_components(links.union(self.copies()))
+        roots = connected_components(links.union(materialize(self.copies())))
 
         heavy = self._seats.where(F.col("n_parts") > 1)
         if not heavy.isEmpty():

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from forgepulse.llm import jobs
-from forgepulse.llm.jaccard_join import TILE_WEIGHT, JaccardJoin, drop_near_duplicates
+from forgepulse.llm.jaccard_join import SET_WEIGHT, TILE_WEIGHT, JaccardJoin, drop_near_duplicates
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -51,7 +51,7 @@ def edited_families(seed: int) -> list[str]:
     return [" ".join(words) for words in draw.sample(texts, len(texts))]
 
 
-@pytest.mark.parametrize("seed, tile_weight", [(1, TILE_WEIGHT), (2, 2500)])
+@pytest.mark.parametrize("seed, tile_weight", [(1, TILE_WEIGHT), (2, 6 * SET_WEIGHT)])
 def test_components_of_whole_and_of_tiled_cells(spark, seed, tile_weight):
     texts = edited_families(seed)
     joined = JaccardJoin(documents(spark, texts), tile_weight=tile_weight)
@@ -61,7 +61,7 @@ def test_components_of_whole_and_of_tiled_cells(spark, seed, tile_weight):
 def test_pairs_and_copies_at_another_threshold(spark):
     texts = edited_families(3)
     sets = [shingles_of(text) for text in texts]
-    joined = JaccardJoin(documents(spark, texts), threshold=0.6, tile_weight=6000)
+    joined = JaccardJoin(documents(spark, texts), threshold=0.6, tile_weight=15 * SET_WEIGHT)
     assert_rows(joined.pairs(), all_links({sets.index(own): own for own in sets}, percent=60))
     copies = [(i, sets.index(own)) for i, own in enumerate(sets) if own and sets.index(own) < i]
     assert_rows(joined.copies(), copies)

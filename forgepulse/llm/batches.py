@@ -10,15 +10,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.session import unchosen
+
+# A batch is held several times over outside the heap, by the JVM and by Python, in every task.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 SLICE_BYTES = 4 * 2**20
 ROW_BYTES = 64
 
 
-def share_code(spark: SparkSession) -> None:
-    """Let the workers of a local session import this package from wherever it lies.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has a size of its own, and share this package.
 
-    The workers of a cluster get it from ``--py-files`` or from their own installation.
+    The workers of a local session import it from wherever it lies. Those of a cluster get it from
+    ``--py-files`` or from their own installation.
     """
+    for key, value in unchosen(spark, ARROW_DEFAULTS).items():
+        spark.conf.set(key, value)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in known:
@@ -44,9 +51,11 @@ def per_text(compute: Callable[[pa.Array], pa.Array], schema: str, name: str = "
     """The column of type ``schema`` that ``compute`` makes of the texts in the column ``name``."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return results
 
-    share_code(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # The mark keeps Catalyst from copying the costly call into filters on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()(whole_text(name))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm import automata
-from forgepulse.llm.batches import flags, per_text, share_code, slices, utf8_bytes, whole_text
+from forgepulse.llm.batches import flags, per_text, prepare_workers, slices, utf8_bytes, whole_text
 from forgepulse.llm.training import sample_in_turns
 from forgepulse.workspace import cached
 
@@ -104,7 +104,7 @@ def fit_secret_model(
     ``credentials`` (``kind, value``). The background is counted over all other documents.
     Without examples, the model finds just what the patterns find.
     """
-    share_code(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
     with cached(texts.mapInArrow(_survey, "kind string, value string, cell int, n bigint")) as seen:
         cells = seen.where(F.isnull("kind")).groupBy("cell").agg(F.sum("n")).collect()

@@ -17,7 +17,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.batches import ROW_BYTES, lists, offsets_of, owners_of, share_code, whole_text
+from forgepulse.llm.batches import (
+    ROW_BYTES,
+    lists,
+    offsets_of,
+    owners_of,
+    prepare_workers,
+    whole_text,
+)
 from forgepulse.llm.words import hash_strings, split_words, window_hashes
 from forgepulse.workspace import store
 
@@ -59,7 +66,7 @@ def ordered_sets(
     - ``set_key``, equal for equal sets, and ``group_key``, equal for equal sizes and prefixes.
     """
     spark = documents.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     total = texts.select(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(total / block_bytes), spark.sparkContext.defaultParallelism)

@@ -311,4 +311,5 @@ def stream_closed_counts(
     if feed_has_ended:
         job.close_batches(read_table(spark, data_dir, "wire_lines"))
         job.run(stream_table(spark, data_dir, "wire_lines"))
+    job.clock.report()
     return job.result()

@@ -36,6 +36,10 @@ class FeedClock:
             (F.count_if(is_overdue) + self.overdue(version)).alias("overdue"),
         )
         self._table.rewrite(reading, version)
+        self.report()
+
+    def report(self) -> None:
+        """Log the rows dropped so far."""
         dropped = self.overdue()
         level = logging.WARNING if dropped else logging.INFO
         logger.log(level, "%d %s were overdue", dropped, self._unit)

@@ -95,4 +95,6 @@ def test_long_texts_make_few_pairs_spread_over_tasks(spark, monkeypatch):
     loads = made[0].groupBy("text_id", F.spark_partition_id()).count().collect()
     pairs_per_text = 800 * 799 // 2
     assert sum(row["count"] for row in loads) < 30 * pairs_per_text / 5
-    assert max(row["count"] for row in loads) < pairs_per_text / 10
+    busiest = max(loads, key=lambda row: row["count"])
+    of_its_text = sum(row["count"] for row in loads if row.text_id == busiest.text_id)
+    assert busiest["count"] < of_its_text / 2

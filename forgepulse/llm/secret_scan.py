@@ -1,13 +1,15 @@
 """Credentials in texts: three fixed patterns, and formats learned from labelled credentials.
 
-Every long run of credential characters is a candidate. It is reported if a learned automaton
-explains it far better than both the corpus's ordinary long words and pure chance do.
+Every long run of credential characters is a candidate, and so is each long segment of a path. It is
+reported if a learned automaton explains it far better than both the corpus's ordinary long words
+and pure chance do.
 """
 
-import math
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm import automata
-from forgepulse.llm.batches import flags, per_text, prepare_workers, slices, utf8_bytes, whole_text
+from forgepulse.llm import automata, token_shapes
+from forgepulse.llm.batches import (
+    flags,
+    offsets_of,
+    per_text,
+    prepare_workers,
+    slices,
+    utf8_bytes,
+    whole_text,
+)
 from forgepulse.llm.training import sample_in_turns
 from forgepulse.workspace import cached
 
@@ -35,6 +45,7 @@ KINDS = (*BASE_RULES, LEARNED_KIND)
 SHORTEST_CANDIDATE = 16
 LONGEST_EXAMPLE = 256
 EXAMPLES_PER_KIND = 500
+EXAMPLES_PER_SHAPE = 200
 SAMPLE_SIZE = 10_000
 MIN_LOG_RATIO = 10.0
 REPLACEMENT = "[REDACTED]"
@@ -49,6 +60,12 @@ class Format:
     shortest: int
     longest: int
 
+    @classmethod
+    def infer(cls, examples: Sequence[str]) -> "Format":
+        """The format of one or more credentials of a kind."""
+        lengths = [len(example) for example in examples]
+        return cls(automata.infer_automaton(examples), min(lengths), max(lengths))
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -64,17 +81,17 @@ class SecretModel:
         for form in self.formats.values():
             fits = (lengths >= form.shortest) & (lengths <= form.longest)
             best[fits] = np.maximum(best[fits], form.automaton.log_likelihood(tokens.filter(fits)))
-        rival = -lengths * math.log(len(automata.ALPHABET)) - np.log(lengths + 1) - 1
+        rival = _log_chance(lengths, len(automata.ALPHABET))
         leads = best > rival
-        rival[leads] = np.maximum(
-            rival[leads], self.background.log_likelihood(tokens.filter(leads))
-        )
+        leaders = tokens.filter(leads)
+        as_noise = _log_chance(lengths[leads], _alphabet_sizes(leaders))
+        rival[leads] = np.maximum(as_noise, self.background.log_likelihood(leaders))
         return best - rival
 
     def find_spans(self, texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
         """Per text, its spans as kind, start and end in code points, by start and then kind."""
         found = _base_spans(texts)
-        tokens, starts = _candidates(texts)
+        tokens, starts = _with_path_segments(*_candidates(texts))
         is_secret = self.log_ratio(tokens) >= self.min_log_ratio
         data, offsets = utf8_bytes(texts)
         lengths, starts = pc.binary_length(tokens).to_numpy()[is_secret], starts[is_secret]
@@ -89,6 +106,7 @@ class SecretModel:
             for start, end in zip(firsts.tolist(), (firsts + lengths[own]).tolist()):
                 if not is_known[start:end].all():
                     found[owner].append((LEARNED_KIND, start, end))
+                    is_known[start:end] = True
         return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
@@ -97,12 +115,14 @@ def fit_secret_model(
     credentials: DataFrame | None = None,
     per_kind: int = EXAMPLES_PER_KIND,
     sample_size: int = SAMPLE_SIZE,
+    published_kinds: Iterable[str] = tuple(token_shapes.SHAPES),
 ) -> SecretModel:
     """Learn one automaton per kind, from about ``per_kind`` examples, ``sample_size`` at most.
 
-    The examples are the secrets that the fixed patterns label in ``documents``, and any
-    ``credentials`` (``kind, value``). The background is counted over all other documents.
-    Without examples, the model finds just what the patterns find.
+    The examples are the secrets that the fixed patterns label in ``documents``, any
+    ``credentials`` (``kind, value``), and made-up tokens of those ``published_kinds`` that have no
+    others. The background is counted over all documents without a labelled secret. Without
+    examples, the model finds just what the patterns find.
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
@@ -121,10 +141,8 @@ def fit_secret_model(
     examples: dict[str, list[str]] = {}
     for kind, token, _ in sample:
         examples.setdefault(kind, []).append(token)
-    formats = {
-        kind: Format(automata.infer_automaton(own), min(map(len, own)), max(map(len, own)))
-        for kind, own in examples.items()
-    }
+    formats = {kind: _published_format(kind) for kind in published_kinds}
+    formats |= {kind: Format.infer(own) for kind, own in examples.items()}
     bigrams = np.zeros((automata.END + 1) ** 2)
     for cell, count in cells:
         bigrams[cell] = count
@@ -163,6 +181,22 @@ def redact(model: SecretModel, name: str = "text", replacement: str = REPLACEMEN
     return F.coalesce(per_text(rewrite, "string", name), F.col(name))
 
 
+@cache
+def _published_format(kind: str) -> Format:
+    return Format.infer(token_shapes.draw_examples(kind, EXAMPLES_PER_SHAPE))
+
+
+def _log_chance(lengths: np.ndarray, alphabet_sizes: np.ndarray | int) -> np.ndarray:
+    """The log probability of a random string, with that of its length."""
+    return -lengths * np.log(alphabet_sizes) - np.log(lengths + 1) - 1
+
+
+def _alphabet_sizes(tokens: pa.StringArray) -> np.ndarray:
+    """The characters that noise would draw each token from: a serial number keeps to one case."""
+    cases_missing = sum(~flags(pc.match_substring_regex(tokens, c)) for c in ("[a-z]", "[A-Z]"))
+    return len(automata.ALPHABET) - len(string.ascii_lowercase) * cases_missing
+
+
 def _blank(text: str, spans: list[tuple[str, int, int]], replacement: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:
@@ -198,6 +232,22 @@ def _candidates(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return runs.take(chosen), cuts[chosen]
 
 
+def _with_path_segments(
+    tokens: pa.StringArray, starts: np.ndarray
+) -> tuple[pa.StringArray, np.ndarray]:
+    """Follow each candidate by its long parts between slashes, where addresses hold their keys."""
+    is_path = flags(pc.match_substring(tokens, "/"))
+    paths = pc.split_pattern(tokens.filter(is_path), "/")
+    segments, counts = paths.flatten(), pc.list_value_length(paths).to_numpy()
+    lengths = pc.binary_length(segments).to_numpy()
+    places = offsets_of(lengths + 1)[:-1]
+    places += np.repeat(starts[is_path] - places[offsets_of(counts)[:-1]], counts)
+    is_long = lengths >= SHORTEST_CANDIDATE
+    starts = np.concatenate([starts, places[is_long]])
+    order = np.argsort(starts, kind="stable")
+    return pa.concat_arrays([tokens, segments.filter(is_long)]).take(order), starts[order]
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's base secrets, then the character pairs in the candidates of its other texts."""
     schema = pa.schema(

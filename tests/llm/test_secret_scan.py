@@ -12,6 +12,7 @@ import pytest
 from forgepulse.llm import jobs
 from forgepulse.llm.automata import infer_automaton
 from forgepulse.llm.secret_scan import fit_secret_model, redact, scan_documents
+from forgepulse.llm.token_shapes import SHAPES, draw_examples
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -70,6 +71,39 @@ def test_unseen_credentials_of_learned_formats_are_found_and_lookalikes_are_not(
         ] * (token in secrets)
 
 
+@pytest.mark.parametrize("kind", SHAPES)
+def test_published_formats_are_found_without_a_label_in_the_corpus(model, kind):
+    unseen = draw_examples(kind, 200, seed=1)
+    found = model.find_spans(pa.array([f"é {token}." for token in unseen]))
+    assert found == [[("format", 2, 2 + len(token))] for token in unseen]
+    backwards = pa.array([token[::-1] for token in unseen])
+    assert not any(model.find_spans(backwards))
+
+
+def test_identifiers_and_encoded_data_are_no_published_format(model):
+    names = [
+        "npm_config_registry_mirror_for_the_build",
+        "hf_hub_download_timeout_in_seconds_v2",
+        "sk_live_mode_is_switched_off_in_all_tests",
+        "123e4567-e89b-12d3-a456-426614174000",
+    ]
+    alphabet = string.ascii_letters + string.digits + "+/"
+    blobs = [made_up(n, "", alphabet, 20 + n % 90) for n in range(5000)]
+    assert not any(model.find_spans(pa.array(names + blobs)))
+
+
+def test_a_credential_inside_an_address_is_found(model):
+    token = made_up(1000)
+    texts = ["a/b", f"é https://a.example/hooks/{token}/send and {token}", f"{token}/"]
+    assert model.find_spans(pa.array(texts)) == [
+        [("format", *match.span()) for match in re.finditer(token, text)] for text in texts
+    ]
+
+
+def test_published_formats_can_be_left_out(spark):
+    assert fit_secret_model(documents(spark, ["clean"]), published_kinds=()).formats == {}
+
+
 def test_redaction_leaves_nothing_to_find(spark, model):
     texts = [f"é token='{'ab12' * 6}' and {made_up(1000)} end", "clean", None]
     redacted = documents(spark, texts).withColumn("text", redact(model))

@@ -46,6 +46,10 @@ FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 BLOCK_TAGS = CONTAINER_TAGS | LAYOUT_TAGS | PROSE_TAGS | FURNITURE_TAGS
+HEADING_RANKS = {"h1": 3, "h2": 2, "h3": 1}
+# Without a class, these tags hold anything, so that siblings need not have the same purpose.
+ANONYMOUS_TAGS = frozenset("div td tr".split())
+ANONYMOUS = -1
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -61,6 +65,7 @@ class _Tag(NamedTuple):
     """A start tag: its ``label`` of name, classes and id, and what these say about it."""
 
     label: str
+    classes: str
     is_furniture: bool
     is_main: bool
 
@@ -73,23 +78,33 @@ def _describe(name: str, attributes: str) -> _Tag:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = is_hidden or name in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     is_main = name in ("article", "main") or values.get("role") == "main"
-    return _Tag(".".join([name, *words]), is_furniture, is_main)
+    return _Tag(".".join([name, *words]), values.get("class", ""), is_furniture, is_main)
 
 
 @dataclass(slots=True)
 class Node:
-    """A container. Its ``key`` is the same on all pages that have it in the same place."""
+    """A container. Its ``key`` is the same on all pages that have it in the same place.
+
+    Siblings with the same tag and classes have the same ``series``. ``heading`` is the highest of
+    ``HEADING_RANKS`` in the node's own text.
+    """
 
     key: int
     parent: int
     is_furniture: bool = False
     is_main: bool = False
     in_main: bool = False
-    has_title: bool = False
+    is_article: bool = False
+    series: int = ANONYMOUS
+    heading: int = 0
     children: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
 
+    @property
+    def has_title(self) -> bool:
+        return self.heading == HEADING_RANKS["h1"]
+
 
 class PageTree:
     """``nodes``, parents first, and ``blocks``: a node's number and a text, in page order."""
@@ -99,6 +114,7 @@ class PageTree:
         self.blocks: list[tuple[int, str]] = []
         self._open = [("", 0)]
         self._open_counts, self._siblings = Counter(), Counter()
+        self._series: dict[tuple[int, str, str], int] = {}
         self._pieces: list[str] = []
         self._in_link = False
         done = 0
@@ -155,15 +171,23 @@ class PageTree:
         parent.children.append(tag.label)
         is_layout = name in LAYOUT_TAGS or tag.label != name
         if tag.is_furniture or name in CONTAINER_TAGS or (is_layout and not parent.in_main):
-            self._siblings[owner, tag.label] += 1
-            place = f"{tag.label}#{self._siblings[owner, tag.label]}".encode()
-            key = xxhash.xxh3_64_intdigest(place, parent.key) >> 1
-            in_main = parent.in_main or tag.is_main
-            self.nodes.append(Node(key, owner, tag.is_furniture, tag.is_main, in_main))
-            owner = len(self.nodes) - 1
-        self.nodes[owner].has_title |= name == "h1"
+            owner = self._add_node(name, tag, owner)
+        if name in HEADING_RANKS:
+            self.nodes[owner].heading = max(self.nodes[owner].heading, HEADING_RANKS[name])
         self._push(name, owner)
 
+    def _add_node(self, name: str, tag: _Tag, owner: int) -> int:
+        parent, number = self.nodes[owner], len(self.nodes)
+        self._siblings[owner, tag.label] += 1
+        place = f"{tag.label}#{self._siblings[owner, tag.label]}".encode()
+        key = xxhash.xxh3_64_intdigest(place, parent.key) >> 1
+        in_main = parent.in_main or tag.is_main
+        node = Node(key, owner, tag.is_furniture, tag.is_main, in_main, name == "article")
+        if tag.classes or name not in ANONYMOUS_TAGS:
+            node.series = self._series.setdefault((owner, name, tag.classes), number)
+        self.nodes.append(node)
+        return number
+
     def _end(self, name: str) -> None:
         if name in BLOCK_TAGS:
             self._end_block()

@@ -9,16 +9,15 @@ in one task.
 """
 
 from collections.abc import Iterator
-from enum import IntEnum
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import per_text
-from forgepulse.llm.html_blocks import Node, PageTree
+from forgepulse.llm.html_blocks import PageTree
+from forgepulse.llm.pruning import Layout, read_roles
 from forgepulse.llm.urls import host_of
 from forgepulse.workspace import broadcast_if_small, materialize, store
 
@@ -27,19 +26,9 @@ THRESHOLD = 0.5
 ATTENUATION = 0.9
 # Entropies are scaled as if a node had at least this many pages: twice the same text proves little.
 MIN_PAGES = 8
-LAYOUT = "keys array<bigint>, parents array<int>, roles array<int>"
-
-
-class Role(IntEnum):
-    """What a page's own markup says about a node."""
-
-    PLAIN = 0
-    ARTICLE = 1
-    FURNITURE = 2
-
-
-# Adverts and comments differ on every page, so entropy alone would take them for content.
-FURNITURE_WEIGHT = 0.25
+# What a page's own markup says about each of its nodes.
+MARKS = ("parents", "roles", "series", "headings")
+LAYOUT = ", ".join(["keys array<bigint>", *(f"{name} array<int>" for name in MARKS)])
 
 
 def extract_main_text(
@@ -50,7 +39,8 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and the blocks
     are joined by one. With ``trust_markup``, nodes that a page itself marks as menus, adverts,
     comments and the like, or puts outside its article, lose importance, and the article keeps
-    its own text. A node exactly at ``threshold`` stays.
+    its own text. What lies before the heading or after the body, where the site's tree has most of
+    its important text, then goes too. A node exactly at ``threshold`` stays.
 
     Null or empty html gives empty text. A page without a host is a site of its own. Every row
     gets a result, but repeats of a page count once in the tree. No rows give no rows, and other
@@ -80,7 +70,7 @@ def _site() -> Column:
 
 def _layout() -> Column:
     """Equal for the pages of a site that have the same nodes, which therefore share a verdict."""
-    return F.unhex(F.md5(F.to_json(F.struct("site", "keys", "roles")))).alias("layout")
+    return F.unhex(F.md5(F.to_json(F.struct("site", "keys", *MARKS)))).alias("layout")
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -129,95 +119,30 @@ def _judge_layouts(
     outlines: DataFrame, trees: DataFrame, threshold: float, trust_markup: bool
 ) -> DataFrame:
     """For each ``layout``, which of its nodes keep their text, as ``is_kept``."""
-    layouts = outlines.select("site", "keys", "parents", "roles").distinct()
-    members = F.posexplode(F.arrays_zip("keys", "parents", "roles")).alias("number", "node")
+    layouts = outlines.select("site", "keys", *MARKS).distinct()
+    members = F.posexplode(F.arrays_zip("keys", *MARKS)).alias("number", "node")
     nodes = layouts.select("*", _layout()).select("layout", "site", members)
     varied = 1 - (1 - F.col("content")) * (1 - F.col("presentation"))
     importance = F.round(varied * (1 - F.col("link_share")), 9).alias("importance")
-    rated = F.struct("number", "node.parents", "node.roles", importance, "chars")
+    rated = F.struct("number", *(f"node.{name}" for name in MARKS), importance, "chars")
     mapped = nodes.withColumn("key", F.col("node.keys")).join(trees, ["site", "key"])
     whole = mapped.groupBy("layout").agg(F.sort_array(F.collect_list(rated)).alias("nodes"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             verdicts = [
-                _prune(*(part.values.to_numpy() for part in tree), threshold, trust_markup)
+                Layout(*(part.values.to_numpy() for part in tree)).prune(threshold, trust_markup)
                 for tree in zip(*batch.columns[1:])
             ]
             is_kept = pa.array(verdicts, pa.list_(pa.bool_()))
             yield pa.record_batch({"layout": batch["layout"], "is_kept": is_kept})
 
-    columns = (f"nodes.{name}" for name in ("parents", "roles", "importance", "chars"))
+    columns = (f"nodes.{name}" for name in (*MARKS, "importance", "chars"))
     return whole.select("layout", *columns).mapInArrow(
         judge, "layout binary, is_kept array<boolean>"
     )
 
 
-def _prune(
-    parents: np.ndarray,
-    roles: np.ndarray,
-    importance: np.ndarray,
-    chars: np.ndarray,
-    threshold: float,
-    trust_markup: bool,
-) -> np.ndarray:
-    """Which nodes of one layout are important themselves and lie in no unimportant branch.
-
-    A branch's importance is that of its nodes, weighted by their text. However much template
-    surrounds it, the branch with the article, or with most of what is important, is not cut.
-    """
-    is_article = (roles == Role.ARTICLE) & trust_markup
-    is_furniture = (roles == Role.FURNITURE) & trust_markup
-    importance = np.where(is_article, 1, importance * np.where(is_furniture, FURNITURE_WEIGHT, 1))
-    is_important = importance >= threshold
-    mass = importance * chars
-    sums = np.column_stack([mass, chars, mass * is_important, is_article])
-    for node in range(len(parents) - 1, 0, -1):
-        sums[parents[node]] += sums[node]
-    branch_mass, branch_chars, content, articles = sums.T
-    stays = (branch_mass >= threshold * branch_chars) | (2 * content > content[0]) | (articles > 0)
-    for node in range(1, len(parents)):
-        stays[node] &= stays[parents[node]]
-    return stays & is_important
-
-
-def _roles(nodes: list[Node]) -> list[int]:
-    """Read one page's markup. A wrapper that is merely named like furniture is not furniture."""
-    chars, has_title = [node.chars for node in nodes], [node.has_title for node in nodes]
-    first_main = next((number for number, node in enumerate(nodes) if node.is_main), None)
-    has_main = [number == first_main for number in range(len(nodes))]
-    for number in range(len(nodes) - 1, 0, -1):
-        parent = nodes[number].parent
-        chars[parent] += chars[number]
-        has_title[parent] |= has_title[number]
-        has_main[parent] |= has_main[number]
-
-    roles = [Role.PLAIN] * len(nodes)
-    for number, node in enumerate(nodes):
-        is_wrapper = (has_title[number] or has_main[number]) and 2 * chars[number] > chars[0]
-        is_heading = has_title[number] and (node.in_main or has_main[number])
-        is_marked = node.is_furniture and not (is_wrapper or is_heading)
-        if is_marked or roles[node.parent] == Role.FURNITURE:
-            roles[number] = Role.FURNITURE
-    return _with_article(nodes, roles)
-
-
-def _with_article(nodes: list[Node], roles: list[int]) -> list[int]:
-    """If the page declares an article with its title or most of its text, the rest is furniture."""
-    plain = [node for node, role in zip(nodes, roles) if role == Role.PLAIN]
-    inside = sum(node.chars for node in plain if node.in_main)
-    has_title = any(node.has_title and node.in_main for node in plain)
-    if not has_title and 2 * inside <= sum(node.chars for node in plain):
-        return roles
-    wrappers = {node.parent for node in plain if node.is_main}
-    for number, node in enumerate(nodes):
-        if not node.in_main:
-            roles[number] = Role.FURNITURE
-        elif roles[number] == Role.PLAIN and number not in wrappers:
-            roles[number] = Role.ARTICLE if node.is_main or node.has_title else Role.PLAIN
-    return roles
-
-
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
@@ -227,9 +152,11 @@ def _read_pages(markups: pa.Array, describe, **types: pa.DataType) -> pa.StructA
     rows = []
     for markup in markups.to_pylist():
         page = PageTree(markup)
-        keys, parents = zip(*((node.key, node.parent) for node in page.nodes))
-        rows.append((keys, parents, _roles(page.nodes), *describe(page)))
-    types = {"keys": pa.int64(), "parents": pa.int32(), "roles": pa.int32(), **types}
+        keys, parents, series, headings = zip(
+            *((node.key, node.parent, node.series, node.heading) for node in page.nodes)
+        )
+        rows.append((keys, parents, read_roles(page.nodes), series, headings, *describe(page)))
+    types = {"keys": pa.int64(), **dict.fromkeys(MARKS, pa.int32()), **types}
     return pa.array(rows, pa.struct({name: pa.list_(kind) for name, kind in types.items()}))
 
 

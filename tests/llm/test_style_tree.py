@@ -91,6 +91,43 @@ def test_furniture_that_differs_on_every_page_goes_by_its_markup(spark):
     ]
 
 
+# Every template shows the title and the parts a, b and c in order. Its class names say nothing.
+TEMPLATES = {
+    "boxed": "{ad}<div class=p><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>{talk}",
+    "flat": "{ad}<h1 class=t>{title}</h1><div class=p><p>{a}<p>{b}<p>{c}</div>{talk}",
+    "bare": "<div>{ad}</div><div><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div><div>{talk}</div>",
+    "cells": "<table><tr><td>{ad}<td><h2>{title}</h2><p>{a}<p>{b}<p>{c}<td>{talk}</table>",
+    "main": "<main><div class=p><h1>{title}</h1><p>{a}<p>{b}<p>{c}</div>{talk}{ad}</main>",
+    "beside": "<main><article><h1>{title}</h1><p>{a}<p>{b}<p>{c}</article>{talk}</main>",
+    "nested": "<article><h1>{title}</h1><p>{a}<p>{b}<p>{c}<div><article>{ad}</article></div>",
+    "declared": "<article><h1>{title}</h1><div class=p>{a} {b}</div><div class=e>{c}</div>",
+    "paragraphs": "{ad}<div class=p><h1>{title}</h1><div>{a}</div><div>{b}</div><div>{c}</div>",
+    "sections": "<section><h1>{title}</h1>{a} {b}</section><section>{c}</section>{talk}",
+    "quoted": "<h1>{title}</h1><p class=p>{a}<p class=q>{b}<p class=p>{c}</p>{talk}",
+    "split": (
+        "<div class=s><h1>Site</h1></div>{ad}<div class=h><h2>{title}</h2></div>"
+        "<div class=w><div class=p>{a}</div><div class=e>{b} {c}</div></div>{talk}"
+    ),
+}
+
+
+def test_adverts_and_comments_that_no_markup_names_lie_outside_the_article(spark):
+    rows = []
+    for host, template in TEMPLATES.items():
+        for n in range(10):
+            sizes = {"title": 6, "a": 5 if n == 3 else 150, "b": 60, "c": 30}
+            parts = {name: prose(1000 * size + n, size) for name, size in sizes.items()}
+            said = (f"<div class=k><b>R{n}{k}</b><p>{prose(-9 * n - k)}</div>" for k in range(n % 5))
+            around = {
+                "ad": f"<div class=z>{prose(500 + n, 15)}</div>",
+                "talk": f"<div class=y><h3>{n} voices</h3>{''.join(said)}</div>",
+            }
+            markup = template.format(**parts, **around)
+            rows.append((len(rows), f"//{host}/{n}", markup, flat(" ".join(parts.values()))))
+    result = extract_main_text(frame(spark, PAGES, [row[:3] for row in rows]))
+    assert dict(result.select("url", "text").collect()) == {url: text for _, url, _, text in rows}
+
+
 def test_an_article_on_most_pages_of_a_host_stays(spark):
     pages = [f"<div class=ad>{n}</div><article><h1>Same</h1>story</article>" for n in range(9)]
     assert texts_of(extract_main_text(site(spark, pages))) == ["Same story"] * 9

@@ -25,6 +25,8 @@ THRESHOLD = 0.75
 # which bounds the pairs in a tile of short texts.
 TILE_WEIGHT = 500_000
 SET_WEIGHT = 2000
+# The first search of a heavy cell need not find every link, so it takes parts this much smaller.
+FIRST_SEARCH_SPLIT = 4
 LAST_RANK = 2**63 - 1
 
 
@@ -59,18 +61,20 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per row, ``doc_id, n_shingles, component_id``: the least id that its links reach.
 
-        Links that cannot change a component are not looked for. The parts of a heavy cell are
+        Links that cannot change a component are not looked for. Small parts of a heavy cell are
         first searched on their own. Only the sets that this leaves outside the cell's main
         component are then compared with all others, so a huge family of near copies costs about
         as much as it has members.
         """
         two_parts = F.array_distinct(F.array(_part("n_parts", 0), _part("n_parts", 1)))
-        alone = self._seats.withColumn("part", F.explode(two_parts))
+        is_heavy = F.col("n_parts") > 1
+        finer = F.when(is_heavy, F.col("n_parts") * FIRST_SEARCH_SPLIT).otherwise(1)
+        alone = self._seats.withColumn("n_parts", finer).withColumn("part", F.explode(two_parts))
         alone = alone.withColumns(dict.fromkeys(["node", "rank"], F.col("doc_id")))
         links = self._spanning_links(_placed(alone, F.col("part"), F.col("part"), True, True))
         roots = connected_components(links.union(materialize(self.copies())))
 
-        heavy = self._seats.where(F.col("n_parts") > 1)
+        heavy = self._seats.where(is_heavy)
         if not heavy.isEmpty():
             roots = materialize(roots)
             merged = connected_components(self._spanning_links(self._outsider_tiles(heavy, roots)))
@@ -78,11 +82,8 @@ class JaccardJoin:
             moved = moved.select("node", F.coalesce("new_root", "root").alias("root"))
             roots = moved.union(merged).distinct()
         labelled = self._rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        return labelled.select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias(
-                "component_id"
-            )
-        )
+        component_id = F.coalesce("root", "doc_id").alias("component_id")
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), component_id)
 
     def copies(self) -> DataFrame:
         """``doc_id, representative`` for each document whose set equals that of a lower id."""

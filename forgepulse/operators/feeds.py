@@ -3,17 +3,17 @@
 There are only a few feeds, so nothing here sorts a whole feed in one task; see ``scans``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.config import POLLS_PER_EPOCH
 from forgepulse.functions.clock import hour_start, seconds_between
-from forgepulse.operators.ranking import first_per_key, number_rows
+from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.records import clean_records, item_order
 from forgepulse.operators.scans import BlockedOrder, balanced_order, running
 from forgepulse.sources.lines import encode_lines
 from forgepulse.sources.pages import PAGE_COLUMNS, distinct_pages, explode_items, is_complete_item
-from forgepulse.workspace import materialize
+from forgepulse.workspace import broadcast_if_small, materialize
 
 FEED = ["query_language"]
 # Enough for counting and comparing pages, and much quicker to parse than whole items.
@@ -63,7 +63,8 @@ def first_items(parsed: DataFrame, epochs: DataFrame, by_poll: BlockedOrder) ->
     """Each repository's first item in each epoch, with its line as ``value``.
 
     A failed request reuses its feed's last good page in ``parsed``, even one of a poll that is not
-    in ``epochs``. Sources are worked out on ids alone; the items join in afterwards.
+    in ``epochs``. Sources are worked out on ids alone; the items join in afterwards. An epoch is
+    a few pages, which are sent to one task whole, so that single items are never shuffled.
     """
     sizes = materialize(parsed.select(*PAGE_COLUMNS, _item_count()))
     # A page that is reused within an epoch has nothing new to send, so only its first use counts.
@@ -74,7 +75,8 @@ def first_items(parsed: DataFrame, epochs: DataFrame, by_poll: BlockedOrder) ->
         .agg(F.min("poll_id").alias("poll_id"))
     )
     contents = parsed.select("query_language", F.col("poll_id").alias("source_poll_id"), "items")
-    items = explode_items(uses.join(contents, ["query_language", "source_poll_id"]))
+    used = uses.join(contents, ["query_language", "source_poll_id"])
+    items = explode_items(used.repartitionByRange("epoch"))
     sent = first_per_key(items.where(is_complete_item()), ["full_name", "epoch"], item_order())
     return encode_lines(clean_records(sent)).drop("source_poll_id")
 
@@ -82,12 +84,18 @@ def first_items(parsed: DataFrame, epochs: DataFrame, by_poll: BlockedOrder) ->
 def collect_lines(pages: DataFrame, polls_per_epoch: int = POLLS_PER_EPOCH) -> DataFrame:
     """The lines that the collector sends, as ``line_no, poll_id, value``.
 
-    A repository is sent once in each epoch of ``polls_per_epoch`` polls.
+    A repository is sent once in each epoch of ``polls_per_epoch`` polls. Lines are numbered
+    within their epoch, and only the sizes of the epochs are added up across tasks.
     """
     parsed, by_poll = materialize(distinct_pages(pages, "items")), balanced_order(pages, "poll_id")
     sent = first_items(parsed, number_epochs(pages, by_poll, polls_per_epoch), by_poll)
-    numbered = number_rows(sent.drop("full_name", "epoch"), item_order(), "line_no")
-    return numbered.select("line_no", "poll_id", "value")
+    place = F.row_number().over(Window.partitionBy("epoch").orderBy(*item_order()))
+    placed = materialize(sent.select("epoch", place.alias("place"), "poll_id", "value"))
+    sizes = placed.groupBy("epoch").agg(F.min("poll_id").alias("poll_id"), F.count("*").alias("n"))
+    ends = running(materialize(sizes), by_poll, F.sum, {"last_line": F.col("n")})
+    starts = broadcast_if_small(ends.selectExpr("epoch", "last_line - n AS lines_before"))
+    numbered = placed.join(starts, "epoch")
+    return numbered.selectExpr("lines_before + place AS line_no", "poll_id", "value")
 
 
 def feed_health(pages: DataFrame) -> DataFrame:

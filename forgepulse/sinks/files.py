@@ -28,7 +28,7 @@ def replace_partitions(
 def write_lines(lines: DataFrame, path: str, partition: str, order: str | None = None) -> None:
     """Write ``value`` as UTF-8 text without header or quoting.
 
-    With an ``order``, the lines must lie in ascending ranges of it, and each file is sorted.
+    With an ``order``, each file is sorted. Lines in ascending ranges of it give ascending files.
     """
     if order is None:
         replace_partitions(lines.select(partition, "value"), path, partition, "text")

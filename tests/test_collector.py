@@ -76,6 +76,19 @@ def test_the_line_folder_holds_each_line_once_and_in_order(spark, awkward_dir, t
     assert text == "".join(f"{value}\n" for _, _, value in rows_of(sent))
 
 
+def test_lines_are_numbered_and_filed_in_order_across_tasks(spark, tmp_path):
+    names = {poll: [f"a/{poll}-{n}" for n in range(poll % 3)] for poll in range(40)}
+    names |= dict.fromkeys(range(8, 12), [])
+    pages = [page(poll, [item(name, stars=poll) for name in own]) for poll, own in names.items()]
+    data_dir, feed = write_table(tmp_path, "search_pages", pages), tmp_path / "feed"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = collector.collect_pages_to_lines(spark, data_dir, str(feed))
+    polls = [poll for poll, own in names.items() for _ in own]
+    assert_rows(sent, [(n, poll, f"Java,{poll}, ") for n, poll in enumerate(polls, 1)])
+    parts = [part.read_text() for part in sorted(feed.rglob("part-*"))]
+    assert len(parts) > 1 and "".join(parts) == "".join(f"Java,{poll}, \n" for poll in polls)
+
+
 def _files(folder: Path, day: str) -> set[Path]:
     return set(folder.glob(f"*/record_date={day}/part-*"))
 

@@ -36,6 +36,13 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Lets the private sessions of streams reuse compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # On a local disk the default manager starts several processes for every file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
 

@@ -47,6 +47,8 @@ FURNITURE_WORDS = frozenset(
 )
 BLOCK_TAGS = CONTAINER_TAGS | LAYOUT_TAGS | PROSE_TAGS | FURNITURE_TAGS
 HEADING_RANKS = {"h1": 3, "h2": 2, "h3": 1}
+# Whatever their classes, neighbours with these tags are one run of text.
+RUNNING_TAGS = PROSE_TAGS | frozenset("dl ol table ul".split())
 # Without a class, these tags hold anything, so that siblings need not have the same purpose.
 ANONYMOUS_TAGS = frozenset("div td tr".split())
 ANONYMOUS = -1
@@ -65,7 +67,7 @@ class _Tag(NamedTuple):
     """A start tag: its ``label`` of name, classes and id, and what these say about it."""
 
     label: str
-    classes: str
+    first_class: str
     is_furniture: bool
     is_main: bool
 
@@ -78,15 +80,16 @@ def _describe(name: str, attributes: str) -> _Tag:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = is_hidden or name in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     is_main = name in ("article", "main") or values.get("role") == "main"
-    return _Tag(".".join([name, *words]), values.get("class", ""), is_furniture, is_main)
+    first_class = next(iter(values.get("class", "").split()), "")
+    return _Tag(".".join([name, *words]), first_class, is_furniture, is_main)
 
 
 @dataclass(slots=True)
 class Node:
     """A container. Its ``key`` is the same on all pages that have it in the same place.
 
-    Siblings with the same tag and classes have the same ``series``. ``heading`` is the highest of
-    ``HEADING_RANKS`` in the node's own text.
+    Siblings have the same ``series`` if they are running text, or alike in tag and first class.
+    ``heading`` is the highest of ``HEADING_RANKS`` in the node's own text.
     """
 
     key: int
@@ -183,8 +186,10 @@ class PageTree:
         key = xxhash.xxh3_64_intdigest(place, parent.key) >> 1
         in_main = parent.in_main or tag.is_main
         node = Node(key, owner, tag.is_furniture, tag.is_main, in_main, name == "article")
-        if tag.classes or name not in ANONYMOUS_TAGS:
-            node.series = self._series.setdefault((owner, name, tag.classes), number)
+        if name in RUNNING_TAGS and not tag.is_furniture:
+            node.series = self._series.setdefault((owner, "", ""), number)
+        elif tag.first_class or name not in ANONYMOUS_TAGS:
+            node.series = self._series.setdefault((owner, name, tag.first_class), number)
         self.nodes.append(node)
         return number
 

@@ -64,8 +64,9 @@ class Layout:
         """The nodes from the heading to the end of the body, and those in a declared article.
 
         The body starts as the node with most ``content``, together with its series. It widens to
-        its parent until it reaches the heading and holds ``MIN_ARTICLE_SHARE``. A node's branch
-        runs from its own number up to its entry in ``ends``.
+        its parent until it reaches the heading and holds ``MIN_ARTICLE_SHARE``. In a box that
+        joins heading and body, the next parts without boxes or headings of their own are its
+        ending. A node's branch runs from its own number up to its entry in ``ends``.
         """
         body = int(content.argmax())
         title = self._heading_of(body, content, ends)
@@ -81,6 +82,9 @@ class Layout:
             if body == 0 or (parent <= title and is_enough):
                 break
             body = parent
+        if parent != 0 and not holds_title:
+            while end < ends[parent] and ends[end] == end + 1 and not self.headings[end]:
+                end += 1
         inside = np.zeros(len(content), bool)
         inside[first:end] = True
         inside[parent] |= not holds_title or len(parts) > 1

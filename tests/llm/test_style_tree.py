@@ -104,6 +104,9 @@ TEMPLATES = {
     "paragraphs": "{ad}<div class=p><h1>{title}</h1><div>{a}</div><div>{b}</div><div>{c}</div>",
     "sections": "<section><h1>{title}</h1>{a} {b}</section><section>{c}</section>{talk}",
     "quoted": "<h1>{title}</h1><p class=p>{a}<p class=q>{b}<p class=p>{c}</p>{talk}",
+    "listed": "<h1>{title}</h1><p class=p>{a}<p class=q>{b}</p><ul><li>{c}</ul>{talk}",
+    "blocks": "<h1>{title}</h1><div class='b p'>{a} {b}</div><div class='b q'>{c}</div>{talk}",
+    "ending": "<div><h1>{title}</h1><div class=p>{a} {b}</div><div class=e>{c}</div>{talk}</div>",
     "split": (
         "<div class=s><h1>Site</h1></div>{ad}<div class=h><h2>{title}</h2></div>"
         "<div class=w><div class=p>{a}</div><div class=e>{b} {c}</div></div>{talk}"
@@ -117,7 +120,7 @@ def test_adverts_and_comments_that_no_markup_names_lie_outside_the_article(spark
         for n in range(10):
             sizes = {"title": 6, "a": 5 if n == 3 else 150, "b": 60, "c": 30}
             parts = {name: prose(1000 * size + n, size) for name, size in sizes.items()}
-            said = (f"<div class=k><b>R{n}{k}</b><p>{prose(-9 * n - k)}</div>" for k in range(n % 5))
+            said = (f"<div class=k><b>R{k}</b><p>{prose(9 * n + k)}</div>" for k in range(n % 5))
             around = {
                 "ad": f"<div class=z>{prose(500 + n, 15)}</div>",
                 "talk": f"<div class=y><h3>{n} voices</h3>{''.join(said)}</div>",

@@ -16,7 +16,8 @@ import xxhash
 TOKEN = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|template|iframe|svg|select|button)(?=[\s/>])
+      | (script|style|title|textarea|noscript|template|iframe|svg|select|button
+        |audio|video|canvas|object)(?=[\s/>])
         (?:[^>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
       | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
       | [!?/][^>]*+(?:>|\Z)
@@ -25,6 +26,7 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 VOID_TAGS = frozenset(
@@ -45,6 +47,9 @@ FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words by which pages name the box of their article, and so tell its header from the site's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = CONTAINER_TAGS | LAYOUT_TAGS | PROSE_TAGS | FURNITURE_TAGS
 HEADING_RANKS = {"h1": 3, "h2": 2, "h3": 1}
 # Whatever their classes, neighbours with these tags are one run of text.
@@ -64,24 +69,41 @@ IMPLIED_ENDS = {
 
 
 class _Tag(NamedTuple):
-    """A start tag: its ``label`` of name, classes and id, and what these say about it."""
+    """A start tag: its ``label`` of name, classes and id, and what these say about it.
+
+    It ``is_header`` if nothing but that word makes it furniture.
+    """
 
     label: str
     first_class: str
     is_furniture: bool
     is_main: bool
+    is_header: bool
+    names_article: bool
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(names)]
 
 
 @lru_cache(maxsize=4096)
 def _describe(name: str, attributes: str) -> _Tag:
     values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = [word.lower() for word in NAME_WORD.findall(names)]
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or name in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    is_main = name in ("article", "main") or values.get("role") == "main"
-    first_class = next(iter(values.get("class", "").split()), "")
-    return _Tag(".".join([name, *words]), first_class, is_furniture, is_main)
+    # A heading's id mostly spells out its text, as in "related-work", and says nothing else.
+    if name in HEADING_TAGS and not FURNITURE_WORDS.issuperset(_words(values.get("id", ""))):
+        del values["id"]
+    words = _words(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+    marks = FURNITURE_WORDS.intersection(words) | (FURNITURE_TAGS & {name})
+    if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
+        marks |= {"hidden"}
+    return _Tag(
+        label=".".join([name, *words]),
+        first_class=next(iter(values.get("class", "").split()), ""),
+        is_furniture=bool(marks),
+        is_main=name in ("article", "main") or values.get("role") == "main",
+        is_header=marks == {"header"},
+        names_article=not ARTICLE_WORDS.isdisjoint(words),
+    )
 
 
 @dataclass(slots=True)
@@ -98,6 +120,8 @@ class Node:
     is_main: bool = False
     in_main: bool = False
     is_article: bool = False
+    is_header: bool = False
+    names_article: bool = False
     series: int = ANONYMOUS
     heading: int = 0
     children: list[str] = field(default_factory=list)
@@ -156,6 +180,9 @@ class PageTree:
                 self._end_block()
             return
         tag = _describe(name, attributes)
+        # Within an article, a heading or a table row that is called a header is just text.
+        if tag.is_header and name not in CONTAINER_TAGS and name not in FURNITURE_TAGS:
+            tag = tag._replace(is_furniture=not self.nodes[self._open[-1][1]].in_main)
         if name in BLOCK_TAGS:
             self._end_block()
             ended = ("p", *IMPLIED_ENDS.get(name, ()))
@@ -184,8 +211,16 @@ class PageTree:
         self._siblings[owner, tag.label] += 1
         place = f"{tag.label}#{self._siblings[owner, tag.label]}".encode()
         key = xxhash.xxh3_64_intdigest(place, parent.key) >> 1
-        in_main = parent.in_main or tag.is_main
-        node = Node(key, owner, tag.is_furniture, tag.is_main, in_main, name == "article")
+        node = Node(
+            key,
+            owner,
+            is_furniture=tag.is_furniture,
+            is_main=tag.is_main,
+            in_main=parent.in_main or tag.is_main,
+            is_article=name == "article",
+            is_header=tag.is_header,
+            names_article=tag.names_article,
+        )
         if name in RUNNING_TAGS and not tag.is_furniture:
             node.series = self._series.setdefault((owner, "", ""), number)
         elif tag.first_class or name not in ANONYMOUS_TAGS:

@@ -101,16 +101,19 @@ class Layout:
 def read_roles(nodes: list[Node]) -> list[int]:
     """Read one page's markup. A wrapper that is merely named like furniture is not furniture.
 
-    Beside an article with the page's title, those without one are comments or teasers.
+    Nor is the header with a heading of the article. Beside an article with the page's title,
+    those without one are comments or teasers.
     """
     chars, has_title = [node.chars for node in nodes], [node.has_title for node in nodes]
     first_main = next((number for number, node in enumerate(nodes) if node.is_main), None)
     has_main = [number == first_main for number in range(len(nodes))]
+    has_heading = [node.heading > 0 for node in nodes]
     for number in range(len(nodes) - 1, 0, -1):
         parent = nodes[number].parent
         chars[parent] += chars[number]
         has_title[parent] |= has_title[number]
         has_main[parent] |= has_main[number]
+        has_heading[parent] |= has_heading[number]
     titled = {number for number, node in enumerate(nodes) if node.is_article and has_title[number]}
 
     roles = [Role.PLAIN] * len(nodes)
@@ -118,6 +121,10 @@ def read_roles(nodes: list[Node]) -> list[int]:
         is_most = 2 * chars[number] > chars[0]
         is_wrapper = (has_title[number] or has_main[number]) and is_most
         is_heading = has_title[number] and (node.in_main or has_main[number])
+        if node.is_header and has_heading[number]:
+            box = nodes[node.parent]
+            is_among_text = node.parent != 0 and 2 * box.chars > chars[node.parent]
+            is_heading |= node.in_main or node.names_article or box.names_article or is_among_text
         is_marked = node.is_furniture and not (is_wrapper or is_heading)
         is_body = node.parent in titled and 2 * chars[number] > chars[node.parent]
         is_aside = node.is_article and bool(titled) and not (number in titled or is_body)

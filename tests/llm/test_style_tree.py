@@ -38,6 +38,7 @@ def texts_of(result) -> list[str]:
         ("<p title='a>b' class=\"c>d\">\n a \t b </p></div></p>c", ["a b", "c"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<title>no</title>yes<svg/>!<script>never closed", ["yes!"]),
+        ("a <video><source src=x>No player</video>b <canvas>No chart</canvas>", ["a b"]),
         ("text<p class='cut", ["text"]),
         ("&#" + "1" * 5000 + ";", ["�"]),
     ],
@@ -131,6 +132,34 @@ def test_adverts_and_comments_that_no_markup_names_lie_outside_the_article(spark
     assert dict(result.select("url", "text").collect()) == {url: text for _, url, _, text in rows}
 
 
+# The same order of title and parts, with markup that pages also use for their furniture.
+HEADED_TEMPLATES = {
+    "lower": "<article><header><h2>{title}</h2></header><p>{a}<p>{b}<p>{c}</article>",
+    "named": "<div><div class=entry-header><h1>{title}</h1></div><div class=p>{a} {b} {c}</div>",
+    "boxed": "<div class=post><header><h2>{title}</h2></header><div class=p>{a} {b} {c}</div>",
+    "among": "<div><header><h1>{title}</h1></header><p>{a}<h2 class=sub-header>{b}</h2><p>{c}",
+    "parts": "<article><h1>{title}</h1><p>{a}<section><header><h2>{b}</h2></header>{c}</section>",
+    "table": "<article><h1>{title}</h1><p>{a}<table><tr class=header><th>{b}<tr><td>{c}</table>",
+    "anchors": (
+        "<article><h1 id=cookie-recipes>{title}</h1><p>{a}<h2 id=related-work>{b}</h2><p>{c}"
+        "<p style='Visibility: hidden'>No<h2 id=comments>Comments</h2></article>"
+    ),
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 10])
+def test_headers_of_the_article_stay_and_that_of_the_site_goes(spark, n_pages):
+    rows = []
+    for host, template in HEADED_TEMPLATES.items():
+        for n in range(n_pages):
+            sizes = {"title": 6, "a": 150, "b": 4, "c": 30}
+            parts = {name: prose(1000 * size + n, size) for name, size in sizes.items()}
+            markup = f"<div id=page><header><h1>Site</h1></header>{template.format(**parts)}"
+            rows.append((len(rows), f"//{host}/{n}", markup, flat(" ".join(parts.values()))))
+    result = extract_main_text(frame(spark, PAGES, [row[:3] for row in rows]))
+    assert dict(result.select("url", "text").collect()) == {url: text for _, url, _, text in rows}
+
+
 def test_an_article_on_most_pages_of_a_host_stays(spark):
     pages = [f"<div class=ad>{n}</div><article><h1>Same</h1>story</article>" for n in range(9)]
     assert texts_of(extract_main_text(site(spark, pages))) == ["Same story"] * 9

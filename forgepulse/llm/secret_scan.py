@@ -126,7 +126,8 @@ def fit_secret_model(
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
-    with cached(texts.mapInArrow(_survey, "kind string, value string, cell int, n bigint")) as seen:
+    schema = "kind string, value string, cell int, n bigint"
+    with cached(texts.mapInArrow(_gather_evidence, schema)) as seen:
         cells = seen.where(F.isnull("kind")).groupBy("cell").agg(F.sum("n")).collect()
         labelled = seen.select("kind", "value")
         if credentials is not None:
@@ -248,7 +249,7 @@ def _with_path_segments(
     return pa.concat_arrays([tokens, segments.filter(is_long)]).take(order), starts[order]
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's base secrets, then the character pairs in the candidates of its other texts."""
     schema = pa.schema(
         {"kind": pa.string(), "value": pa.string(), "cell": pa.int32(), "n": pa.int64()}

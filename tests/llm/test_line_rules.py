@@ -40,9 +40,8 @@ def score_of(labels, evidence: np.ndarray, switch_cost: float) -> float:
 
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_finds_the_best_labelling_of_every_chain(seed):
-    evidence, chains = np.random.default_rng(seed).normal(size=(17, 1)), np.repeat(
-        [0, 2, 3], [8, 1, 8]
-    )
+    evidence = np.random.default_rng(seed).normal(size=(17, 1))
+    chains = np.repeat([0, 2, 3], [8, 1, 8])
     decoded = ChainCrf(np.ones(1), 0.8).decode(evidence, chains)
     for chain in (0, 2, 3):
         own = evidence[chains == chain, 0]

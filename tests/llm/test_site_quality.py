@@ -92,9 +92,8 @@ def test_odd_documents_and_labels(spark):
 
 
 def test_without_labels_odds_are_even_and_ties_are_kept(spark):
-    table, empty, labels = documents(spark, ["a", "b"]), documents(spark, []), frame(
-        spark, LABELS, []
-    )
+    table, empty = documents(spark, ["a", "b"]), documents(spark, [])
+    labels = frame(spark, LABELS, [])
     scored = score_documents(table, fit_classifier(table, labels), "source")
     assert_rows(scored.select("doc_id", "score", "kept"), [(0, 0.5, True), (1, 0.5, True)])
     assert_rows(score_documents(empty, fit_classifier(empty, labels), "source"), [])

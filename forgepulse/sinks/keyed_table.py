@@ -85,7 +85,7 @@ class KeyedTable:
         rows = self._scan(commits) if where is None else self._scan(commits).where(where)
         if commits:
             keys = [key for key in self.keys if key in wanted.columns]
-            is_near, size = _survey(wanted.select(*keys))
+            is_near, size = _bounds_and_size(wanted.select(*keys))
             wanted = wanted.select(*keys).distinct().alias("wanted")
             wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted
             same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in keys]
@@ -215,7 +215,7 @@ class KeyedTable:
         writer.partitionBy(*self.partition_by).parquet(folder)
 
 
-def _survey(keys: DataFrame) -> tuple[Column, int]:
+def _bounds_and_size(keys: DataFrame) -> tuple[Column, int]:
     """A filter with literal bounds around the values of the first column, and the rows' size.
 
     Values that lie far apart get stretches of their own, so that one late row does not make a

@@ -24,6 +24,10 @@ WINDOWS = """
     array<struct<key bigint, place int, n_words int, words array<bigint>, is_slot array<boolean>>>
 """
 MAX_SIEVE_BITS = 28
+PAIR = ("doc_id", "item_id", "item_text", "n_words")
+OCCURRENCE = (*PAIR, "occurrence")
+# Each level admits more windows and is judged apart, so a loose match never spoils a strict one.
+PLAIN, ANY_TEMPLATE = range(2)
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class LeakRule:
     words. A shorter item is one window, and one of under ``shortest_item`` words identifies
     nothing. Windows belong to one occurrence while insertions and deletions shift them by at
     most ``max_drift`` words. ``min_consistency`` is the share of slot values that must be
-    replaced one for one.
+    replaced one for one. Each shift is judged alone as well as merged with its neighbours, and
+    enough plain words count whatever fills the slots around them.
     """
 
     window: int = 8
@@ -175,21 +180,13 @@ def _window_lists(
 
 
 def _consistent_occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Group the matched windows by alignment, and keep the groups that ``rule`` accepts."""
-    pair = ["doc_id", "item_id", "item_text", "n_words"]
-    shift = F.col("doc_place") - F.col("place")
-    by_shift = Window.partitionBy(*pair).orderBy(shift)
-    is_new = (shift - F.lag(shift).over(by_shift) > rule.max_drift).alias("is_new")
-    numbered = matches.repartition("doc_id").select("*", is_new)
-    numbered = numbered.withColumn("occurrence", F.count_if("is_new").over(by_shift))
-
-    aligned = F.posexplode(F.arrays_zip("words", "doc_words", "is_slot")).alias("step", "word")
-    words = numbered.select(*pair, "occurrence", "place", "doc_place", aligned)
-    filling = F.when(F.col("word.is_slot"), F.struct("word.words", "word.doc_words"))
-    occurrences = words.groupBy(*pair, "occurrence").agg(
+    """Of each occurrence, the fullest reading that ``rule`` accepts."""
+    filling = F.when(F.col("is_slot"), F.struct("words", "doc_words"))
+    readings = _readings(_aligned_words(matches, rule)).groupBy(*OCCURRENCE, "level", "reading")
+    readings = readings.agg(
         F.min("doc_place").alias("first_word"),
-        F.max(F.col("doc_place") + F.col("step") + 1).alias("end_word"),
-        F.size(F.collect_set(F.col("place") + F.col("step"))).alias("matched_words"),
+        F.max(F.col("doc_place") + 1).alias("end_word"),
+        F.count("*").cast("int").alias("matched_words"),
         F.collect_set(filling).alias("fillings"),
     )
     one_for_one = F.least(
@@ -199,8 +196,60 @@ def _consistent_occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     is_long = (coverage >= rule.min_share) | (F.col("matched_words") >= rule.min_words)
     changed = F.filter("fillings", lambda filling: filling["words"] != filling["doc_words"])
     is_consistent = one_for_one >= rule.min_consistency * F.size("fillings")
-    return occurrences.where(is_long & is_consistent).select(
-        *("doc_id", "item_id", "first_word", "end_word", "matched_words"),
+    figures = F.struct(
+        *("first_word", "end_word", "matched_words"),
         coverage.alias("coverage"),
         F.size(changed).alias("changed_slots"),
     )
+    fullest = F.min_by(figures, F.struct(-coverage, F.size(changed), "first_word", "end_word"))
+    accepted = readings.where(is_long & is_consistent).groupBy(*OCCURRENCE)
+    return accepted.agg(fullest.alias("fullest")).select("doc_id", "item_id", "fullest.*")
+
+
+def _aligned_words(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each pair of an item's and a document's word, once per ``level`` that admits its window.
+
+    Windows whose shifts lie close together share an ``occurrence``.
+    """
+    shift = F.col("doc_place") - F.col("place")
+    by_shift = Window.partitionBy(*PAIR).orderBy(shift)
+    is_new = (shift - F.lag(shift).over(by_shift) > rule.max_drift).alias("is_new")
+    numbered = matches.repartition("doc_id").select("*", is_new)
+    numbered = numbered.withColumn("occurrence", F.count_if("is_new").over(by_shift))
+
+    level = F.when(F.col("words") == F.col("doc_words"), PLAIN).otherwise(ANY_TEMPLATE)
+    aligned = F.posexplode(F.arrays_zip("words", "doc_words", "is_slot"))
+    words = numbered.withColumns({"shift": shift, "level": level})
+    words = words.select(*OCCURRENCE, "shift", "level", "place", aligned.alias("step", "word"))
+    words = words.withColumn("place", F.col("place") + F.col("step"))
+    words = words.groupBy(*OCCURRENCE, "shift", "place", "word").agg(F.min("level").alias("level"))
+    return words.select(
+        *(*OCCURRENCE, "shift", "place", "word.*"),
+        (F.col("place") + F.col("shift")).alias("doc_place"),
+        F.explode(F.sequence("level", F.lit(ANY_TEMPLATE))).alias("level"),
+    )
+
+
+def _readings(words: DataFrame) -> DataFrame:
+    """The words of each shift as a ``reading``, and those of all shifts merged as the null one.
+
+    An item that repeats its template also matches its own copy a period to either side. So the
+    merged reading uses each word of either text once, at the shift that matches most, and among
+    equals at the one that best centres the item on the passage.
+    """
+    group = [*OCCURRENCE, "level"]
+    whole = Window.partitionBy(*group)
+    in_doc, in_item = (F.min(p).over(whole) + F.max(p).over(whole) for p in ("doc_place", "place"))
+    words = words.select(
+        "*",
+        F.count("*").over(Window.partitionBy(*group, "shift")).alias("support"),
+        F.abs(2 * F.col("shift") - (in_doc - in_item)).alias("off_centre"),
+        F.lit(True).alias("is_merged"),
+    )
+    for side in ("doc_place", "place"):
+        rivals = Window.partitionBy(*group, side)
+        rivals = rivals.orderBy(F.desc("is_merged"), F.desc("support"), "off_centre", "shift")
+        is_best = F.row_number().over(rivals) == 1
+        words = words.withColumn("is_merged", F.col("is_merged") & is_best)
+    readings = F.when(F.col("is_merged"), F.array("shift", F.lit(None))).otherwise(F.array("shift"))
+    return words.withColumn("reading", F.explode(readings))

@@ -59,6 +59,25 @@ def test_each_occurrence_has_its_own_slots_and_place(spark):
     assert_rows(leaks, [(0, 4, 2, 32, 30, 1.0, 0), (0, 4, 33, 63, 30, 1.0, 5)])
 
 
+def test_an_item_that_repeats_its_template_is_aligned_word_for_word(spark):
+    apples = (
+        "{} has {} apples, {} has {} apples, {} has {} apples. How many apples do they have in all?"
+    )
+    item = apples.format("Tom", 3, "Anna", 5, "Bob", 7)
+    variant = apples.format("Mei", 4, "Omar", 6, "Lea", 9)
+    texts = [item, variant, variant.replace("How", "so How"), "Tom has 3 apples, Anna has 5 apples"]
+    assert_rows(
+        find_leaks(documents(spark, texts), frame(spark, BENCHMARK, [(4, item)])),
+        [(0, 4, 0, 20, 20, 1.0, 0), (1, 4, 0, 20, 20, 1.0, 6), (2, 4, 0, 21, 20, 1.0, 6)],
+    )
+
+
+def test_enough_plain_words_count_whatever_fills_the_other_slots(spark):
+    text = TEMPLATE.format("Tom", 12, "kg", 5, "kg", "Anna", "Anna", "Tom")
+    leaks = find_leaks(documents(spark, [text]), frame(spark, BENCHMARK, [(4, QUESTION)]))
+    assert_rows(leaks, [(0, 4, 0, 23, 23, 23 / 30, 0)])
+
+
 def test_odd_documents(spark, benchmark):
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} {VARIANT}", QUESTION, QUESTION, QUESTION]
     clean = [*range(len(ODD_TEXTS)), None]

@@ -3,10 +3,10 @@
 Both sides are turned into templates, and windows of template words are joined by hash. A match
 counts if its slots are filled consistently: one value of the item has become one value of the
 document throughout. Windows of the plain words are joined too, which finds copies whose case
-was changed and passages that are nearly all slots.
+was changed and passages that are all slots.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,18 +16,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import lists, offsets_of, per_text, records
-from forgepulse.llm.templates import Templates, canonicalise
-from forgepulse.llm.words import window_hashes
+from forgepulse.llm.templates import NAME_FORM, Templates, canonicalise
+from forgepulse.llm.words import MULTIPLIER, window_hashes
 from forgepulse.workspace import broadcast_if_small, materialize
 
 WINDOWS = """
-    array<struct<key bigint, place int, n_words int, words array<bigint>, is_slot array<boolean>>>
+    array<struct<
+        key bigint, place int, n_words int,
+        words array<bigint>, is_slot array<boolean>, is_name array<boolean>
+    >>
 """
 MAX_SIEVE_BITS = 28
 PAIR = ("doc_id", "item_id", "item_text", "n_words")
 OCCURRENCE = (*PAIR, "occurrence")
 # Each level admits more windows and is judged apart, so a loose match never spoils a strict one.
-PLAIN, ANY_TEMPLATE = range(2)
+PLAIN, HALF_FIXED, ANY_TEMPLATE = range(3)
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,10 @@ class LeakRule:
     most ``max_drift`` words. ``min_consistency`` is the share of slot values that must be
     replaced one for one. Each shift is judged alone as well as merged with its neighbours, and
     enough plain words count whatever fills the slots around them.
+
+    Slots alone identify nothing, so an occurrence must keep half a window's worth of the item's
+    words unchanged. Where it matches the whole item, replaced numbers and units count as well.
+    Replaced names never do, since any capitalised word passes for one.
     """
 
     window: int = 8
@@ -130,18 +137,13 @@ def _sieve(items: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _item_windows(texts: pa.Array, rule: LeakRule) -> pa.ListArray:
-    """All plain windows of the items, and the template windows that are at most half slots."""
+    """All windows of the items, of both kinds."""
     templates, found = canonicalise(texts), []
     n_words = np.bincount(templates.owners, minlength=len(texts))
-    slots_before = offsets_of(templates.forms != templates.values)
     for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
-        starts, plain = window_hashes(templates.values, templates.owners, width)
-        _, forms = window_hashes(templates.forms, templates.owners, width)
-        is_used = np.minimum(n_words[templates.owners[starts]], rule.window) == width
-        n_slots = slots_before[starts + width] - slots_before[starts]
-        is_template = is_used & (n_slots > 0) & (2 * n_slots <= width)
-        found.append((starts[is_used], plain[is_used], width))
-        found.append((starts[is_template], forms[is_template], width))
+        for starts, keys in _window_keys(templates, width):
+            is_used = np.minimum(n_words[templates.owners[starts]], rule.window) == width
+            found.append((starts[is_used], keys[is_used], width))
     return _window_lists(templates, found, len(texts))
 
 
@@ -150,8 +152,7 @@ def _document_windows(texts: pa.Array, widths: Sequence[int], sieve: np.ndarray)
     templates, found = canonicalise(texts), []
     spare_bits = np.uint64(65 - (8 * len(sieve)).bit_length())
     for width in widths:
-        for words in (templates.values, templates.forms):
-            starts, keys = window_hashes(words, templates.owners, width)
+        for starts, keys in _window_keys(templates, width):
             spots = (keys >> spare_bits).view(np.int64)
             near = np.flatnonzero(sieve.take(spots >> 3))
             passed = near[sieve[spots[near] >> 3] >> (spots[near] & 7) & 1 == 1]
@@ -159,6 +160,30 @@ def _document_windows(texts: pa.Array, widths: Sequence[int], sieve: np.ndarray)
     return _window_lists(templates, found, len(texts))
 
 
+def _window_keys(templates: Templates, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and keys of the plain windows, then those of the template windows.
+
+    A template of nothing but slots would match all over every table of numbers. Its key therefore
+    reaches out to the nearest fixed word of the text, once to the left and once to the right.
+    """
+    owners = templates.owners
+    yield window_hashes(templates.values, owners, width)
+    starts, keys = window_hashes(templates.forms, owners, width)
+    is_fixed = templates.forms == templates.values
+    fixed, fixed_before = np.flatnonzero(is_fixed), offsets_of(is_fixed)
+    is_bare = (fixed_before[width:] == fixed_before[:-width])[starts]
+    yield starts[~is_bare], keys[~is_bare]
+
+    starts, keys = starts[is_bare], keys[is_bare]
+    for nearest in (fixed_before[starts] - 1, fixed_before[starts]):
+        tied = np.flatnonzero((nearest >= 0) & (nearest < len(fixed)))
+        tied = tied[owners[fixed[nearest[tied]]] == owners[starts[tied]]]
+        anchors = fixed[nearest[tied]]
+        distances = (anchors - starts[tied]).view(np.uint64)
+        anchored = (keys[tied] + templates.forms[anchors]) * MULTIPLIER
+        yield starts[tied], (anchored + distances) * MULTIPLIER
+
+
 def _window_lists(
     templates: Templates, found: Sequence[tuple[np.ndarray, np.ndarray, int]], n_texts: int
 ) -> pa.ListArray:
@@ -175,6 +200,7 @@ def _window_lists(
         n_words=n_words[owners].astype(np.int32),
         words=lists(templates.values[inside].view(np.int64), widths),
         is_slot=lists(templates.values[inside] != templates.forms[inside], widths),
+        is_name=lists(templates.forms[inside] == NAME_FORM, widths),
     )
     return lists(windows, np.bincount(owners, minlength=n_texts))
 
@@ -182,11 +208,14 @@ def _window_lists(
 def _consistent_occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Of each occurrence, the fullest reading that ``rule`` accepts."""
     filling = F.when(F.col("is_slot"), F.struct("words", "doc_words"))
+    is_kept = F.col("words") == F.col("doc_words")
     readings = _readings(_aligned_words(matches, rule)).groupBy(*OCCURRENCE, "level", "reading")
     readings = readings.agg(
         F.min("doc_place").alias("first_word"),
         F.max(F.col("doc_place") + 1).alias("end_word"),
         F.count("*").cast("int").alias("matched_words"),
+        F.count_if(is_kept).alias("kept_words"),
+        F.count_if(is_kept | ~F.col("is_name")).alias("telling_words"),
         F.collect_set(filling).alias("fillings"),
     )
     one_for_one = F.least(
@@ -196,13 +225,15 @@ def _consistent_occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
     is_long = (coverage >= rule.min_share) | (F.col("matched_words") >= rule.min_words)
     changed = F.filter("fillings", lambda filling: filling["words"] != filling["doc_words"])
     is_consistent = one_for_one >= rule.min_consistency * F.size("fillings")
+    evidence = F.when(coverage == 1, F.col("telling_words")).otherwise(F.col("kept_words"))
+    is_specific = 2 * evidence >= F.least("n_words", F.lit(rule.window))
     figures = F.struct(
         *("first_word", "end_word", "matched_words"),
         coverage.alias("coverage"),
         F.size(changed).alias("changed_slots"),
     )
     fullest = F.min_by(figures, F.struct(-coverage, F.size(changed), "first_word", "end_word"))
-    accepted = readings.where(is_long & is_consistent).groupBy(*OCCURRENCE)
+    accepted = readings.where(is_long & is_consistent & is_specific).groupBy(*OCCURRENCE)
     return accepted.agg(fullest.alias("fullest")).select("doc_id", "item_id", "fullest.*")
 
 
@@ -217,8 +248,12 @@ def _aligned_words(matches: DataFrame, rule: LeakRule) -> DataFrame:
     numbered = matches.repartition("doc_id").select("*", is_new)
     numbered = numbered.withColumn("occurrence", F.count_if("is_new").over(by_shift))
 
-    level = F.when(F.col("words") == F.col("doc_words"), PLAIN).otherwise(ANY_TEMPLATE)
-    aligned = F.posexplode(F.arrays_zip("words", "doc_words", "is_slot"))
+    level = (
+        F.when(F.col("words") == F.col("doc_words"), PLAIN)
+        .when(2 * F.size(F.array_remove("is_slot", True)) >= F.size("words"), HALF_FIXED)
+        .otherwise(ANY_TEMPLATE)
+    )
+    aligned = F.posexplode(F.arrays_zip("words", "doc_words", "is_slot", "is_name"))
     words = numbered.withColumns({"shift": shift, "level": level})
     words = words.select(*OCCURRENCE, "shift", "level", "place", aligned.alias("step", "word"))
     words = words.withColumn("place", F.col("place") + F.col("step"))

@@ -25,6 +25,7 @@ UNIT_WORDS = """
     percent degree celsius fahrenheit kelvin mph kph kmh watt kw volt joule calorie kb mb gb tb
 """.split()
 PLACEHOLDERS = ("", "<number>", "<unit>", "<name>")
+NAME_FORM = hash_strings(pa.array(["<name>"]))[0]
 # Scripts that are written without spaces, in which every character is taken as a word.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 

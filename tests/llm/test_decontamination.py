@@ -78,6 +78,37 @@ def test_enough_plain_words_count_whatever_fills_the_other_slots(spark):
     assert_rows(leaks, [(0, 4, 0, 23, 23, 23 / 30, 0)])
 
 
+def test_items_rich_in_slots_are_found_with_other_values(spark):
+    buys = "{} buys {} kg, {} buys {} kg and {} buys {} kg. How many kg in all?"
+    flour = "{0} kauft {1} {2} {3} für {4} {5}. Wie viel {5} kosten {6} {2} {3}?"
+    low, high = (" ".join(map(str, range(first, first + 30))) for first in (0, 50))
+    cases = [
+        (buys.format("Tom", 3, "Anna", 5, "Bob", 2), buys.format("Mei", 4, "Omar", 6, "Lea", 9), 6),
+        (
+            flour.format("Tom", 3, "kg", "Mehl", 5, "Euro", 7),
+            flour.format("Lea", 2, "Liter", "Milch", 4, "Dollar", 9),
+            7,
+        ),
+        (f"Find the mean of {low}", f"Find the mean of {high}", 30),
+        (f"{low} are in which order?", f"{high} are in which order?", 30),
+        ("Convert 5 kg to pounds", "Convert 7 miles to km", 3),
+    ]
+    items = [*(item for item, _, _ in cases), "Who is Mary Ann Evans?"]
+    clean = [high, "This is New York City", "Lea kauft 2 Liter Milch für 4 Dollar"]
+    texts = [f"{prose(1)} {text} {prose(2)}" for text in [*(case[1] for case in cases), *clean]]
+    result = flag_documents(documents(spark, texts), frame(spark, BENCHMARK, [*enumerate(items)]))
+    assert_rows(
+        result.where("contaminated").select("doc_id", "item_id", "coverage", "changed_slots"),
+        [(n, n, 1.0, changed) for n, (_, _, changed) in enumerate(cases)],
+    )
+
+
+def test_a_list_filled_anew_does_not_hide_the_question_before_it(spark):
+    items = frame(spark, BENCHMARK, [(4, f"{QUESTION} 1 2 3 4 1 2 3 4 1 2 3 4")])
+    texts = [f"{VARIANT} 21 22 23 24 25 26 27 28 29 30 31 32"]
+    assert_rows(find_leaks(documents(spark, texts), items), [(0, 4, 0, 33, 33, 33 / 42, 8)])
+
+
 def test_odd_documents(spark, benchmark):
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} {VARIANT}", QUESTION, QUESTION, QUESTION]
     clean = [*range(len(ODD_TEXTS)), None]

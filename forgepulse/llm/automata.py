@@ -8,8 +8,9 @@ fixed prefix stays apart from a random body.
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SYMBOL_OF_BYTE = np.array([ALPHABET.find(chr(byte)) % (END + 1) for byte in rang
 SIGNIFICANCE = 0.05
 # The chance that a state gives to a class of characters which it has never seen.
 SURPRISE = 1e-4
+# Fewer tokens than this are walked faster one by one than by array operations.
+FEWEST_IN_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -41,16 +44,23 @@ class Automaton:
     successors: np.ndarray
 
     def log_likelihood(self, tokens: pa.StringArray) -> np.ndarray:
-        """The log probability of each token, end included. All tokens advance in step."""
+        """The log probability of each token, end included. Tokens advance in step while many."""
         data, offsets = utf8_bytes(tokens)
         symbols, lengths = SYMBOL_OF_BYTE[data], np.diff(offsets)
         states, totals = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-        running = np.arange(len(tokens))
-        for place in range(lengths.max(initial=0)):
-            running = running[lengths[running] > place]
+        running, place = np.arange(len(tokens)), 0
+        while len(running := running[lengths[running] > place]) >= FEWEST_IN_STEP:
             step = states[running], symbols[offsets[running] + place]
             totals[running] += self.log_chances[step]
             states[running] = self.successors[step]
+            place += 1
+        successors = self.successors.tolist()
+        for token in running:
+            rest, first = symbols[offsets[token] + place : offsets[token + 1]], int(states[token])
+            walk = accumulate(rest.tobytes(), lambda at, seen: successors[at][seen], initial=first)
+            path = np.fromiter(walk, np.int32, len(rest) + 1)
+            totals[token] += self.log_chances[path[:-1], rest].sum()
+            states[token] = path[-1]
         return totals + self.log_chances[states, END]
 
 
@@ -67,9 +77,17 @@ class _State:
         return np.log(of_class * (self.counts + variety / size) / (seen + variety))
 
 
-def infer_automaton(examples: Iterable[str], significance: float = SIGNIFICANCE) -> Automaton:
-    """Learn the format of one or more strings over ``ALPHABET``."""
-    kept = [_prefix_tree(examples)]
+def infer_automaton(
+    examples: Iterable[str],
+    significance: float = SIGNIFICANCE,
+    tails: Iterable[Sequence[int]] = (),
+) -> Automaton:
+    """Learn the format of one or more strings over ``ALPHABET``.
+
+    An example may go on in its entry of ``tails``, the counts of its further characters. These
+    loop on one state, so that the tree does not grow with the length of the examples.
+    """
+    kept = [_prefix_tree(examples, tails)]
     while frontier := [
         (child, state, edge)
         for state in kept
@@ -87,15 +105,16 @@ def infer_automaton(examples: Iterable[str], significance: float = SIGNIFICANCE)
     return Automaton(np.array([state.log_chances() for state in kept]), np.array(successors))
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(examples: Iterable[str], tails: Iterable[Sequence[int]]) -> _State:
     root = _State()
-    for example in examples:
+    for example, tail in zip_longest(examples, tails, fillvalue=0):
         state = root
         for symbol in map(ALPHABET.index, example):
             state.counts[symbol] += 1
             if (edge := int(CLASS_OF[symbol])) not in state.children:
                 state.children[edge] = _State()
             state = state.children[edge]
+        state.counts[:END] += tail
         state.counts[END] += 1
     return root
 

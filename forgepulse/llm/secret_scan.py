@@ -8,8 +8,9 @@ and pure chance do.
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,8 @@ BASE_RULES = {
 LEARNED_KIND = "format"
 KINDS = (*BASE_RULES, LEARNED_KIND)
 SHORTEST_CANDIDATE = 16
-LONGEST_EXAMPLE = 256
+# So many characters of an example are learned in their order, and the rest by their counts.
+HEAD_LENGTH = 256
 EXAMPLES_PER_KIND = 500
 EXAMPLES_PER_SHAPE = 200
 SAMPLE_SIZE = 10_000
@@ -59,12 +61,35 @@ class Format:
     automaton: automata.Automaton
     shortest: int
     longest: int
+    n_examples: int
+    has_slashes: bool
 
     @classmethod
-    def infer(cls, examples: Sequence[str]) -> "Format":
-        """The format of one or more credentials of a kind."""
-        lengths = [len(example) for example in examples]
-        return cls(automata.infer_automaton(examples), min(lengths), max(lengths))
+    def infer(cls, examples: Sequence[str], tails: Sequence[Sequence[int]] = ()) -> "Format":
+        """The format of one or more credentials of a kind; see ``automata.infer_automaton``."""
+        lengths = [len(h) + sum(tail) for h, tail in zip_longest(examples, tails, fillvalue=())]
+        automaton = automata.infer_automaton(examples, tails=tails)
+        slash = automata.ALPHABET.index("/")
+        has_slashes = any("/" in head for head in examples) or any(tail[slash] for tail in tails)
+        return cls(automaton, min(lengths), max(lengths), len(examples), has_slashes)
+
+    def log_likelihood(
+        self, tokens: pa.StringArray, alphabet_sizes: np.ndarray, class_sizes: np.ndarray
+    ) -> np.ndarray:
+        """The automaton's score of each token, lowered where no example had such a length.
+
+        One credential in n + 1 is longer than n others, and one is shorter. From there the weight
+        falls with the ratio to the nearest length seen. At such lengths, surplus characters and
+        keeping to few classes earn nothing over noise, or any long gene sequence would be a key.
+        """
+        lengths, scores = pc.binary_length(tokens).to_numpy(), self.automaton.log_likelihood(tokens)
+        over = np.flatnonzero(lengths > self.longest)
+        heads = pc.utf8_slice_codeunits(tokens.take(over), 0, self.longest)
+        rest = _log_chance(lengths, alphabet_sizes) - _log_chance(self.longest, alphabet_sizes)
+        scores[over] = np.minimum(scores[over], self.automaton.log_likelihood(heads) + rest[over])
+        excess = np.abs(np.log(lengths / lengths.clip(self.shortest, self.longest)))
+        narrowness = lengths * np.log(alphabet_sizes / class_sizes)
+        return scores - np.where(excess > 0, np.log(self.n_examples + 1) + excess + narrowness, 0)
 
 
 @dataclass(frozen=True)
@@ -78,23 +103,21 @@ class SecretModel:
     def log_ratio(self, tokens: pa.StringArray) -> np.ndarray:
         """How much likelier each token is under its best format than as a word or as noise."""
         lengths, best = pc.binary_length(tokens).to_numpy(), np.full(len(tokens), -np.inf)
+        alphabet_sizes, class_sizes = _alphabet_sizes(tokens), _class_sizes(tokens)
         for form in self.formats.values():
-            fits = (lengths >= form.shortest) & (lengths <= form.longest)
-            best[fits] = np.maximum(best[fits], form.automaton.log_likelihood(tokens.filter(fits)))
+            best = np.maximum(best, form.log_likelihood(tokens, alphabet_sizes, class_sizes))
         rival = _log_chance(lengths, len(automata.ALPHABET))
         leads = best > rival
         leaders = tokens.filter(leads)
-        as_noise = _log_chance(lengths[leads], _alphabet_sizes(leaders))
+        as_noise = _log_chance(lengths[leads], alphabet_sizes[leads])
         rival[leads] = np.maximum(as_noise, self.background.log_likelihood(leaders))
         return best - rival
 
     def find_spans(self, texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
         """Per text, its spans as kind, start and end in code points, by start and then kind."""
         found = _base_spans(texts)
-        tokens, starts = _with_path_segments(*_candidates(texts))
-        is_secret = self.log_ratio(tokens) >= self.min_log_ratio
+        starts, lengths = self._learned_spans(texts)
         data, offsets = utf8_bytes(texts)
-        lengths, starts = pc.binary_length(tokens).to_numpy()[is_secret], starts[is_secret]
         owners = np.searchsorted(offsets, starts, side="right") - 1
         for owner in np.unique(owners).tolist():
             own = slice(*np.searchsorted(owners, [owner, owner + 1]))
@@ -109,6 +132,21 @@ class SecretModel:
                     is_known[start:end] = True
         return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
+    def _learned_spans(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the batch at which credentials of the formats start, and their lengths.
+
+        A path gives way to a credential among its segments, unless a format with slashes fits it.
+        """
+        tokens, starts = _with_path_segments(*_candidates(texts))
+        is_secret = self.log_ratio(tokens) >= self.min_log_ratio
+        tokens, starts = tokens.filter(is_secret), starts[is_secret]
+        lengths = pc.binary_length(tokens).to_numpy()
+        paths = np.flatnonzero(starts[1:] < (starts + lengths)[:-1])
+        slashed = {kind: form for kind, form in self.formats.items() if form.has_slashes}
+        ratios = replace(self, formats=slashed).log_ratio(tokens.take(paths))
+        addresses = paths[ratios < self.min_log_ratio]
+        return np.delete(starts, addresses), np.delete(lengths, addresses)
+
 
 def fit_secret_model(
     documents: DataFrame,
@@ -123,6 +161,9 @@ def fit_secret_model(
     ``credentials`` (``kind, value``), and made-up tokens of those ``published_kinds`` that have no
     others. The background is counted over all documents without a labelled secret. Without
     examples, the model finds just what the patterns find.
+
+    Examples of over ``HEAD_LENGTH`` characters form a kind of their own, ``KIND/long``, since one
+    of them could outweigh all the short ones.
     """
     prepare_workers(documents.sparkSession)
     texts = documents.select(whole_text().alias("text"))
@@ -134,16 +175,17 @@ def fit_secret_model(
             labelled = labelled.union(credentials.select("kind", "value"))
         runs = F.split("value", f"[^{re.escape(automata.ALPHABET)}]+")
         tokens = labelled.dropna().select("kind", F.explode(runs).alias("token"))
-        tokens = tokens.where(F.length("token").between(SHORTEST_CANDIDATE, LONGEST_EXAMPLE))
-        sample = sample_in_turns(
-            tokens.distinct(), "kind", "token", per_kind, sample_size
-        ).collect()
-
-    examples: dict[str, list[str]] = {}
-    for kind, token, _ in sample:
-        examples.setdefault(kind, []).append(token)
+        tokens = tokens.where(F.length("token") >= SHORTEST_CANDIDATE)
+        suffix = F.when(F.length("token") > HEAD_LENGTH, "/long")
+        tokens = tokens.withColumn("kind", F.concat_ws("", "kind", suffix))
+        chosen = sample_in_turns(tokens.distinct(), "kind", "token", per_kind, sample_size)
+        sample = chosen.select("kind", *_head_and_tail("token")).collect()
+
+    examples: dict[str, list[tuple[str, list[int]]]] = {}
+    for kind, head, tail in sample:
+        examples.setdefault(kind, []).append((head, tail))
     formats = {kind: _published_format(kind) for kind in published_kinds}
-    formats |= {kind: Format.infer(own) for kind, own in examples.items()}
+    formats |= {kind: Format.infer(*zip(*own)) for kind, own in examples.items()}
     bigrams = np.zeros((automata.END + 1) ** 2)
     for cell, count in cells:
         bigrams[cell] = count
@@ -187,7 +229,15 @@ def _published_format(kind: str) -> Format:
     return Format.infer(token_shapes.draw_examples(kind, EXAMPLES_PER_SHAPE))
 
 
-def _log_chance(lengths: np.ndarray, alphabet_sizes: np.ndarray | int) -> np.ndarray:
+def _head_and_tail(name: str) -> tuple[Column, Column]:
+    """A token in bounded size: its first characters, and how often each one occurs after them."""
+    tail = F.substr(name, F.lit(HEAD_LENGTH + 1))
+    letters = F.lit(list(automata.ALPHABET))
+    counts = F.transform(letters, lambda letter: F.length(tail) - F.length(F.replace(tail, letter)))
+    return F.left(name, F.lit(HEAD_LENGTH)), counts
+
+
+def _log_chance(lengths: np.ndarray | int, alphabet_sizes: np.ndarray | int) -> np.ndarray:
     """The log probability of a random string, with that of its length."""
     return -lengths * np.log(alphabet_sizes) - np.log(lengths + 1) - 1
 
@@ -198,6 +248,13 @@ def _alphabet_sizes(tokens: pa.StringArray) -> np.ndarray:
     return len(automata.ALPHABET) - len(string.ascii_lowercase) * cases_missing
 
 
+def _class_sizes(tokens: pa.StringArray) -> np.ndarray:
+    """The size of the alphabet without the classes of digits and letters that each token lacks."""
+    classes = filter(str.isalnum, automata.CLASSES)
+    lacking = (len(c) * ~flags(pc.match_substring_regex(tokens, f"[{c}]")) for c in classes)
+    return len(automata.ALPHABET) - sum(lacking)
+
+
 def _blank(text: str, spans: list[tuple[str, int, int]], replacement: str) -> str:
     parts, done = [], 0
     for _, start, end in spans:

@@ -12,7 +12,7 @@ import pytest
 from forgepulse.llm import jobs
 from forgepulse.llm.automata import infer_automaton
 from forgepulse.llm.secret_scan import fit_secret_model, redact, scan_documents
-from forgepulse.llm.token_shapes import SHAPES, draw_examples
+from forgepulse.llm.token_shapes import BASE32, SHAPES, draw_examples
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -92,6 +92,44 @@ def test_identifiers_and_encoded_data_are_no_published_format(model):
     assert not any(model.find_spans(pa.array(names + blobs)))
 
 
+def test_credentials_of_lengths_that_no_example_had_are_found(model):
+    tokens = [made_up(1000, n=n) for n in (16, 23, 25, 40, 300)] + [made_up(1000, "ghp_", n=40)]
+    assert model.find_spans(pa.array(tokens)) == [[("format", 0, len(token))] for token in tokens]
+
+
+def test_a_narrow_alphabet_alone_is_no_format_at_an_unseen_length(model):
+    tokens = [made_up(n, "", "ACGT", 80 * n) for n in range(1, 40)]
+    tokens += [made_up(n, "", string.ascii_uppercase, 3000) for n in range(10)]
+    tokens += [made_up(n, "", BASE32, 3000) for n in range(10)]
+    assert model.log_ratio(pa.array(tokens)).max() < model.min_log_ratio
+
+
+def test_a_credential_with_slashes_of_its_own_is_found_whole(spark):
+    def slashed(seed: int, n: int) -> str:
+        return f"{made_up(seed)}/{made_up(-seed, '', n=n)}"
+
+    learned = fit_secret_model(documents(spark, [f"token={slashed(n, 20)}" for n in range(80)]))
+    tokens = [slashed(1000, 20), slashed(1000, 30)]
+    assert learned.find_spans(pa.array(tokens)) == [[("format", 0, len(token))] for token in tokens]
+
+
+def test_long_credentials_are_learned_without_spoiling_the_short_ones(spark):
+    labelled = [made_up(n, "long_", n=400) for n in range(80)] + [made_up(n) for n in range(80)]
+    learned = fit_secret_model(documents(spark, [f"token={value}" for value in labelled]))
+    tokens = [made_up(1000, "long_", n=400), made_up(1000, "long_", n=3000), made_up(1000)]
+    assert learned.find_spans(pa.array(tokens)) == [[("format", 0, len(token))] for token in tokens]
+    alphabet = string.ascii_letters + string.digits + "+/"
+    blobs = [made_up(n, "", alphabet, 300 + 10 * n) for n in range(200)]
+    assert not any(learned.find_spans(pa.array(blobs)))
+
+
+def test_a_token_scores_the_same_alone_and_among_many():
+    automaton = infer_automaton(made_up(n) for n in range(80))
+    tokens = [made_up(n, n=10 + n) for n in range(200)]
+    alone = [automaton.log_likelihood(pa.array([token]))[0] for token in tokens]
+    assert automaton.log_likelihood(pa.array(tokens)) == pytest.approx(alone)
+
+
 def test_a_credential_inside_an_address_is_found(model):
     token = made_up(1000)
     texts = ["a/b", f"é https://a.example/hooks/{token}/send and {token}", f"{token}/"]

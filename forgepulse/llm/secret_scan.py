@@ -113,9 +113,11 @@ class SecretModel:
         rival[leads] = np.maximum(as_noise, self.background.log_likelihood(leaders))
         return best - rival
 
-    def find_spans(self, texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
+    def find_spans(
+        self, texts: pa.StringArray, whole_matches: bool = False
+    ) -> list[list[tuple[str, int, int]]]:
         """Per text, its spans as kind, start and end in code points, by start and then kind."""
-        found = _base_spans(texts)
+        found = _base_spans(texts, whole_matches)
         starts, lengths = self._learned_spans(texts)
         data, offsets = utf8_bytes(texts)
         owners = np.searchsorted(offsets, starts, side="right") - 1
@@ -192,20 +194,23 @@ def fit_secret_model(
     return SecretModel(formats, automata.bigram_automaton(bigrams))
 
 
-def scan_documents(documents: DataFrame, model: SecretModel) -> DataFrame:
+def scan_documents(
+    documents: DataFrame, model: SecretModel, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans``, a list of ``kind, start, end``, for every row.
 
     Places are code points of ``text``, the end exclusive. The fixed kinds are ``assign`` (the
     value given to a password, secret, token or key), ``access`` and ``hex``. Each takes its
     leftmost matches that do not overlap, and kinds may overlap each other. The model adds spans
     of the kind ``format`` where these leave a credential uncovered. Spans go by start, then kind.
+    With ``whole_matches``, an ``assign`` span starts at its keyword instead of at its value.
 
     A null or empty text has none. Every row gets a result of its own, also a repeated one or one
     without an id. No rows give no rows, and other columns are ignored.
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(model.find_spans(texts), pa.list_(SPAN))
+        return pa.array(model.find_spans(texts, whole_matches), pa.list_(SPAN))
 
     spans = per_text(find, "array<struct<kind string, start bigint, end bigint>>")
     return documents.select("doc_id", spans.alias("spans"))
@@ -264,15 +269,17 @@ def _blank(text: str, spans: list[tuple[str, int, int]], replacement: str) -> st
     return "".join(parts) + text[done:]
 
 
-def _base_spans(texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
+def _base_spans(
+    texts: pa.StringArray, whole_matches: bool = False
+) -> list[list[tuple[str, int, int]]]:
     """Arrow finds the few texts that match at all, and only those are searched for places."""
-    found = [[] for _ in range(len(texts))]
+    found, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
     any_rule = "|".join(pattern for pattern, _ in BASE_RULES.values())
     suspects = np.flatnonzero(flags(pc.match_substring_regex(texts, any_rule)))
     for kind, (pattern, least) in BASE_RULES.items():
         for owner in suspects[flags(pc.match_substring_regex(texts.take(suspects), pattern))]:
             matches = re.finditer(pattern, texts[owner].as_py(), re.ASCII)
-            found[owner] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[owner] += [(kind, *m.span(group)) for m in matches if len(m[1]) >= least]
     return found
 
 

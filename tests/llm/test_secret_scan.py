@@ -29,7 +29,7 @@ def made_up(seed: int, prefix="demo_", alphabet=string.ascii_letters + string.di
 
 def base_result(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -169,6 +169,14 @@ def test_odd_documents_and_the_edges_of_the_patterns(spark, tmp_path):
     assert scan_documents(empty, fit_secret_model(empty)).isEmpty()
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'0a' * 12}' passwd=short"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    expected = (0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert_rows(jobs.document_secrets(spark, str(tmp_path)), [expected])
+
+
 def test_sample_documents(spark, sample_dir, sample_texts):
     expected = [(i, *base_result(text)) for i, text in sample_texts.items()]
     assert_rows(jobs.document_secrets(spark, sample_dir), expected)

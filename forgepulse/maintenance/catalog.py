@@ -4,11 +4,12 @@ An entry remembers when its values were observed, so merging gives the same resu
 and a late row never overwrites a newer one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.repositories import sighting
 from forgepulse.sinks.keyed_table import KeyedTable
+from forgepulse.workspace import task_count
 
 ENTRY_SCHEMA = """
     full_name string, first_seen timestamp, sightings bigint, last_pushed_at timestamp,
@@ -67,14 +68,19 @@ def _combine(entries: DataFrame) -> DataFrame:
 def _partial_entries(observations: DataFrame) -> DataFrame:
     """Partial entries that combine to the state of each repository in one load.
 
-    Copies of a row affect only the count, so they are removed from ids alone, without the texts.
+    The load is dealt to tasks of bounded size, by repository and stretch of ids. That spreads a
+    busy repository, and puts the copies of a row side by side, where only the first one counts.
     """
-    values = observations.select(
+    n_rows, low, high = observations.select(F.count("*"), F.min("seq"), F.max("seq")).first()
+    tasks, keys = task_count(observations.sparkSession, n_rows), ["full_name", "stretch"]
+    stretch = F.width_bucket("seq", F.lit(low), F.lit(high), tasks)
+    dealt = observations.withColumn("stretch", stretch).repartition(tasks, *keys)
+    is_copy = F.lag("seq").over(Window.partitionBy(*keys).orderBy("seq")).eqNullSafe(F.col("seq"))
+    return dealt.select(
         "full_name",
         F.col("observed_at").alias("first_seen"),
+        (~is_copy).cast("bigint").alias("sightings"),
         F.col("pushed_at").alias("last_pushed_at"),
         sighting("stars", "description").alias("latest"),
         F.when(F.col("language").isNotNull(), sighting("language")).alias("latest_language"),
     )
-    counts = observations.groupBy("full_name").agg(F.count_distinct("seq").alias("sightings"))
-    return values.unionByName(counts, allowMissingColumns=True)

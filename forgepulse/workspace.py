@@ -1,5 +1,6 @@
 """Working space in the cluster's shared folder, which outlives any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
+ROWS_HELD_PER_TASK = 500_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,6 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The tasks that should share a sort or grouping of so many rows; at least one per core.
+
+    Spark sizes tasks by compressed bytes, which repetitive rows exceed many times over in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_HELD_PER_TASK))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row of plain values and arrays of numbers takes."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

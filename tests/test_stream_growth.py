@@ -1,9 +1,5 @@
 """A delivery costs what it brings, however long the history before it."""
 
-import json
-from collections.abc import Callable
-from pathlib import Path
-
 import pytest
 
 from forgepulse import filesystem
@@ -11,6 +7,7 @@ from forgepulse.functions.clock import DAY
 from forgepulse.plans import streams
 from forgepulse.sinks import keyed_table
 from tests.building import item, lines, observation, page, settings, write_table
+from tests.measuring import shuffled_rows
 
 SHORT_HISTORY = 1500
 
@@ -34,27 +31,6 @@ def observations(minutes: range) -> list[tuple]:
     return rows + [observation(3 * m + 1, 60 * m, f"a/{m}") for m in minutes]
 
 
-def shuffled_rows(spark, folder: Path, work: Callable[[], object]) -> int:
-    """The rows that ``work`` writes to shuffles, from an event log kept just for it."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    plain = context.getConf().set("spark.eventLog.compress", "false")
-    plain = plain.set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
-    )
-    log.start()
-    context.addSparkListener(log)
-    try:
-        work()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "events").read_text("utf-8").splitlines())
-    writes = (event.get("Task Metrics", {}).get("Shuffle Write Metrics") for event in events)
-    return sum(write["Shuffle Records Written"] for write in writes if write)
-
-
 @pytest.mark.parametrize(
     ("job_type", "table"),
     [

@@ -24,7 +24,7 @@ from forgepulse.functions.clock import (
 )
 from forgepulse.operators.ranking import top_k
 from forgepulse.operators.records import drop_null_language, latest_per_repo
-from forgepulse.workspace import materialize
+from forgepulse.workspace import materialize, task_count
 
 GAP_BUCKETS = (MINUTE, 10 * MINUTE, HOUR, DAY, WEEK)
 
@@ -51,7 +51,7 @@ def language_share_rollup(observations: DataFrame) -> DataFrame:
     # shuffling. A null language stands for all languages together.
     counts = (
         hourly.distinct()
-        .repartition("full_name")
+        .repartition(task_count(observations.sparkSession, observations.count()), "full_name")
         .select("language", "full_name", F.inline(calendar_periods("hour_start")))
         .withColumn("language", F.explode(F.array("language", F.lit(None))))
         .groupBy(*period, "language")

@@ -3,9 +3,9 @@
 import pytest
 
 from forgepulse import workspace
-from forgepulse.plans import upkeep
+from forgepulse.plans import trends, upkeep
 from tests.building import observation, write_table
-from tests.comparing import assert_matches_sql, statement_of
+from tests.comparing import assert_matches_sql, plan_of, statement_of
 from tests.measuring import task_metrics
 
 N_ROWS = 6000
@@ -33,3 +33,9 @@ def assert_right_without_holding_a_scan(spark, tmp_path, data_dir, job) -> None:
 
 def test_a_load_of_the_catalog_is_not_sorted_where_it_is_read(spark, tmp_path, data_dir):
     assert_right_without_holding_a_scan(spark, tmp_path, data_dir, upkeep.upsert_repo_catalog)
+
+
+def test_shares_are_counted_in_as_many_tasks_as_the_rows_ask_for(spark, data_dir):
+    shares = trends.language_share_rollup(spark, data_dir)
+    assert f", {N_ROWS // ROWS_PER_TASK}), REPARTITION_BY_NUM" in plan_of(shares)
+    assert_matches_sql(shares, statement_of(trends.language_share_rollup), data_dir)

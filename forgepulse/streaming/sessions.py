@@ -3,7 +3,7 @@
 Spark's session windows cannot publish a session before it is final, and would gather a busy
 repository's whole session in one state entry. Here new sightings are summed up in slots as long as
 the gap, and the slots are merged into the stored summaries of the sessions that they reach. For
-the count of different pushes, each push is stored once per session, with a time it was seen there.
+the count of different pushes, each push is stored once per session, with a time that lies in it.
 """
 
 from dataclasses import dataclass
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.clock import add_seconds, batch_end, seconds_between
 from forgepulse.sinks.files import append_once
-from forgepulse.sinks.keyed_table import KeyedTable
 from forgepulse.sources.tables import read_written
 from forgepulse.streaming.job import StreamJob
 from forgepulse.streaming.lateness import FeedClock
-from forgepulse.workspace import materialize
+from forgepulse.workspace import broadcast_if_small, materialize
 
 SESSION_SCHEMA = """
     full_name string, first_seen timestamp, last_seen timestamp,
@@ -45,47 +44,6 @@ class _SessionJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "full_name", "observed_at", "pushed_at", "stars")
 
-    def _unseen(self, rows: DataFrame, version: int) -> DataFrame:
-        copies = self.seen.lookup(rows, before=version)
-        return materialize(rows.distinct().join(copies, "seq", "left_anti"))
-
-    def _extend(
-        self, stored: DataFrame, rows: DataFrame, version: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The ``stored`` sessions with ``rows`` merged in, and the pushes that are new to them."""
-        rows = rows.withColumn("slot_end", batch_end("observed_at", self.gap_seconds))
-        parts = materialize(_place_in_sessions(stored, rows, self.gap_seconds))
-        pushes = (
-            rows.where(F.isnotnull("pushed_at"))
-            .groupBy("full_name", "slot_end", "pushed_at")
-            .agg(F.min("observed_at").alias("seen_at"))
-            .join(parts.select("slot_end", *SESSION), ["full_name", "slot_end"])
-            .groupBy(*SESSION, "pushed_at")
-            .agg(F.min("seen_at").alias("seen_at"))
-        )
-        known = self.pushes.lookup(rows.select("pushed_at", "full_name").dropna(), before=version)
-        is_known = _lies_in_session() & (F.col("push.pushed_at") == F.col("session.pushed_at"))
-        fresh = pushes.alias("session").join(known.alias("push"), is_known, "left_anti")
-        fresh = materialize(fresh.withColumnRenamed("seen_at", "observed_at"))
-
-        gains = fresh.select(*SESSION, F.lit(1).alias("push_count"))
-        gains = gains.unionByName(self._counted_twice(parts, version))
-        sessions = parts.unionByName(gains, allowMissingColumns=True).groupBy(*SESSION)
-        sums = (F.sum(name).alias(name) for name in ("sightings", "push_count"))
-        return sessions.agg(*sums, F.max("max_stars").alias("max_stars")).fillna(0), fresh
-
-    def _counted_twice(self, parts: DataFrame, version: int) -> DataFrame:
-        """A negative ``push_count`` where stored sessions that shared pushes have become one."""
-        stored = parts.where(F.isnull("slot_end")).groupBy(*SESSION)
-        joined = stored.agg(F.count("*").alias("n"), F.sum("push_count").alias("apart"))
-        joined = joined.where(F.col("n") > 1)
-        since = _time_in(joined, F.min("first_seen"))
-        names = joined.select("full_name")
-        pushes = self.pushes.lookup(names, before=version, where=F.col("observed_at") >= since)
-        inside = joined.alias("session").join(pushes.alias("push"), _lies_in_session())
-        surplus = (F.count_distinct("pushed_at") - F.max("apart")).alias("push_count")
-        return inside.groupBy("session.full_name", "first_seen", "last_seen").agg(surplus)
-
 
 @dataclass
 class ActivitySessions(_SessionJob):
@@ -117,6 +75,37 @@ class ActivitySessions(_SessionJob):
         reached = named.where("last_seen >= since AND first_seen <= until")
         return materialize(reached.select(*self.sessions.columns))
 
+    def _unseen(self, rows: DataFrame, version: int) -> DataFrame:
+        copies = self.seen.lookup(rows, before=version)
+        return materialize(rows.distinct().join(copies, "seq", "left_anti"))
+
+    def _extend(
+        self, stored: DataFrame, rows: DataFrame, version: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``stored`` sessions with ``rows`` merged in, and the pushes that are new to them."""
+        parts = materialize(_place_in_sessions(stored, rows, self.gap_seconds))
+        pushes = parts.select(*SESSION, F.explode("pushes").alias("pushed_at")).distinct()
+        known = self.pushes.lookup(rows.select("pushed_at", "full_name").dropna(), before=version)
+        is_known = _lies_in_session() & (F.col("push.pushed_at") == F.col("session.pushed_at"))
+        fresh = pushes.alias("session").join(known.alias("push"), is_known, "left_anti")
+        fresh = materialize(fresh.withColumn("observed_at", F.col("first_seen")))
+
+        gains = fresh.select(*SESSION, F.lit(1).alias("push_count"))
+        gains = gains.unionByName(self._counted_twice(parts, version))
+        return _add_up(parts.unionByName(gains, allowMissingColumns=True)), fresh
+
+    def _counted_twice(self, parts: DataFrame, version: int) -> DataFrame:
+        """A negative ``push_count`` where stored sessions that shared pushes have become one."""
+        stored = parts.where(F.isnull("slot_end")).groupBy(*SESSION)
+        joined = stored.agg(F.count("*").alias("n"), F.sum("push_count").alias("apart"))
+        joined = joined.where(F.col("n") > 1)
+        since = _time_in(joined, F.min("first_seen"))
+        names = joined.select("full_name")
+        pushes = self.pushes.lookup(names, before=version, where=F.col("observed_at") >= since)
+        inside = joined.alias("session").join(pushes.alias("push"), _lies_in_session())
+        surplus = (F.count_distinct("pushed_at") - F.max("apart")).alias("push_count")
+        return inside.groupBy("session.full_name", "first_seen", "last_seen").agg(surplus)
+
 
 @dataclass
 class ClosingSessions(_SessionJob):
@@ -136,22 +125,20 @@ class ClosingSessions(_SessionJob):
     def publish(self, changes: DataFrame, version: int) -> None:
         deadline = add_seconds(self.clock.now(before=version), -self.grace_seconds)
         is_overdue = F.coalesce(F.col("observed_at") <= deadline, F.lit(False))
-        self.clock.advance(changes.distinct(), "observed_at", is_overdue, version)
-        rows = self._unseen(changes.where(~is_overdue), version)
-        sessions, pushes = self._extend(self.sessions.read(before=version), rows, version)
+        in_time, overdue = changes.where(~is_overdue), changes.where(is_overdue).distinct()
+        self.clock.advance(in_time.union(overdue), "observed_at", is_overdue, version)
+        seen = self.seen.read(before=version)
+        rows = in_time.join(broadcast_if_small(seen.select("seq")), "seq", "left_anti")
 
-        sessions, deadline = materialize(sessions), add_seconds(
-            self.clock.now(), -self.grace_seconds
-        )
+        deadline = add_seconds(self.clock.now(), -self.grace_seconds)
         is_open = add_seconds("last_seen", self.gap_seconds) > deadline
-        append_once(sessions.where(~is_open), self.closed_path, version)
-        still_open = sessions.where(is_open).alias("session")
-        pushes = self._with_stored(self.pushes, pushes, version).alias("push")
-        ids = self._with_stored(self.seen, rows, version)
-        self.seen.rewrite(ids.where(F.col("observed_at") > deadline).hint("rebalance"), version)
-        kept = pushes.join(still_open, _lies_in_session(), "left_semi")
-        self.pushes.rewrite(kept.hint("rebalance"), version)
-        self.sessions.rewrite(still_open, version)
+        tallies = materialize(self._tally(rows, is_open, version))
+        append_once(tallies.where(~is_open).drop("pushed_at"), self.closed_path, version)
+        ids = seen.unionByName(rows.select(*self.seen.columns))
+        self.seen.rewrite(ids.where(F.col("observed_at") > deadline).distinct(), version)
+        still_open = tallies.where(is_open).withColumn("observed_at", F.col("first_seen"))
+        self.pushes.rewrite(still_open.dropna(subset="pushed_at").hint("rebalance"), version)
+        self.sessions.rewrite(_add_up(still_open), version)
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that will never change again."""
@@ -161,18 +148,41 @@ class ClosingSessions(_SessionJob):
         """The closed sessions, and those that are still open as they stand."""
         return self.closed_sessions().unionByName(self.sessions.read())
 
-    @staticmethod
-    def _with_stored(table: KeyedTable, rows: DataFrame, version: int) -> DataFrame:
-        return table.read(before=version).unionByName(rows.select(*table.columns))
+    def _tally(self, rows: DataFrame, is_open: Column, version: int) -> DataFrame:
+        """The stored sessions with ``rows`` merged in; an open one as a row per ``pushed_at``."""
+        known = self.pushes.read(before=version).select(
+            "full_name",
+            F.col("observed_at").alias("first_seen"),
+            F.array("pushed_at").alias("pushes"),
+        )
+        stored = self.sessions.read(before=version).unionByName(known, allowMissingColumns=True)
+        parts = _place_in_sessions(stored, rows, self.gap_seconds)
+        pushes = parts.select("*", F.posexplode_outer("pushes").alias("place", "push"))
+        once_per_part = F.when(F.col("place") > 0, 0).otherwise(F.col("sightings"))
+        return pushes.groupBy(*SESSION, F.when(is_open, F.col("push")).alias("pushed_at")).agg(
+            F.sum(once_per_part).alias("sightings"),
+            F.count_distinct("push").alias("push_count"),
+            F.max("max_stars").alias("max_stars"),
+        )
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    """One row per session, from rows that each hold a part of its figures."""
+    sums = (F.sum(name).alias(name) for name in ("sightings", "push_count"))
+    return parts.groupBy(*SESSION).agg(*sums, F.max("max_stars").alias("max_stars")).fillna(0)
 
 
 def _place_in_sessions(stored: DataFrame, rows: DataFrame, gap_seconds: int) -> DataFrame:
-    """Stored sessions and the slots of new rows, each with the span of its whole session."""
-    slots = rows.groupBy("full_name", "slot_end").agg(
+    """Stored sessions and the slots of new rows, each with the span of its whole session.
+
+    A slot counts the copies of a row once, and lists its different ``pushes``.
+    """
+    slots = rows.groupBy("full_name", batch_end("observed_at", gap_seconds).alias("slot_end")).agg(
         F.min("observed_at").alias("first_seen"),
         F.max("observed_at").alias("last_seen"),
-        F.count("*").alias("sightings"),
+        F.size(F.collect_set("seq")).alias("sightings"),
         F.max("stars").alias("max_stars"),
+        F.collect_set("pushed_at").alias("pushes"),
     )
     in_time = Window.partitionBy("full_name").orderBy("first_seen", "slot_end")
     reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -3,10 +3,10 @@
 import pytest
 
 from forgepulse import workspace
-from forgepulse.plans import trends, upkeep
+from forgepulse.plans import streams, trends, upkeep
 from tests.building import observation, write_table
 from tests.comparing import assert_matches_sql, plan_of, statement_of
-from tests.measuring import task_metrics
+from tests.measuring import shuffled_rows, task_metrics
 
 N_ROWS = 6000
 ROWS_PER_TASK = 300
@@ -39,3 +39,11 @@ def test_shares_are_counted_in_as_many_tasks_as_the_rows_ask_for(spark, data_dir
     shares = trends.language_share_rollup(spark, data_dir)
     assert f", {N_ROWS // ROWS_PER_TASK}), REPARTITION_BY_NUM" in plan_of(shares)
     assert_matches_sql(shares, statement_of(trends.language_share_rollup), data_dir)
+
+
+def test_closing_sessions_shuffles_summaries_instead_of_sightings(spark, tmp_path, data_dir):
+    def run() -> None:
+        sessions = streams.stream_sessions_with_lateness(spark, data_dir)
+        assert_matches_sql(sessions, statement_of(streams.stream_activity_sessions), data_dir)
+
+    assert shuffled_rows(spark, tmp_path, run) < N_ROWS / 2

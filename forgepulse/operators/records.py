@@ -11,7 +11,7 @@ from forgepulse.functions.clock import batch_end
 from forgepulse.functions.text import clean_description, default_description
 from forgepulse.operators.ranking import first_per_key, number_rows, top_k
 from forgepulse.sources.lines import valid_lines
-from forgepulse.workspace import broadcast_if_small
+from forgepulse.workspace import broadcast_if_small, task_count
 
 LAST_PLACE = 2**63 - 1
 ROWS_PER_TASK = 1_000_000
@@ -64,10 +64,15 @@ def dedup_in_epoch(
 ) -> DataFrame:
     """The first sighting of each repository in each batch, across all feeds.
 
-    Sightings without a language are dropped first, so that they use up no name.
+    Sightings without a language are dropped first, so that they use up no name. Few sightings are
+    sorted where they are read. Many are first dealt to tasks of bounded size, by repository and
+    batch, which also spreads a busy repository.
     """
+    spark, keys = sightings.sparkSession, ["full_name", "batch_time"]
     batched = assign_batches(drop_null_language(sightings), "observed_at", seconds)
-    return first_per_key(batched, ["full_name", "batch_time"], order or observation_order())
+    if (tasks := task_count(spark, sightings.count())) > spark.sparkContext.defaultParallelism:
+        batched = batched.repartition(tasks, *keys)
+    return first_per_key(batched, keys, order or observation_order())
 
 
 def clean_records(sightings: DataFrame) -> DataFrame:

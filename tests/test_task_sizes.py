@@ -49,6 +49,6 @@ def test_closing_sessions_shuffles_summaries_instead_of_sightings(spark, tmp_pat
     assert shuffled_rows(spark, tmp_path, run) < N_ROWS / 2
 
 
-@pytest.mark.parametrize("job", [steps.project_records])
+@pytest.mark.parametrize("job", [steps.project_records, steps.encode_lines])
 def test_many_sightings_are_not_sorted_where_they_are_read(spark, tmp_path, data_dir, job):
     assert_right_without_holding_a_scan(spark, tmp_path, data_dir, job)

@@ -3,7 +3,7 @@
 import pytest
 
 from forgepulse import workspace
-from forgepulse.plans import serving, steps, streams, trends, upkeep
+from forgepulse.plans import collector, serving, steps, streams, trends, upkeep
 from tests.building import observation, write_table
 from tests.comparing import assert_matches_sql, plan_of, statement_of
 from tests.measuring import shuffled_rows, task_metrics
@@ -51,7 +51,7 @@ def test_closing_sessions_shuffles_summaries_instead_of_sightings(spark, tmp_pat
 
 @pytest.mark.parametrize(
     "job",
-    [steps.project_records, steps.encode_lines, serving.run_summary_report],
+    [steps.project_records, steps.encode_lines, serving.run_summary_report, collector.write_lines],
 )
 def test_many_sightings_are_not_sorted_where_they_are_read(spark, tmp_path, data_dir, job):
     assert_right_without_holding_a_scan(spark, tmp_path, data_dir, job)

@@ -29,6 +29,8 @@ SAMPLE_SIZE = 8000
 LANDMARKS = 512
 LANDMARK_CHARACTERS = 1500
 EXCERPT_WORDS = 12
+EXAMPLE_ORDER = ("turn", "lang", "is_excerpt")
+EXAMPLES_PER_BLOCK = 256
 RIDGE = 0.03
 MIN_SCORE = 0.2
 MATRIX_CELLS = 2**20
@@ -132,24 +134,15 @@ def fit_language_model(
         examples.repartition(documents.sparkSession.sparkContext.defaultParallelism)
     )
 
-    order = ["turn", "lang", "is_excerpt"]
-    candidates = examples.where(F.length("text") <= LANDMARK_CHARACTERS)
-    texts = candidates.orderBy(*order).limit(n_landmarks).toArrow()["text"].combine_chunks()
-    if not len(texts):
+    examples = examples.withColumn("is_short", F.length("text") <= LANDMARK_CHARACTERS)
+    candidates = examples.where("is_short").orderBy(*EXAMPLE_ORDER)
+    landmarks = [spectrum(row.text) for row in candidates.take(n_landmarks)]
+    if not landmarks:
         return LanguageModel((), np.zeros(0, np.uint32), np.zeros((0, 0)))
-    landmarks = [spectrum(text) for text in texts.to_pylist()]
     rows = per_text(partial(_kernel_rows, landmarks=landmarks), "array<float>").alias("kernel")
-    sample = examples.select(*order, rows).toArrow().sort_by([(key, "ascending") for key in order])
-
-    def as_matrix(rows: pa.ListArray) -> np.ndarray:
-        return rows.flatten().to_numpy().reshape(-1, len(landmarks)).astype(float)
-
-    kernel = as_matrix(sample["kernel"].combine_chunks())
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    # The small ridge on the diagonal keeps the system solvable when landmarks are copies.
-    penalty = RIDGE * (as_matrix(_kernel_rows(texts, landmarks)) + 1e-3 * np.eye(len(landmarks)))
-    targets = np.eye(len(languages))[labels]
-    coefficients = np.linalg.solve(kernel.T @ kernel + penalty, kernel.T @ targets)
+    sample = examples.select(*EXAMPLE_ORDER, "is_short", rows)
+    languages, coefficients = _regress(sample.toArrow(), len(landmarks))
+    pa.default_memory_pool().release_unused()
 
     grams = np.unique(np.concatenate(landmarks))
     weights = np.zeros((len(grams), len(languages)))
@@ -158,6 +151,30 @@ def fit_language_model(
     return LanguageModel(tuple(languages), grams, weights)
 
 
+def _regress(sample: pa.Table, n_landmarks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's languages, and the coefficient of each landmark for each of them.
+
+    The landmarks are the first short examples, so their own kernel is among the sample's rows.
+    These stay in Arrow's buffers, and are widened to doubles only a block at a time.
+    """
+    order = pc.sort_indices(sample, [(key, "ascending") for key in EXAMPLE_ORDER]).to_numpy()
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+
+    def kernel_of(places: np.ndarray) -> np.ndarray:
+        return np.array([sample["kernel"][at].values.to_numpy() for at in places.tolist()], float)
+
+    landmarks = order[sample["is_short"].to_numpy()[order]][:n_landmarks]
+    # The small ridge on the diagonal keeps the system solvable when landmarks are copies.
+    system = RIDGE * (kernel_of(landmarks) + 1e-3 * np.eye(n_landmarks))
+    targets, moments = np.eye(len(languages)), np.zeros((n_landmarks, len(languages)))
+    for start in range(0, len(order), EXAMPLES_PER_BLOCK):
+        block = order[start : start + EXAMPLES_PER_BLOCK]
+        kernel = kernel_of(block)
+        system += kernel.T @ kernel
+        moments += kernel.T @ targets[labels[block]]
+    return languages, np.linalg.solve(system, moments)
+
+
 def _with_excerpts(sample: DataFrame) -> DataFrame:
     """Each training text whole, and a few words of it, from which short texts are learned."""
     valid = F.make_valid_utf8("text")

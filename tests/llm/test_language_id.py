@@ -1,5 +1,7 @@
 """Language identification on invented languages and on held-out sample documents."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +84,18 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     masked = F.when(is_held_out(), "xx").otherwise(F.col("lang"))
     sample_documents.withColumn("lang", masked).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(jobs.document_languages(spark, str(tmp_path))) == rows_of(guesses)
+
+
+def test_fitting_builds_no_matrix_of_the_whole_sample_outside_the_tasks(spark):
+    rows = [(n, prose(n, lang=lang), lang) for n, lang in enumerate([*SYLLABLES] * 1000)]
+    labelled = frame(spark, LABELLED, rows)
+    fit_language_model(labelled.limit(3))
+    tracemalloc.start()
+    try:
+        fitted = fit_language_model(labelled, n_landmarks=512)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.languages == tuple(SYLLABLES)
+    kernel_as_doubles = 2 * len(rows) * 512 * 8
+    assert peak < kernel_as_doubles

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from forgepulse import filesystem
 from forgepulse.functions.aggregates import exact_sum
+from forgepulse.session import unchosen
+from forgepulse.workspace import session_settings
+
+# By default a task keeps one file open, and so sorts all its rows by folder before it writes any.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, partition: str, file_format: str) -> None:
@@ -20,9 +25,11 @@ def replace_partitions(
     """Write ``rows`` below ``path``, one folder per value of ``partition``.
 
     A folder gets as many files as its size asks for, however many tasks held its rows.
+    Rows go straight to their files; only a task that serves dozens of folders sorts them first.
     Everything else below ``path`` is left alone, so empty ``rows`` change nothing.
     """
-    _overwrite_partitions(rows.hint("rebalance", partition), path, partition, file_format)
+    with session_settings(rows.sparkSession, unchosen(rows.sparkSession, OPEN_FILES)):
+        _overwrite_partitions(rows.hint("rebalance", partition), path, partition, file_format)
 
 
 def write_lines(lines: DataFrame, path: str, partition: str, order: str | None = None) -> None:

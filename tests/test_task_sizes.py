@@ -4,12 +4,15 @@ import pytest
 
 from forgepulse import workspace
 from forgepulse.plans import collector, serving, steps, streams, trends, upkeep
-from tests.building import observation, write_table
-from tests.comparing import assert_matches_sql, plan_of, statement_of
+from forgepulse.sinks import files
+from tests.building import frame, observation, settings, write_table
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, statement_of
 from tests.measuring import shuffled_rows, task_metrics
 
 N_ROWS = 6000
 ROWS_PER_TASK = 300
+# Unlike "Peak Execution Memory", this includes a sort that the file writer starts by itself.
+ALLOCATED = "Peak On Heap Execution Memory"
 
 
 @pytest.fixture
@@ -55,3 +58,29 @@ def test_closing_sessions_shuffles_summaries_instead_of_sightings(spark, tmp_pat
 )
 def test_many_sightings_are_not_sorted_where_they_are_read(spark, tmp_path, data_dir, job):
     assert_right_without_holding_a_scan(spark, tmp_path, data_dir, job)
+
+
+def test_lines_are_not_held_by_the_tasks_that_write_them(spark, tmp_path, data_dir):
+    def run() -> None:
+        written = collector.write_lines(spark, data_dir)
+        assert_matches_sql(written, statement_of(collector.write_lines), data_dir)
+
+    tasks = task_metrics(spark, tmp_path, run)
+    writing = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task[ALLOCATED] for task in writing} == {0}
+
+
+@pytest.mark.parametrize("file_format", ["text", "parquet"])
+@pytest.mark.parametrize(("n_days", "sorts"), [(7, False), (50, True)])
+def test_a_writing_task_sorts_only_for_many_folders(spark, tmp_path, file_format, n_days, sorts):
+    rows, folder = [(f"day{n % n_days}", f"line {n}") for n in range(200)], tmp_path / "days"
+    lines = frame(spark, "day string, value string", rows)
+
+    def run() -> None:
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            files.replace_partitions(lines, str(folder), "day", file_format)
+
+    tasks = task_metrics(spark, tmp_path, run)
+    assert any(task[ALLOCATED] for task in tasks) == sorts
+    assert len(list(folder.glob("day=*/part-*"))) == n_days
+    assert_rows(spark.read.load(str(folder), file_format).select("day", "value"), rows)

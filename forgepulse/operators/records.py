@@ -11,7 +11,7 @@ from forgepulse.functions.clock import batch_end
 from forgepulse.functions.text import clean_description, default_description
 from forgepulse.operators.ranking import first_per_key, number_rows, top_k
 from forgepulse.sources.lines import valid_lines
-from forgepulse.workspace import broadcast_if_small, task_count
+from forgepulse.workspace import broadcast_if_small, unbuffered_task_count
 
 LAST_PLACE = 2**63 - 1
 ROWS_PER_TASK = 1_000_000
@@ -70,7 +70,8 @@ def dedup_in_epoch(
     """
     spark, keys = sightings.sparkSession, ["full_name", "batch_time"]
     batched = assign_batches(drop_null_language(sightings), "observed_at", seconds)
-    if (tasks := task_count(spark, sightings.count())) > spark.sparkContext.defaultParallelism:
+    tasks = unbuffered_task_count(spark, sightings.count())
+    if tasks > spark.sparkContext.defaultParallelism:
         batched = batched.repartition(tasks, *keys)
     return first_per_key(batched, keys, order or observation_order())
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_HELD_PER_TASK = 500_000
+MAX_TASK_GROWTH = 8
+UNBUFFERED_SHUFFLE_TASKS = "spark.shuffle.sort.bypassMergeThreshold"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,6 +88,20 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_HELD_PER_TASK))
 
 
+def unbuffered_task_count(spark: SparkSession, n_rows: int) -> int:
+    """Like ``task_count``, for rows that are shuffled straight from a scan.
+
+    A scan that feeds over 200 tasks (by default) buffers all that it reads. Tasks grow up to
+    ``MAX_TASK_GROWTH`` times to avoid that. Beyond, they would hold as much as that buffer, which
+    ``spark.sql.files.maxPartitionBytes`` bounds, so their number follows the rows again.
+    """
+    context, tasks = spark.sparkContext, task_count(spark, n_rows)
+    unbuffered = int(context.getConf().get(UNBUFFERED_SHUFFLE_TASKS, "200"))
+    if context.defaultParallelism < unbuffered < tasks <= MAX_TASK_GROWTH * unbuffered:
+        return unbuffered
+    return tasks
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row of plain values and arrays of numbers takes."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

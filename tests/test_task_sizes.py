@@ -84,3 +84,16 @@ def test_a_writing_task_sorts_only_for_many_folders(spark, tmp_path, file_format
     assert any(task[ALLOCATED] for task in tasks) == sorts
     assert len(list(folder.glob("day=*/part-*"))) == n_days
     assert_rows(spark.read.load(str(folder), file_format).select("day", "value"), rows)
+
+
+@pytest.mark.parametrize("job", [steps.encode_lines])
+def test_hundreds_of_tasks_worth_of_sightings_are_not_held_where_they_are_read(
+    spark, tmp_path, data_dir, monkeypatch, job
+):
+    monkeypatch.setattr(workspace, "ROWS_HELD_PER_TASK", N_ROWS // 500)
+    assert_right_without_holding_a_scan(spark, tmp_path, data_dir, job)
+
+
+@pytest.mark.parametrize(("worth", "tasks"), [(79, 79), (201, 200), (1600, 200), (1601, 1601)])
+def test_tasks_grow_only_so_far_to_keep_a_shuffle_unbuffered(spark, worth, tasks):
+    assert workspace.unbuffered_task_count(spark, worth * workspace.ROWS_HELD_PER_TASK) == tasks

@@ -86,7 +86,7 @@ def test_a_writing_task_sorts_only_for_many_folders(spark, tmp_path, file_format
     assert_rows(spark.read.load(str(folder), file_format).select("day", "value"), rows)
 
 
-@pytest.mark.parametrize("job", [steps.encode_lines])
+@pytest.mark.parametrize("job", [steps.encode_lines, serving.run_summary_report])
 def test_hundreds_of_tasks_worth_of_sightings_are_not_held_where_they_are_read(
     spark, tmp_path, data_dir, monkeypatch, job
 ):

@@ -9,6 +9,10 @@ from forgepulse.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# A group is crowded once it fills about a fifth of a task.
+KEYS_SAMPLED_PER_TASK = 100
+CROWDED_SAMPLE_COUNT = 20
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, with their place in the column ``name``.
@@ -25,6 +29,32 @@ def first_per_key(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return top_k(rows, by, order, 1, "_place").drop("_place")
 
 
+def first_per_key_in_tasks(
+    rows: DataFrame, by: Sequence[str], order: Order, n_rows: int, tasks: int
+) -> DataFrame:
+    """Like ``first_per_key``, but about ``n_rows`` rows are dealt to ``tasks`` before any sort.
+
+    A group goes to one task unless it is crowded. Then its rows are spread over all tasks, each of
+    which drops copies and passes on only its first row. Both ways give the same result.
+    """
+    key = F.xxhash64(*by)
+    crowded = _crowded_keys(rows, key, n_rows, tasks)
+    if not crowded:
+        return first_per_key(rows.repartition(tasks, *by), by, order)
+    together = rows.where(~key.isin(crowded)).repartition(tasks, *by)
+    spread = rows.where(key.isin(crowded)).repartition(tasks, *rows.columns).distinct()
+    return first_per_key(together, by, order).unionByName(first_per_key(spread, by, order))
+
+
+def _crowded_keys(rows: DataFrame, key: Column, n_rows: int, tasks: int) -> list[int]:
+    """The keys of the groups that look crowded in a sample; no more than a few per task."""
+    fraction = min(1.0, KEYS_SAMPLED_PER_TASK * tasks / max(n_rows, 1))
+    keys = rows.sample(fraction, seed=0).select(key.alias("key"))
+    # Sampled keys seldom repeat, so counting them before the shuffle would only take memory.
+    counts = keys.repartition("key").groupBy("key").count()
+    return [row.key for row in counts.where(F.col("count") >= CROWDED_SAMPLE_COUNT).collect()]
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 in ``order``, within each non-null group of ``by``.
 

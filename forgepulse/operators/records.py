@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgepulse.config import BATCH_SECONDS, FEED_ORDER, PAGE_SIZE, TRACKED_LANGUAGES
 from forgepulse.functions.clock import batch_end
 from forgepulse.functions.text import clean_description, default_description
-from forgepulse.operators.ranking import first_per_key, number_rows, top_k
+from forgepulse.operators.ranking import first_per_key, first_per_key_in_tasks, number_rows, top_k
 from forgepulse.sources.lines import valid_lines
 from forgepulse.workspace import broadcast_if_small, unbuffered_task_count
 
@@ -66,14 +66,15 @@ def dedup_in_epoch(
 
     Sightings without a language are dropped first, so that they use up no name. Few sightings are
     sorted where they are read. Many are first dealt to tasks of bounded size, by repository and
-    batch, which also spreads a busy repository.
+    batch, which also spreads a busy repository. A burst within one batch is split further.
     """
     spark, keys = sightings.sparkSession, ["full_name", "batch_time"]
     batched = assign_batches(drop_null_language(sightings), "observed_at", seconds)
-    tasks = unbuffered_task_count(spark, sightings.count())
+    order, n_rows = order or observation_order(), sightings.count()
+    tasks = unbuffered_task_count(spark, n_rows)
     if tasks > spark.sparkContext.defaultParallelism:
-        batched = batched.repartition(tasks, *keys)
-    return first_per_key(batched, keys, order or observation_order())
+        return first_per_key_in_tasks(batched, keys, order, n_rows, tasks)
+    return first_per_key(batched, keys, order)
 
 
 def clean_records(sightings: DataFrame) -> DataFrame:

@@ -97,3 +97,37 @@ def test_hundreds_of_tasks_worth_of_sightings_are_not_held_where_they_are_read(
 @pytest.mark.parametrize(("worth", "tasks"), [(79, 79), (201, 200), (1600, 200), (1601, 1601)])
 def test_tasks_grow_only_so_far_to_keep_a_shuffle_unbuffered(spark, worth, tasks):
     assert workspace.unbuffered_task_count(spark, worth * workspace.ROWS_HELD_PER_TASK) == tasks
+
+
+@pytest.mark.parametrize("n_different", [N_ROWS, 1], ids=["different", "copies"])
+def test_a_burst_of_one_repository_is_not_sorted_in_one_task(
+    spark, tmp_path, monkeypatch, n_different
+):
+    monkeypatch.setattr(workspace, "ROWS_HELD_PER_TASK", ROWS_PER_TASK)
+    text = "word " * 2000
+    burst = [observation(n, 1, "a/bot", "Java", n, -n, text) for n in range(n_different)]
+    others = [
+        observation(N_ROWS + n, n, f"a/{n % 20}" if n % 2 else "a/bot", "Java", n % 7, n, "a b!")
+        for n in range(600)
+    ]
+    data_dir = write_table(tmp_path, "observations", burst * (N_ROWS // n_different) + others)
+
+    def run() -> None:
+        report = serving.run_summary_report(spark, data_dir)
+        assert_matches_sql(report, statement_of(serving.run_summary_report), data_dir)
+
+    held = max(task[ALLOCATED] for task in task_metrics(spark, tmp_path, run))
+    assert held < N_ROWS * len(text) / 2
+
+
+def test_a_burst_with_nulls_and_copies_keeps_its_first_sighting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_HELD_PER_TASK", ROWS_PER_TASK)
+    names, languages = ["a/bot", None], [None, "Java", "C#"]
+    burst = [
+        observation(n, n % 59, names[n % 2], languages[n % 3], n, n % 5 or None, "a" * (n % 4))
+        for n in range(N_ROWS)
+    ]
+    others = [observation(N_ROWS + n, n, f"a/{n % 20}" if n % 2 else "a/bot") for n in range(200)]
+    data_dir = write_table(tmp_path, "observations", burst + burst[::2] + others)
+    firsts = steps.dedup_in_epoch(spark, data_dir)
+    assert_matches_sql(firsts, statement_of(steps.dedup_in_epoch), data_dir)

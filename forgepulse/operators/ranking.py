stream_cross_feed_overlap: shuffle each sighting once

Symptom: Matching the feeds shuffled 856 MB for 0.06 GB of observations.
Evidence: Copies were dropped in two shuffles of 129 MB each, and all 3.9 million sightings then went through four more (590 MB), though few have another feed nearby.
Fix: One shuffle by repository and block of time drops copies and rules out sightings with no other feed near, so only the rest are matched. Tasks follow the row count, bursts are still reduced before they are shuffled, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1301 -> 947 s, shuffle 9.71 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 107 MB; at 6 GB of input CPU 5722 -> 3514 s, shuffle 58.94 -> 7.45 GB, spill 1.71 -> 0.00 GB, read 8.44 -> 13.44 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1180 -> 947 s, shuffle 8.79 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -38,7 +38,7 @@ def first_per_key_in_tasks(
     which drops copies and passes on only its first row. Both ways give the same result.
     """
     key = F.xxhash64(*by)
-    crowded = _crowded_keys(rows, key, n_rows, tasks)
+    crowded = crowded_keys(rows, key, n_rows, tasks)
     if not crowded:
         return first_per_key(rows.repartition(tasks, *by), by, order)
     together = rows.where(~key.isin(crowded)).repartition(tasks, *by)
@@ -46,7 +46,7 @@ def first_per_key_in_tasks(
     return first_per_key(together, by, order).unionByName(first_per_key(spread, by, order))
 
 
-def _crowded_keys(rows: DataFrame, key: Column, n_rows: int, tasks: int) -> list[int]:
+def crowded_keys(rows: DataFrame, key: Column, n_rows: int, tasks: int) -> list[int]:
     """The keys of the groups that look crowded in a sample; no more than a few per task."""
     fraction = min(1.0, KEYS_SAMPLED_PER_TASK * tasks / max(n_rows, 1))
     keys = rows.sample(fraction, seed=0).select(key.alias("key"))

@@ -23,7 +23,7 @@ from forgepulse.config import BATCH_SECONDS
 from forgepulse.session import STATE_DEFAULTS, unchosen
 from forgepulse.sinks.keyed_table import KeyedTable
 from forgepulse.sources.tables import empty_table
-from forgepulse.workspace import cached, fresh_folder, session_settings
+from forgepulse.workspace import cached, fresh_folder, session_settings, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,11 @@ def limit_lateness(stream: DataFrame, time: str, max_lateness: str | None) -> Da
     return stream.withWatermark(time, max_lateness) if max_lateness else stream
 
 
+def micro_batch_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Like ``task_count``, but a small micro-batch is not spread over all cores."""
+    return min(task_count(spark, n_rows), max(1, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+
+
 def skip_empty_batches(sink: Sink) -> Sink:
     """Call ``sink`` only for micro-batches with rows, so that what it published stays current.
 

@@ -3,6 +3,7 @@
 A join of the stream with itself would pair every sighting of a busy repository with all of its
 neighbours. Instead, each feed's sightings in a slot of time are reduced to one span, and a
 sighting is checked against the other feeds' spans in its own slot and the two beside it.
+Sightings with no other feed that near are left out first, by the tasks that drop their copies.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.config import BATCH_SECONDS
 from forgepulse.functions.clock import add_seconds, floor_time
+from forgepulse.operators.ranking import first_per_key
+from forgepulse.streaming.blocks import BLOCK, plan_blocks
 from forgepulse.streaming.job import StreamJob
 from forgepulse.workspace import materialize
 
@@ -49,13 +52,14 @@ class CrossFeedOverlap(StreamJob):
 
     def publish(self, changes: DataFrame, version: int) -> None:
         """Add the matches that the new sightings make: their own and those of older neighbours."""
-        self.sightings.upsert(changes.distinct(), version)
         # A new sighting can match a row one slot away, which may have had a match two slots away.
         steps = F.explode(F.lit([step * self.seconds for step in range(-2, 3)])).alias("step")
         around = changes.select("slot", "full_name").distinct().select("*", steps)
         near = around.select(add_seconds("slot", F.col("step")).alias("slot"), "full_name")
         neighbours = materialize(self.sightings.lookup(near, before=version))
-        after = feed_matches(materialize(neighbours.unionByName(changes).distinct()), self.seconds)
+        marked = materialize(_mark_candidates(neighbours, changes, self.seconds))
+        self.sightings.upsert(marked.where("is_new"), version)
+        after = feed_matches(marked.where("may_match"), self.seconds)
         before = feed_matches(neighbours, self.seconds)
         signed = after.unionByName(before.withColumn("matched_rows", -F.col("matched_rows")))
         gains = _add_matches(signed).where(F.col("matched_rows") > 0)
@@ -103,6 +107,29 @@ def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
     )
 
 
+def _mark_candidates(stored: DataFrame, new: DataFrame, seconds: int) -> DataFrame:
+    """Each sighting once, with ``is_new`` if it is among the ``new`` ones, and ``may_match``.
+
+    It may match if its slot and the two beside it hold several feeds, or if its task does not see
+    all of those slots: at the edge of a block, and in a burst.
+    """
+    both = stored.withColumn("is_new", F.lit(False))
+    both = both.unionByName(new.withColumn("is_new", F.lit(True))).drop("slot")
+    blocks, slot = plan_blocks(both, seconds), floor_time("observed_at", seconds)
+    same = ["seq", "query_language", "observed_at"]
+
+    # The keys of both windows begin alike, so one sort serves them.
+    gathered = blocks.gather(both).withColumn("second", F.unix_seconds(slot))
+    gathered = first_per_key(gathered, [*BLOCK, "second", *same], [F.desc("is_new")])
+    beside = Window.partitionBy(*BLOCK).orderBy("second").rangeBetween(-seconds, seconds)
+    feeds_differ = F.min("query_language").over(beside) != F.max("query_language").over(beside)
+    may_match = feeds_differ | ~blocks.is_inside("observed_at", "observed_at")
+    marked = gathered.select("full_name", *same, "is_new", may_match.alias("may_match"))
+
+    bursts = blocks.bursts(both).groupBy("full_name", *same).agg(F.max("is_new").alias("is_new"))
+    return marked.unionByName(bursts.withColumn("may_match", F.lit(True))).withColumn("slot", slot)
+
+
 def _add_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*MATCH_KEYS).agg(
         F.sum("matched_rows").alias("matched_rows"),

stream_activity_sessions: finish most sessions after one shuffle

Symptom: Grouping sightings into sessions shuffled 573 MB for 0.06 GB of observations.
Evidence: Dropping copies scattered the rows (146 MB), so their slot summaries hardly shrank (233 MB), and every session was then shuffled for its span, its pushes and its totals (194 MB).
Fix: One shuffle by repository and block of time drops copies and cuts sessions in place. Only bursts and sessions that may reach another block or a stored session are merged further. Tasks are planned half full, to leave room for busy blocks; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1134 -> 927 s, shuffle 6.45 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 6.59 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 84 MB; at 6 GB of input CPU 5060 -> 4208 s, shuffle 39.08 -> 6.13 GB, spill 1.21 -> 0.00 GB, read 11.04 -> 37.91 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1083 -> 1052 s, shuffle 5.95 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 6.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -47,7 +47,8 @@ class Blocks:
 def plan_blocks(sightings: DataFrame, slot_seconds: int) -> Blocks:
     """Count the sightings to size the tasks, and look for bursts in a sample of them."""
     n_rows = sightings.count()
-    tasks = micro_batch_tasks(sightings.sparkSession, n_rows)
+    # Tasks are planned half full, since several busy blocks may fall to the same one.
+    tasks = micro_batch_tasks(sightings.sparkSession, 2 * n_rows)
     key = F.xxhash64("full_name", _block_start("observed_at", slot_seconds))
     crowded = crowded_keys(sightings, key, n_rows, tasks) if tasks > 1 else []
     return Blocks(slot_seconds, tasks, key.isin(crowded))

@@ -8,12 +8,15 @@ the count of different pushes, each push is stored once per session, with a time
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.clock import add_seconds, batch_end, seconds_between
+from forgepulse.operators.ranking import first_per_key
 from forgepulse.sinks.files import append_once
 from forgepulse.sources.tables import read_written
+from forgepulse.streaming.blocks import BLOCK, Blocks, plan_blocks
 from forgepulse.streaming.job import StreamJob
 from forgepulse.streaming.lateness import FeedClock
 from forgepulse.workspace import broadcast_if_small, materialize
@@ -51,15 +54,30 @@ class ActivitySessions(_SessionJob):
 
     Copies are recognised by a table of the ids seen so far. Ids rise as rows are stored, so a
     micro-batch usually reads only the end of that table.
+
+    New sightings are cut into runs within their blocks of time. Most runs are whole sessions, and
+    are written without another shuffle. Only the others are merged with what they may reach.
     """
 
     def publish(self, changes: DataFrame, version: int) -> None:
-        rows = self._unseen(changes, version)
-        reopened = self._within_reach(rows, version)
-        sessions, pushes = self._extend(reopened, rows, version)
-        self.seen.upsert(rows, version)
-        self.pushes.upsert(pushes, version)
-        self.sessions.upsert(sessions, version, replacing=reopened)
+        blocks = plan_blocks(changes, self.gap_seconds)
+        gathered, bursts = self._unseen(changes, blocks, version)
+        # Unlike a checkpoint, a cache remembers how its rows are partitioned and sorted.
+        gathered.persist(StorageLevel.DISK_ONLY)
+        try:
+            rows = gathered.drop("block").unionByName(bursts)
+            reopened = self._within_reach(rows, version)
+            runs = materialize(_sum_up_runs(gathered, self.gap_seconds))
+            is_whole = self._is_whole(blocks, rows, reopened)
+            self.seen.upsert(rows, version)
+        finally:
+            gathered.unpersist()
+
+        parts = reopened.unionByName(runs.where(~is_whole), allowMissingColumns=True)
+        sessions, pushes = self._extend(parts, bursts, version)
+        whole_sessions, whole_pushes = _as_sessions(runs.where(is_whole))
+        self.pushes.upsert(pushes.unionByName(whole_pushes), version)
+        self.sessions.upsert(sessions.unionByName(whole_sessions), version, replacing=reopened)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -75,17 +93,31 @@ class ActivitySessions(_SessionJob):
         reached = named.where("last_seen >= since AND first_seen <= until")
         return materialize(reached.select(*self.sessions.columns))
 
-    def _unseen(self, rows: DataFrame, version: int) -> DataFrame:
+    def _unseen(self, rows: DataFrame, blocks: Blocks, version: int) -> tuple[DataFrame, DataFrame]:
+        """Each row that no earlier micro-batch had, once: those gathered by block, and bursts."""
         copies = self.seen.lookup(rows, before=version)
-        return materialize(rows.distinct().join(copies, "seq", "left_anti"))
+        gathered = blocks.gather(rows.join(copies, "seq", "left_anti"))
+        bursts = blocks.bursts(rows).distinct().join(copies, "seq", "left_anti")
+        same = [*BLOCK, "observed_at", "seq", "pushed_at", "stars"]
+        return first_per_key(gathered, same, ["seq"]), materialize(bursts)
+
+    def _is_whole(self, blocks: Blocks, rows: DataFrame, reopened: DataFrame) -> Column:
+        """Whether a run of ``rows`` is out of the reach of other blocks and of stored sessions."""
+        if not rows.where(F.isnull("observed_at")).isEmpty():
+            # A row without a time joins its repository's first session, wherever that lies.
+            return F.lit(False)
+        quiet = seconds_between(_time_in(reopened, F.max("last_seen")), "first_seen")
+        follows_stored = F.coalesce(quiet > self.gap_seconds, F.lit(True))
+        return follows_stored & blocks.is_inside("first_seen", "last_seen")
 
     def _extend(
-        self, stored: DataFrame, rows: DataFrame, version: int
+        self, summaries: DataFrame, rows: DataFrame, version: int
     ) -> tuple[DataFrame, DataFrame]:
-        """The ``stored`` sessions with ``rows`` merged in, and the pushes that are new to them."""
-        parts = materialize(_place_in_sessions(stored, rows, self.gap_seconds))
-        pushes = parts.select(*SESSION, F.explode("pushes").alias("pushed_at")).distinct()
-        known = self.pushes.lookup(rows.select("pushed_at", "full_name").dropna(), before=version)
+        """The sessions that stored ones, runs and ``rows`` make together, and their new pushes."""
+        parts = materialize(_place_in_sessions(summaries, rows, self.gap_seconds))
+        listed = parts.select(*SESSION, F.explode("pushes").alias("pushed_at"))
+        pushes = listed.distinct()
+        known = self.pushes.lookup(listed.select("pushed_at", "full_name").dropna(), before=version)
         is_known = _lies_in_session() & (F.col("push.pushed_at") == F.col("session.pushed_at"))
         fresh = pushes.alias("session").join(known.alias("push"), is_known, "left_anti")
         fresh = materialize(fresh.withColumn("observed_at", F.col("first_seen")))
@@ -172,17 +204,46 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SESSION).agg(*sums, F.max("max_stars").alias("max_stars")).fillna(0)
 
 
+def _figures(sighting: Column | str) -> list[Column]:
+    """What a group of rows adds to its session. Rows that agree in ``sighting`` count once."""
+    return [
+        F.min("observed_at").alias("first_seen"),
+        F.max("observed_at").alias("last_seen"),
+        F.size(F.collect_set(sighting)).alias("sightings"),
+        F.max("stars").alias("max_stars"),
+        F.collect_set("pushed_at").alias("pushes"),
+    ]
+
+
+def _sum_up_runs(gathered: DataFrame, gap_seconds: int) -> DataFrame:
+    """One row like that of a slot for each run: the part of a session that lies in one block."""
+    in_time = Window.partitionBy(*BLOCK).orderBy("observed_at")
+    pause = seconds_between(F.lag("observed_at").over(in_time), "observed_at")
+    id_in_slot = F.when(F.isnotnull("seq"), F.struct("slot_end", "seq"))
+    return (
+        gathered.withColumn("follows_gap", pause > gap_seconds)
+        .withColumn("run_no", F.count_if("follows_gap").over(in_time))
+        .withColumn("slot_end", batch_end("observed_at", gap_seconds))
+        .groupBy(*BLOCK, "run_no")
+        .agg(F.max("slot_end").alias("slot_end"), *_figures(id_in_slot))
+        .drop("block", "run_no")
+    )
+
+
+def _as_sessions(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that are whole sessions in their stored form, and their pushes."""
+    counted = runs.select(*SESSION, "sightings", F.size("pushes").alias("push_count"), "max_stars")
+    pushes = runs.select(*SESSION, F.explode("pushes").alias("pushed_at"))
+    return counted.fillna(0), pushes.withColumn("observed_at", F.col("first_seen"))
+
+
 def _place_in_sessions(stored: DataFrame, rows: DataFrame, gap_seconds: int) -> DataFrame:
     """Stored sessions and the slots of new rows, each with the span of its whole session.
 
     A slot counts the copies of a row once, and lists its different ``pushes``.
     """
     slots = rows.groupBy("full_name", batch_end("observed_at", gap_seconds).alias("slot_end")).agg(
-        F.min("observed_at").alias("first_seen"),
-        F.max("observed_at").alias("last_seen"),
-        F.size(F.collect_set("seq")).alias("sightings"),
-        F.max("stars").alias("max_stars"),
-        F.collect_set("pushed_at").alias("pushes"),
+        *_figures("seq")
     )
     in_time = Window.partitionBy("full_name").orderBy("first_seen", "slot_end")
     reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql, assert_rows, statement_of
 from tests.measuring import shuffled_rows, task_metrics
 
 N_ROWS = 6000
+BY_REPOSITORY = [streams.stream_cross_feed_overlap, streams.stream_activity_sessions]
 
 
 @pytest.fixture(autouse=True)
@@ -69,14 +70,14 @@ def without_time(row: tuple) -> tuple:
     return row[0], None, *row[2:]
 
 
-@pytest.mark.parametrize("job", [streams.stream_cross_feed_overlap])
+@pytest.mark.parametrize("job", BY_REPOSITORY)
 def test_a_sighting_is_shuffled_about_once(spark, tmp_path, deliver_and_compare, job):
     shuffled = shuffled_rows(spark, tmp_path, lambda: deliver_and_compare(job, backlog()))
     assert shuffled < 1.3 * N_ROWS
 
 
 @pytest.mark.parametrize("copies", [False, True])
-@pytest.mark.parametrize("job", [streams.stream_cross_feed_overlap])
+@pytest.mark.parametrize("job", BY_REPOSITORY)
 def test_a_burst_is_not_sent_to_one_task(spark, tmp_path, deliver_and_compare, job, copies):
     rows = backlog() + burst(copies)
     tasks = task_metrics(spark, tmp_path, lambda: deliver_and_compare(job, rows))
@@ -113,3 +114,35 @@ def test_overlap_of_rows_with_nulls_and_reused_ids(deliver):
     ]
     for delivery in (rows * 2, rows):
         assert_rows(deliver(job, delivery), expected)
+
+
+def test_sessions_reach_across_blocks_and_deliveries(deliver_and_compare):
+    edge = first_block_edge(300)
+    pairs = [(-300, 0), (-300.000001, 0), (-0.000001, 299.999999), (-0.000001, 300), (900, 1500)]
+    first = [(f"a/{n}", time) for n, pair in enumerate(pairs) for time in pair]
+    second = [("a/4", 1800), ("a/4", 2400), ("a/0", 9000)]
+    third = [("a/4", 1200), ("a/4", 2100), ("a/0", 9000)]
+    for times in (first, second, third):
+        ids = map((first + second + third).index, times)
+        rows = [observation(n, edge + t, name, pushed=n % 2) for n, (name, t) in zip(ids, times)]
+        deliver_and_compare(streams.stream_activity_sessions, rows)
+
+
+def test_sessions_of_rows_with_nulls_and_reused_ids(deliver):
+    job = streams.stream_activity_sessions
+    assert_rows(deliver(job, []), [])
+    rows = [
+        observation(1, 0, "a/one", pushed=0),
+        observation(1, 10, "a/one", stars=4),
+        observation(1, 300, "a/one"),
+        observation(None, 320, "a/one", pushed=1),
+        observation(2, 0, None, stars=None),
+        observation(3, 60, None, stars=None),
+    ]
+    expected = [("a/one", at(0), at(320), 2, 2, 4), (None, at(0), at(60), 2, 0, 0)]
+    assert_rows(deliver(job, rows * 2), expected)
+
+    rows = [observation(4, 900, "a/two"), observation(5, 1800, "a/two")]
+    rows.append(without_time(observation(6, 0, "a/two", stars=9, pushed=0)))
+    expected += [("a/two", at(900), at(900), 2, 1, 9), ("a/two", at(1800), at(1800), 1, 0, 0)]
+    assert_rows(deliver(job, rows), expected)

@@ -1,20 +1,21 @@
 """The live collector: from arriving search responses to a text feed that only ever grows."""
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.config import POLLS_PER_EPOCH
-from forgepulse.operators.feeds import FEED, first_items, number_epochs
+from forgepulse.config import PAGE_SIZE, POLLS_PER_EPOCH
+from forgepulse.operators.feeds import FEED, first_items, item_counts, number_epochs
 from forgepulse.operators.ranking import first_per_key
 from forgepulse.operators.records import item_order
 from forgepulse.operators.scans import balanced_order
 from forgepulse.sinks.files import append_once
 from forgepulse.sources.pages import ITEM_FIELDS, PAGE_COLUMNS, parse_pages
 from forgepulse.sources.tables import read_written
-from forgepulse.streaming.job import StreamJob
+from forgepulse.streaming.job import MIN_ROWS_PER_TASK, StreamJob, micro_batch_tasks
 from forgepulse.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ PAGE_SCHEMA = f"""
     poll_id bigint, query_language string, observed_at timestamp, items array<struct<{ITEM_FIELDS}>>
 """
 SENT_SCHEMA = "poll_id bigint, position bigint, value string"
+# For sizing tasks: an item has a description and is sorted twice, so it weighs five plain rows.
+ROWS_PER_PAGE = 5 * PAGE_SIZE
 
 
 @dataclass
@@ -56,27 +59,28 @@ class LineCollector(StreamJob):
         last_poll, polls_before = self.progress.read(before=version).first() or (None, 0)
         is_new = F.lit(True) if last_poll is None else F.col("poll_id") > last_poll
         new_poll = F.when(is_new, F.col("poll_id"))
-        figures = F.count_distinct(new_poll), F.max(new_poll), F.count_if(~is_new)
-        new_polls, last_poll, stale_pages = changes.select(*figures).first()
+        counts = F.count_distinct(new_poll), F.count_if(is_new), F.count_if(~is_new)
+        new_polls, n_pages, stale_pages, last_poll = changes.agg(*counts, F.max(new_poll)).first()
         if stale_pages:
             logger.warning("%d pages belong to polls that were sent already", stale_pages)
         if not new_polls:
             return
 
-        pages = changes.where(is_new)
-        parsed = pages.dropDuplicates(["poll_id", *FEED])
+        parsed = changes.where(is_new).dropDuplicates(["poll_id", *FEED])
         parsed = materialize(parsed.unionByName(self.good_pages.read(before=version)))
-        by_poll, known = balanced_order(pages, "poll_id"), self.names.read(before=version)
-        epochs = number_epochs(pages, by_poll, self.polls_per_epoch, polls_before)
-        sent = first_items(parsed, epochs, by_poll).join(known, known.columns, "left_anti")
-        place = F.row_number().over(Window.partitionBy("poll_id").orderBy(*item_order()))
-        sent = materialize(sent.withColumn("position", place.cast("bigint")))
-        append_once(
-            sent.orderBy("poll_id", "position").select("value"), self.lines_path, version, "text"
-        )
-        append_once(sent.select("poll_id", "position", "value"), self.sent_path, version)
+        sizes = item_counts(parsed)
+        ids = sizes.where(is_new).coalesce(math.ceil(n_pages / MIN_ROWS_PER_TASK))
+        by_poll, known = balanced_order(ids, "poll_id"), self.names.read(before=version)
+        epochs = number_epochs(ids, by_poll, self.polls_per_epoch, polls_before)
 
         polls = polls_before + new_polls
+        tasks = micro_batch_tasks(self.spark, n_pages * ROWS_PER_PAGE)
+        epochs = epochs.withColumn("task", self._task_of_epoch(polls_before, polls, tasks))
+        sent = materialize(_number_lines(first_items(parsed, sizes, epochs, by_poll, tasks), known))
+        lines = sent.sortWithinPartitions("poll_id", "position").select("value")
+        append_once(lines, self.lines_path, version, "text")
+        append_once(sent.select("poll_id", "position", "value"), self.sent_path, version)
+
         names = known.union(sent.select(*known.columns))
         self.names.rewrite(names.where(F.col("epoch") == polls // self.polls_per_epoch), version)
         good = parsed.where(F.isnotnull("items"))
@@ -86,3 +90,18 @@ class LineCollector(StreamJob):
 
     def result(self) -> DataFrame:
         return read_written(self.spark, self.sent_path, SENT_SCHEMA)
+
+    def _task_of_epoch(self, polls_before: int, polls: int, tasks: int) -> Column:
+        """Equal, ascending ranges of a delivery's epochs, so that its files come out in order."""
+        first, last = polls_before // self.polls_per_epoch, polls // self.polls_per_epoch
+        return F.floor((F.col("epoch") - first) * tasks / (last - first + 1)).cast("int")
+
+
+def _number_lines(items: DataFrame, known: DataFrame) -> DataFrame:
+    """The items whose names are not ``known``, with their ``position`` in their poll.
+
+    No line leaves its task. The known names, which are broadcast for that, are those of one epoch.
+    """
+    unsent = items.join(F.broadcast(known), known.columns, "left_anti")
+    place = F.row_number().over(Window.partitionBy("poll_id", "task").orderBy(*item_order()))
+    return unsent.select(*known.columns, "poll_id", place.cast("bigint").alias("position"), "value")

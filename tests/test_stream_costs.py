@@ -7,7 +7,7 @@ import pytest
 from forgepulse.plans import streams
 from forgepulse.streaming import job as stream_job
 from forgepulse.streaming.blocks import SLOTS_PER_BLOCK
-from tests.building import at, observation, settings, write_table
+from tests.building import at, item, observation, page, settings, write_table
 from tests.comparing import assert_matches_sql, assert_rows, statement_of
 from tests.measuring import shuffled_rows, task_metrics
 
@@ -146,3 +146,51 @@ def test_sessions_of_rows_with_nulls_and_reused_ids(deliver):
     rows.append(without_time(observation(6, 0, "a/two", stars=9, pushed=0)))
     expected += [("a/two", at(900), at(900), 2, 1, 9), ("a/two", at(1800), at(1800), 1, 0, 0)]
     assert_rows(deliver(job, rows), expected)
+
+
+def polled(polls: range) -> list[tuple]:
+    """Two feeds that list the same slowly changing names; one fails for six polls at a time."""
+
+    def listed(poll: int) -> list[dict]:
+        return [item(f"a/{n}", stars=n, pushed=n % 5) for n in range(10 * poll, 10 * poll + 20)]
+
+    pages = [page(3 * poll, listed(poll)) for poll in polls]
+    return pages + [page(3 * poll, listed(poll) if poll % 7 == 0 else None, "Go") for poll in polls]
+
+
+def sent_text(folder) -> list[str]:
+    """The lines of the text feed, in the order of its files."""
+    files = sorted(folder.glob("output/lines/part-*"))
+    return [line for file in files for line in file.read_text("utf-8").splitlines()]
+
+
+def test_the_collector_repeats_no_stage_and_shuffles_no_line(spark, tmp_path, deliver):
+    job = streams.stream_pages_to_lines
+    deliver(job, polled(range(6)), "search_pages")
+    later = polled(range(6, 100))
+    tasks = task_metrics(spark, tmp_path, lambda: deliver(job, later, "search_pages"))
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) == written
+    assert written < 10 * len(later)
+
+    sent = deliver(job, [], "search_pages")
+    assert_matches_sql(sent, statement_of(job), tmp_path)
+    assert len(list(tmp_path.glob("output/lines/part-0000000001-*"))) > 1
+    assert sent_text(tmp_path) == [row.value for row in sorted(sent.collect())]
+
+
+def test_lines_of_pages_with_nulls_and_copies(tmp_path, deliver):
+    job, one = streams.stream_pages_to_lines, [item("a/one", stars=1), item(None)]
+    assert_rows(deliver(job, [], "search_pages"), [])
+    pages = [
+        page(0, one),
+        page(0, [item("a/two", stars=2)], feed=None),
+        page(1, None),
+        page(2, []),
+        page(3, [item("a/one", stars=3)]),
+    ]
+    expected = [(0, 1, "Java,1, "), (4, 1, "Java,3, ")]
+    assert_rows(deliver(job, pages * 2, "search_pages"), expected[:1])
+    without_poll = (None, *page(5, one, "Go")[1:])
+    assert_rows(deliver(job, [*pages, page(4, None), without_poll], "search_pages"), expected)
+    assert sent_text(tmp_path) == [value for *_, value in expected]

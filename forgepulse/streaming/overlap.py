stream_cross_feed_overlap: spread a busy repository's spans over tasks

Symptom: One task got the spans of all minutes of a repository that is always in several feeds.
Evidence: On the hot-key input, the window by repository gave one of 211 tasks 2,608 of 9,448 rows; the median task had 32.
Fix: Each span is handed to the three slots that it reaches and grouped by repository and slot, which the join then uses without another shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1301 -> 947 s, shuffle 9.71 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 107 MB; at 6 GB of input CPU 5722 -> 3514 s, shuffle 58.94 -> 7.45 GB, spill 1.71 -> 0.00 GB, read 8.44 -> 13.44 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1180 -> 947 s, shuffle 8.79 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -79,24 +79,20 @@ def feed_matches(sightings: DataFrame, seconds: int) -> DataFrame:
         add_seconds(F.min(time), -seconds).alias("start"),
         add_seconds(F.max(time), seconds).alias("end"),
     )
-    beside = (
-        Window.partitionBy("full_name")
-        .orderBy(F.unix_seconds("slot"))
-        .rangeBetween(-seconds, seconds)
-    )
+    # Each span is handed to the slots that it reaches, so no task gets a repository's whole past.
     neighbours = (
         instants.groupBy(*keys)
         .agg(span.alias("span"))
-        .withColumn("spans", F.collect_list("span").over(beside))
-        .withColumn("spans", F.filter("spans", lambda span: span.feed != F.col("query_language")))
-        .where(F.size("spans") > 0)
+        .withColumn("step", F.explode(F.lit([-seconds, 0, seconds])))
+        .groupBy("full_name", add_seconds("slot", F.col("step")).alias("slot"))
+        .agg(F.collect_list("span").alias("spans"))
     )
 
     def covers(other: Column) -> Column:
-        return time.between(other.start, other.end)
+        return (other.feed != F.col("query_language")) & time.between(other.start, other.end)
 
     return (
-        instants.join(neighbours, keys)
+        instants.join(neighbours, ["full_name", "slot"])
         .withColumn("other_feed", F.explode(F.array_distinct(F.filter("spans", covers).feed)))
         .groupBy(*MATCH_KEYS)
         .agg(

@@ -84,6 +84,14 @@ def test_a_burst_is_not_sent_to_one_task(spark, tmp_path, deliver_and_compare, j
     assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < N_ROWS / 3
 
 
+def test_a_repository_that_is_always_in_two_feeds_is_spread(spark, tmp_path, deliver_and_compare):
+    job = streams.stream_cross_feed_overlap
+    rows = [observation(n, 30 * n, "a/bot", feed=("Java", "Go")[n % 2]) for n in range(N_ROWS)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        tasks = task_metrics(spark, tmp_path, lambda: deliver_and_compare(job, rows))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < N_ROWS / 2
+
+
 def test_feeds_match_across_the_edges_of_blocks(deliver_and_compare):
     edge = first_block_edge(60)
     pairs = [(-60, 0), (-60.000001, 0), (-0.000001, 59.999999), (-0.000001, 60), (-30, 30)]
